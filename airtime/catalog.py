@@ -11,9 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.operators import counters as C
+from airtime.operators import keyed as K
+from airtime.operators import messages as M
 from airtime.operators import ratings as R
+from airtime.operators import times as TM
 from airtime.operators import viewlog as VL
-from airtime.sources.tables import read_table
+from airtime.plans import keyed as PK
+from airtime.plans import messages as PM
+from airtime.plans import rating as PR
+from airtime.session import fresh_dir
+from airtime.sinks.tables import read_back, write_table
+from airtime.sinks.topics import as_records, publish_segments, write_topic
+from airtime.sources.tables import SCHEMAS, read_table
+from airtime.sources.topics import committed_offsets, read_topic, stream_topic
+from airtime.streaming import keyed as SK
+from airtime.streaming import messages as SM
+from airtime.streaming import viewlog as SV
+
+# Micro-batches per streaming run: each table is published as this many ordered
+# topic segments and read one segment per trigger.
+STREAM_SEGMENTS = 4
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,6 +178,260 @@ def rating_time_series_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rating_time_series(latest)
 
 
+# --- time columns ----------------------------------------------------------------
+
+
+def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time keys of accepted events read as UTC timestamps."""
+    return TM.parse_timestamps(_log(spark, tables_dir))
+
+
+def shift_epoch_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receive times as epoch milliseconds, and one second later."""
+    return TM.shift_epoch_millis(_log(spark, tables_dir))
+
+
+def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar fields and display text of each receive time, in UTC."""
+    return TM.calendar_parts(_log(spark, tables_dir))
+
+
+def format_report_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receive times written as 14-digit time keys."""
+    return TM.format_report_time(_log(spark, tables_dir))
+
+
+# --- message topics --------------------------------------------------------------
+
+
+def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "relay_topic")
+
+
+def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic payloads decoded as UTF-8."""
+    return M.decode_messages(_topic(spark, tables_dir))
+
+
+def decorate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages wrapped in the relay prefix and suffix."""
+    return M.decorate_messages(M.decode_messages(_topic(spark, tables_dir)))
+
+
+def number_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages numbered 1, 2, 3, ... in topic order."""
+    return M.number_messages(M.decode_messages(_topic(spark, tables_dir)))
+
+
+# --- key-value tables ------------------------------------------------------------
+
+
+def _kv(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "kv_store"), read_table(spark, tables_dir, "kv_ops")
+
+
+def kv_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after its set commands."""
+    return K.kv_upsert(*_kv(spark, tables_dir))
+
+
+def kv_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store without the keys of its delete commands."""
+    return K.kv_delete(*_kv(spark, tables_dir))
+
+
+def kv_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every get command answered from the store as it was before the log."""
+    return K.kv_lookup(*_kv(spark, tables_dir))
+
+
+def kv_point_in_time_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every get command answered with the value at that point of the log."""
+    return K.kv_point_in_time_lookup(*_kv(spark, tables_dir))
+
+
+
+# --- sources and sinks -----------------------------------------------------------
+
+
+def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the relay topic from the earliest offset and save the committed
+    offsets of the batch; the returned records are the ones read."""
+    records = read_topic(spark, f"{tables_dir.rstrip('/')}/relay_topic.parquet")
+    write_table(committed_offsets(records), fresh_dir(spark, "topic_source") + "/committed")
+    return records
+
+
+def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the relayed texts as UTF-8 records without key; returns the records."""
+    out = fresh_dir(spark, "topic_sink")
+    records = as_records(M.relay_records(_topic(spark, tables_dir)))
+    write_topic(records.sortWithinPartitions("partition", "offset"), out, mode="errorifexists")
+    return read_back(spark, out, PM.RELAYED_SCHEMA).select("value")
+
+
+def counter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the counters of the log (from zero) as absolute values by key."""
+    out = fresh_dir(spark, "counter_sink")
+    PR.viewer_counter_job(_log(spark, tables_dir), None, out)
+    return read_back(spark, out, PR.COUNTER_SCHEMA)
+
+
+def rating_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the latest rating JSON per (time key, channel)."""
+    out = fresh_dir(spark, "rating_sink")
+    latest = R.with_payload(R.latest_ratings(R.event_ratings(_log(spark, tables_dir))))
+    write_table(latest.select("user_ts", "channel", "album_id", "rating", "payload"), out)
+    return read_back(spark, out)
+
+
+def archive_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each numbered message under its number as a text key."""
+    out = fresh_dir(spark, "archive_sink")
+    numbered = M.number_messages(M.decode_messages(_topic(spark, tables_dir)))
+    write_table(M.archive_entries(numbered), out)
+    return read_back(spark, out, "key STRING, value STRING")
+
+
+# --- whole jobs ------------------------------------------------------------------
+
+
+def audience_rating_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole rating job; returns the merged rating store it wrote."""
+    out = fresh_dir(spark, "audience_rating_job")
+    written = PR.audience_rating_job(
+        _log(spark, tables_dir),
+        read_table(spark, tables_dir, "counter_state"),
+        read_table(spark, tables_dir, "rating_store"),
+        out,
+    )
+    return read_back(spark, written.rating_store)
+
+
+def viewer_counter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counters continued from the stored counters; returns the written table."""
+    out = fresh_dir(spark, "viewer_counter_job")
+    PR.viewer_counter_job(_log(spark, tables_dir), read_table(spark, tables_dir, "counter_state"), out)
+    return read_back(spark, out, PR.COUNTER_SCHEMA)
+
+
+def view_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the log; returns the accepted events it wrote."""
+    written = PR.view_log_ingest(_log(spark, tables_dir), fresh_dir(spark, "view_log_ingest"))
+    return written.accepted(spark)
+
+
+def relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relay the topic; returns the published records with decoded text."""
+    out = fresh_dir(spark, "relay_job")
+    PM.relay_job(_topic(spark, tables_dir), out)
+    return PM.read_relayed(spark, out)
+
+
+def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the topic after the stored archive; returns the archive."""
+    out = fresh_dir(spark, "archive_job")
+    PM.archive_job(read_table(spark, tables_dir, "archive_store"), _topic(spark, tables_dir), out)
+    return PM.read_archive(spark, out)
+
+
+def relay_archive_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relay, then archive the relayed texts; returns the archive."""
+    out = PM.relay_archive_chain(
+        spark, _topic(spark, tables_dir), read_table(spark, tables_dir, "archive_store"),
+        fresh_dir(spark, "relay_archive_chain"),
+    )
+    return PM.read_archive(spark, out)
+
+
+def kv_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the command log to the store; returns the written store."""
+    out = PK.kv_apply_job(*_kv(spark, tables_dir), fresh_dir(spark, "kv_apply_job"))
+    return read_back(spark, out, "key STRING, value STRING")
+
+
+def bulk_publish_view_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the log to a gzip-compressed single-partition topic; returns it."""
+    out = PM.bulk_publish(_log(spark, tables_dir), fresh_dir(spark, "bulk_publish_view_log"))
+    return read_back(spark, out, "offset BIGINT, value BINARY")
+
+
+
+# --- streams ---------------------------------------------------------------------
+
+
+def _as_stream(spark: SparkSession, tables_dir: str, name: str, order: str, root: str) -> DataFrame:
+    """Publish a table into a file topic under ``root`` in ``order`` and open it as a
+    stream that reads one segment per micro-batch."""
+    topic = f"{root}/topic"
+    publish_segments(read_table(spark, tables_dir, name), topic, order, STREAM_SEGMENTS)
+    return stream_topic(spark, topic, schema=SCHEMAS[name], max_files_per_trigger=1)
+
+
+def stream_view_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest of the log; returns the accepted events it wrote."""
+    root = fresh_dir(spark, "stream_view_log_ingest")
+    stream = _as_stream(spark, tables_dir, "view_log", "seq", root)
+    return SV.stream_ingest(stream, f"{root}/job").accepted(spark)
+
+
+def stream_viewer_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming counters over the log; returns the counters after the last batch."""
+    root = fresh_dir(spark, "stream_viewer_counters")
+    stream = _as_stream(spark, tables_dir, "view_log", "seq", root)
+    out = SV.stream_counters(stream, read_table(spark, tables_dir, "counter_state"), f"{root}/job")
+    return SV.latest_counters(spark, out)
+
+
+def stream_audience_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming rating job; returns the rating store once the log is drained."""
+    root = fresh_dir(spark, "stream_audience_rating")
+    stream = _as_stream(spark, tables_dir, "view_log", "seq", root)
+    job = SV.stream_ratings(stream, read_table(spark, tables_dir, "counter_state"), f"{root}/job")
+    return job.store(spark, read_table(spark, tables_dir, "rating_store"))
+
+
+def stream_kv_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming key-value maintenance; returns the table once drained."""
+    root = fresh_dir(spark, "stream_kv_apply")
+    stream = _as_stream(spark, tables_dir, "kv_ops", "seq", root)
+    job = SK.stream_kv_apply(stream, f"{root}/job")
+    return job.table(spark, read_table(spark, tables_dir, "kv_store"))
+
+
+def stream_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming relay; returns the distinct published records, text decoded."""
+    root = fresh_dir(spark, "stream_relay")
+    stream = _as_stream(spark, tables_dir, "relay_topic", "offset", root)
+    SM.stream_relay(stream, f"{root}/relayed", f"{root}/checkpoint")
+    return PM.read_relayed(spark, f"{root}/relayed").dropDuplicates(["partition", "offset"])
+
+
+def stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming archive; returns the whole archive once drained."""
+    root = fresh_dir(spark, "stream_archive")
+    stream = _as_stream(spark, tables_dir, "relay_topic", "offset", root)
+    base = read_table(spark, tables_dir, "archive_store")
+    return SM.stream_archive(stream, base, f"{root}/job").archive(spark, base)
+
+
+def stream_relay_archive_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relay and archive streams chained through the relayed topic; returns the
+    archive once both are drained."""
+    root = fresh_dir(spark, "stream_relay_archive_chain")
+    stream = _as_stream(spark, tables_dir, "relay_topic", "offset", root)
+    relayed = f"{root}/relayed"
+    base = read_table(spark, tables_dir, "archive_store")
+    job = SM.stream_relay_into_archive(
+        stream,
+        lambda: stream_topic(spark, relayed, schema=PM.RELAYED_SCHEMA, max_files_per_trigger=1),
+        base,
+        relayed,
+        f"{root}/job",
+    )
+    return job.archive(spark, base)
+
+
 # --- reference SQL -------------------------------------------------------------
 #
 # DuckDB SQL that states what some of the queries above return, over views named
@@ -392,3 +663,136 @@ SELECT user_ts, channel,
             THEN json_extract_string(try_cast(payload AS JSON), '$.chnName') END AS payload_channel
 FROM rating_store
 """
+
+
+PARSE_TIMESTAMPS_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """ SELECT seq, user_ts,
+       CASE WHEN regexp_full_match(user_ts, '[0-9]{14}')
+            THEN try_strptime(user_ts, '%Y%m%d%H%M%S') END AS ts
+FROM accepted"""
+)
+
+SHIFT_EPOCH_MILLIS_SQL = """
+SELECT seq, floor(epoch_us(published) / 1000)::BIGINT AS epoch_ms,
+       make_timestamp((floor(epoch_us(published) / 1000)::BIGINT + 1000) * 1000) AS shifted
+FROM view_log
+"""
+
+CALENDAR_PARTS_SQL = """
+SELECT seq, year(published)::INTEGER AS year, month(published)::INTEGER AS month,
+       (dayofweek(published) + 1)::INTEGER AS dayofweek, hour(published)::INTEGER AS hour,
+       minute(published)::INTEGER AS minute, second(published)::INTEGER AS second,
+       strftime(published, '%Y-%m-%d %H:%M:%S') AS display
+FROM view_log
+"""
+
+FORMAT_REPORT_TIME_SQL = "SELECT seq, strftime(published, '%Y%m%d%H%M%S') AS user_ts FROM view_log"
+
+KV_UPSERT_SQL = """
+WITH last_set AS (
+    SELECT key, value FROM (
+        SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+        FROM kv_ops WHERE op = 'set' AND value IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT key, value FROM last_set
+UNION ALL
+SELECT key, value FROM kv_store WHERE key NOT IN (SELECT key FROM last_set)
+"""
+
+KV_DELETE_SQL = """
+SELECT key, value FROM kv_store
+WHERE key NOT IN (SELECT key FROM kv_ops WHERE op = 'del')
+"""
+
+KV_LOOKUP_SQL = """
+SELECT o.seq, o.key, s.value
+FROM kv_ops o LEFT JOIN kv_store s ON o.key = s.key
+WHERE o.op = 'get'
+"""
+
+_KV_WRITES_SQL = """
+writes AS (
+    SELECT seq, key, op = 'set' AS present, CASE WHEN op = 'set' THEN value END AS value
+    FROM kv_ops WHERE (op = 'set' AND value IS NOT NULL) OR op = 'del'
+)"""
+
+KV_APPLY_JOB_SQL = (
+    "WITH"
+    + _KV_WRITES_SQL
+    + """,
+last_write AS (
+    SELECT key, present, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM writes
+    ) WHERE rn = 1
+)
+SELECT key, value FROM last_write WHERE present
+UNION ALL
+SELECT key, value FROM kv_store WHERE key NOT IN (SELECT key FROM last_write)
+"""
+)
+
+KV_POINT_IN_TIME_LOOKUP_SQL = (
+    "WITH"
+    + _KV_WRITES_SQL
+    + """,
+gets AS (SELECT seq, key FROM kv_ops WHERE op = 'get'),
+prior AS (
+    SELECT g.seq, g.key, w.seq AS wseq, w.present, w.value
+    FROM gets g ASOF LEFT JOIN writes w ON g.key = w.key AND g.seq > w.seq
+)
+SELECT p.seq, p.key,
+       CASE WHEN p.wseq IS NOT NULL THEN CASE WHEN p.present THEN p.value END
+            ELSE s.value END AS value
+FROM prior p LEFT JOIN kv_store s ON p.key = s.key
+"""
+)
+
+TOPIC_SOURCE_SQL = 'SELECT "partition", "offset", value, published FROM relay_topic'
+
+COUNTER_SINK_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """
+SELECT 'channel' AS scope, channel AS name, sum(delta)::BIGINT AS viewers FROM accepted GROUP BY channel
+UNION ALL
+SELECT 'total', 'total', coalesce(sum(delta), 0)::BIGINT FROM accepted"""
+)
+
+VIEWER_COUNTER_JOB_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """,
+stored AS (SELECT scope, name, max(viewers) AS viewers FROM counter_state GROUP BY scope, name),
+sums AS (SELECT channel, sum(delta) AS d FROM accepted GROUP BY channel),
+channels AS (
+    SELECT 'channel' AS scope, coalesce(s.name, m.channel) AS name,
+           (coalesce(s.viewers, 0) + coalesce(m.d, 0))::BIGINT AS viewers
+    FROM (SELECT * FROM stored WHERE scope = 'channel') s
+    FULL OUTER JOIN sums m ON s.name = m.channel
+),
+totals AS (
+    SELECT scope, name, viewers FROM stored WHERE scope = 'total'
+    UNION ALL
+    SELECT 'total', 'total', 0 WHERE NOT EXISTS (SELECT 1 FROM stored WHERE scope = 'total')
+)
+SELECT * FROM channels
+UNION ALL
+SELECT scope, name, (viewers + (SELECT coalesce(sum(delta), 0) FROM accepted))::BIGINT FROM totals"""
+)
+
+VIEW_LOG_INGEST_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """ SELECT seq, published, vod_type, action, mac, pl, pt, channel, user_ts, album_id, delta
+FROM accepted"""
+)
+
+
+
+BULK_PUBLISH_VIEW_LOG_SQL = """
+SELECT (row_number() OVER (ORDER BY seq) - 1)::BIGINT AS "offset", encode(msg) AS value
+FROM view_log WHERE msg IS NOT NULL
+"""

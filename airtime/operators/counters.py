@@ -64,8 +64,13 @@ def counter_table(events: DataFrame, counters: DataFrame | None = None) -> DataF
     total row named ``total`` if none was stored. The per-channel sums are computed
     once; the total is derived from them, so the events are read once.
     """
-    by_channel = viewers_by_channel(events)
-    spark = events.sparkSession
+    return counters_from_sums(viewers_by_channel(events), counters)
+
+
+def counters_from_sums(by_channel: DataFrame, counters: DataFrame | None = None) -> DataFrame:
+    """Absolute counters from per-channel sums ``(channel, viewers)`` of new events,
+    continued from a stored counter table (or from zero)."""
+    spark = by_channel.sparkSession
     if counters is None:
         counters = spark.createDataFrame([], "scope string, name string, viewers bigint")
     stored = _distinct_counters(counters)

@@ -107,12 +107,13 @@ def read_rating_store(store: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_store(store: DataFrame, rated: DataFrame) -> DataFrame:
+def merge_into_store(store: DataFrame, rated: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Upsert the latest ratings of ``rated`` into ``store``.
 
     Output: one row per (user_ts, channel) in the store or with a new rating:
-    ``user_ts, channel, album_id, rating, payload``. A new rating wins; other
-    stored keys keep their stored album and rating.
+    ``user_ts, channel, album_id, rating, payload``. A new rating wins (the one
+    highest in ``order`` among new ones); other stored keys keep their stored
+    album and rating.
 
     Instead of computing the latest ratings and then joining them to the store,
     the stored rows enter the same aggregation as candidates of lower priority, so
@@ -122,14 +123,15 @@ def merge_into_store(store: DataFrame, rated: DataFrame) -> DataFrame:
         "user_ts",
         "channel",
         F.lit(0).alias("_prio"),
-        F.lit(None).cast("bigint").alias("seq"),
+        *[F.lit(None).cast("bigint").alias(c) for c in order],
         "album_id",
         "rating",
     )
     fresh = rated.where(F.col("rating").isNotNull()).select(
-        "user_ts", "channel", F.lit(1).alias("_prio"), "seq", "album_id", "rating"
+        "user_ts", "channel", F.lit(1).alias("_prio"), *[F.col(c).cast("bigint") for c in order],
+        "album_id", "rating",
     )
-    best = F.max(F.struct("_prio", "seq", "album_id", "rating")).alias("_best")
+    best = F.max(F.struct("_prio", *order, "album_id", "rating")).alias("_best")
     merged = (
         stored.unionByName(fresh)
         .groupBy("user_ts", "channel")

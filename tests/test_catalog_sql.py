@@ -31,6 +31,20 @@ WITH_SQL = [
     "latest_ratings",
     "flagship_latest_ratings",
     "rating_store_read",
+    "parse_timestamps",
+    "shift_epoch_millis",
+    "calendar_parts",
+    "format_report_time",
+    "kv_upsert",
+    "kv_delete",
+    "kv_lookup",
+    "kv_point_in_time_lookup",
+    "topic_source",
+    "counter_sink",
+    "viewer_counter_job",
+    "view_log_ingest",
+    "kv_apply_job",
+    "bulk_publish_view_log",
 ]
 
 

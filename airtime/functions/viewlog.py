@@ -72,6 +72,27 @@ def rejection_reason(msg: Column, fields: Column) -> Column:
     )
 
 
+def is_accepted(fields: Column) -> Column:
+    """True for a split line that the rating job accepts: eight fields, live type
+    with the rated action, and a start or stop play state."""
+    return (
+        (F.size(fields) == len(LOG_FIELDS))
+        & is_live_action(field(fields, "vod_type"), field(fields, "action"))
+        & field(fields, "pt").isin(*START_STATES, *STOP_STATES)
+    )
+
+
+def holds(fields: Column, predicate) -> Column:
+    """``predicate(fields)`` with the split evaluated once.
+
+    Pushing a filter below the projection that splits the line would otherwise
+    repeat the split for every condition that reads a field; binding the split
+    array to a lambda variable (``exists`` over a one-element array) keeps it to
+    one evaluation per line, about half the parsing cost.
+    """
+    return F.exists(F.array(fields), predicate)
+
+
 def join_fields(*cols: Column) -> Column:
     """Join fields into a line; a NULL field is written as '' so later fields keep
     their positions (``concat_ws`` alone would skip it)."""

@@ -61,8 +61,19 @@ def with_delta(events: DataFrame) -> DataFrame:
 
 def accepted_events(log: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """The accepted events of a log with their ``delta`` (+1 start, -1 stop), the
-    eight raw fields, and the ``keep`` columns of the log."""
-    return with_delta(filter_live_actions(parse_view_log(log, keep)))
+    eight raw fields, and the ``keep`` columns of the log.
+
+    The same rows as :func:`with_delta` of :func:`filter_live_actions` of
+    :func:`parse_view_log`, with every rule checked in one filter on the split line.
+    """
+    df = _with_fields(log.where(F.col("msg").isNotNull()))
+    df = df.where(V.holds(F.col(_FIELDS), V.is_accepted))
+    fields = F.col(_FIELDS)
+    return df.select(
+        *keep,
+        *[V.field(fields, name).alias(name) for name in V.LOG_FIELDS],
+        V.play_state_delta(V.field(fields, "pt")).alias("delta"),
+    )
 
 
 def play_state_delta(log: DataFrame) -> DataFrame:

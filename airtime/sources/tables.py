@@ -21,13 +21,43 @@ SCHEMAS = {
 }
 
 
+# Columns that spread a table evenly when it must be redistributed (see spread_input).
+SPREAD_KEYS = {
+    "view_log": ("seq",),
+    "relay_topic": ("partition", "offset"),
+    "kv_store": ("key",),
+    "kv_ops": ("seq",),
+    "rating_store": ("user_ts", "channel"),
+    "archive_store": ("archive_id",),
+}
+
+
+def spread_input(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
+    """Hash-distribute an input that arrives in fewer splits than there are cores.
+
+    A Parquet row group is read by one task, so a large file written as one row
+    group would be parsed by a single core. A table stored as many files (the
+    normal case at scale) already has enough splits and is returned unchanged.
+    When the guard fires, both passes of the two-level plans read the same
+    exchange, so the input is scanned once.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of ``tables_dir`` with its fixed schema."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table of ``tables_dir`` with its fixed schema; with ``spread``, an
+    input with too few splits is distributed over the cores first."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    if spread and name in SPREAD_KEYS:
+        df = spread_input(df, SPREAD_KEYS[name])
+    return df

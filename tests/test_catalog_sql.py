@@ -59,3 +59,25 @@ def test_query_matches_sql(spark, sf001, name):
 def test_rating_queries_match_sql_at_larger_scale(spark, sf01, name):
     df = getattr(catalog, name)(spark, sf01)
     assert_same(df, getattr(catalog, name.upper() + "_SQL"), sf01)
+
+
+ODD_SQL = [name for name in WITH_SQL] + [
+    "topic_source", "counter_sink", "viewer_counter_job", "view_log_ingest", "kv_apply_job",
+    "bulk_publish_view_log",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    import os
+
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("name", sorted(set(ODD_SQL)))
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
+    df = getattr(catalog, name)(spark, odd_dir)
+    assert_same(df, getattr(catalog, name.upper() + "_SQL"), odd_dir, require_rows=False)

@@ -65,8 +65,9 @@ def kv_upsert(store: DataFrame, ops: DataFrame) -> DataFrame:
 
 
 def kv_delete(store: DataFrame, ops: DataFrame) -> DataFrame:
-    """The store without every key named by a ``del`` command."""
-    deleted = ops.where(F.col("op") == OP_DEL).select("key")
+    """The store without every key named by a ``del`` command. Repeated deletes of
+    a hot key are reduced map-side before the anti-join."""
+    deleted = ops.where(F.col("op") == OP_DEL).select("key").distinct()
     return store.join(deleted, "key", "left_anti").select("key", "value")
 
 

@@ -48,7 +48,7 @@ def number_messages(
     if buckets is None:
         buckets = O.buckets_for(messages.select("offset"), "offset")
     numbered = O.number_rows(
-        messages, buckets, order=("partition", "offset"), start=start, out="archive_id"
+        messages, buckets, order=("partition", "offset"), start=start, out="archive_id", tiebreak=(msg_col,)
     )
     return numbered.select("archive_id", "partition", "offset", F.col(msg_col).alias("msg"))
 

@@ -91,6 +91,21 @@ def _earlier_sum(value: str, order: list[str], partition: list[str] | None = Non
     return F.coalesce(F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint")
 
 
+def bucket_summary(
+    events: DataFrame, buckets: Buckets, *, order: str = "seq", key: str = "channel", delta: str = "delta"
+) -> DataFrame:
+    """``(_bucket, key, _d)``: the sum of ``delta`` per bucket and key.
+
+    A map-side reduced aggregation whose size is bounded by buckets x keys, far
+    below the events. Its per-key totals are also the final counters, so a job
+    that needs both can compute it once."""
+    return (
+        events.withColumn(_BUCKET, buckets.of(order))
+        .groupBy(_BUCKET, key)
+        .agg(F.sum(delta).cast("bigint").alias("_d"))
+    )
+
+
 def running_viewers(
     events: DataFrame,
     buckets: Buckets,
@@ -102,6 +117,7 @@ def running_viewers(
     opening_total: DataFrame | None = None,
     key_out: str = "channel_viewers",
     total_out: str = "total_viewers",
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Add the running sum of ``delta`` per ``key`` and over all rows, in ``order``.
 
@@ -109,12 +125,15 @@ def running_viewers(
     the same key whose order value is at most its own; ``total_out`` is the same
     over all keys. ``opening_keys`` is ``(key, viewers)`` with at most one row per
     key (missing keys open at 0); ``opening_total`` is ``(viewers)`` with at most
-    one row (0 if empty).
+    one row (0 if empty). ``summary`` is :func:`bucket_summary` of the same events
+    and buckets, when the caller already has it.
     """
     cols = events.columns
     ev = events.withColumn(_BUCKET, buckets.of(order))
 
-    per_key = ev.groupBy(_BUCKET, key).agg(F.sum(delta).cast("bigint").alias("_d"))
+    per_key = summary if summary is not None else bucket_summary(
+        events, buckets, order=order, key=key, delta=delta
+    )
     per_bucket = per_key.groupBy(_BUCKET).agg(F.sum("_d").cast("bigint").alias("_d"))
 
     keyed = per_key
@@ -175,13 +194,15 @@ def number_rows(
     order: tuple[str, ...] = ("partition", "offset"),
     start: DataFrame | None = None,
     out: str = "number",
+    tiebreak: tuple[str, ...] = (),
 ) -> DataFrame:
     """Number rows 1, 2, 3, ... in ``order`` without gaps, after ``start``.
 
     ``order`` is one or more columns; the last one must be an integer planned by
-    ``buckets``. Rows with equal order values get distinct numbers. ``start`` is a
-    one-column DataFrame with at most one row (the last number already used); the
-    numbering then begins at ``start + 1``.
+    ``buckets``. Rows with equal order values get distinct numbers; ``tiebreak``
+    columns order them, so that a recomputed task (after an executor is lost)
+    assigns the same numbers. ``start`` is a one-column DataFrame with at most one
+    row (the last number already used); the numbering then begins at ``start + 1``.
     """
     cols = rows.columns
     *outer, inner = order
@@ -205,7 +226,7 @@ def number_rows(
     allrows = real.unionByName(pseudo, allowMissingColumns=True)
     w = (
         Window.partitionBy(*bucket_cols)
-        .orderBy(_IS_ROW, inner)
+        .orderBy(_IS_ROW, inner, *tiebreak)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     numbered = allrows.withColumn(out, F.sum("_d").over(w))

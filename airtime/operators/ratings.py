@@ -28,12 +28,14 @@ def running_counts(
     counters: DataFrame | None = None,
     buckets: O.Buckets | None = None,
     keep: tuple[str, ...] = ("user_ts", "album_id"),
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Accepted events of ``log`` with ``delta``, ``channel_viewers`` and
     ``total_viewers`` just after each event, opening at ``counters`` (or at 0).
 
     ``buckets`` plans the two-level running sum; by default it is planned from the
-    log's ``seq`` column alone (a cheap scan of one column).
+    log's ``seq`` column alone (a cheap scan of one column). ``summary`` is
+    :func:`delta_summary` of the same log and buckets, if already computed.
     """
     if buckets is None:
         buckets = O.buckets_for(log.select("seq"), "seq")
@@ -43,10 +45,21 @@ def running_counts(
         opening_keys = C.opening_channels(counters)
         opening_total = C.opening_total(counters)
     return O.running_viewers(
-        events, buckets, opening_keys=opening_keys, opening_total=opening_total
+        events, buckets, opening_keys=opening_keys, opening_total=opening_total, summary=summary
     )
 
 
+def delta_summary(log: DataFrame, buckets: O.Buckets) -> DataFrame:
+    """Per bucket and channel, the sum of the accepted events' deltas: the small
+    table that both the running counts and the final counters derive from."""
+    return O.bucket_summary(VL.accepted_events(log).select("seq", "channel", "delta"), buckets)
+
+
+def channel_sums(summary: DataFrame) -> DataFrame:
+    """``(channel, viewers)``: the per-channel totals of a :func:`delta_summary`."""
+    return summary.groupBy("channel").agg(F.sum("_d").cast("bigint").alias("viewers"))
+
+
 def with_rating(counted: DataFrame) -> DataFrame:
     """Add ``share`` and its rounded ``rating`` (NULL when the total is 0)."""
     share = S.audience_share(F.col("channel_viewers"), F.col("total_viewers"))
@@ -54,11 +67,14 @@ def with_rating(counted: DataFrame) -> DataFrame:
 
 
 def event_ratings(
-    log: DataFrame, counters: DataFrame | None = None, buckets: O.Buckets | None = None
+    log: DataFrame,
+    counters: DataFrame | None = None,
+    buckets: O.Buckets | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """One row per accepted event: ``seq, user_ts, channel, album_id,
     channel_viewers, total_viewers, rating``."""
-    return with_rating(running_counts(log, counters, buckets)).select(*RATED_COLUMNS)
+    return with_rating(running_counts(log, counters, buckets, summary=summary)).select(*RATED_COLUMNS)
 
 
 def latest_ratings(rated: DataFrame) -> DataFrame:

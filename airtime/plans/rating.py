@@ -34,10 +34,18 @@ def audience_rating_job(
     so re-running the job over the same inputs writes the same tables.
     """
     buckets = O.buckets_for(log.select("seq"), "seq")
-    rated = R.event_ratings(log, counters, buckets)
-    outputs = RatingOutputs(f"{out_root}/rating_store", f"{out_root}/counters")
-    write_table(R.merge_into_store(store, rated), outputs.rating_store)
-    write_table(C.counter_table(VL.accepted_events(log), counters), outputs.counters)
+    # The per-bucket, per-channel sums serve both outputs: the running counts'
+    # opening balances and the final counters. They are bounded by buckets x
+    # channels, so they are kept for the two writes instead of parsing the log
+    # a second time; lost blocks are recomputed from the log.
+    summary = R.delta_summary(log, buckets).persist()
+    try:
+        rated = R.event_ratings(log, counters, buckets, summary=summary)
+        outputs = RatingOutputs(f"{out_root}/rating_store", f"{out_root}/counters")
+        write_table(R.merge_into_store(store, rated), outputs.rating_store)
+        write_table(C.counters_from_sums(R.channel_sums(summary), counters), outputs.counters)
+    finally:
+        summary.unpersist()
     return outputs
 
 

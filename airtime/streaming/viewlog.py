@@ -121,9 +121,13 @@ def rate_batch(
         spark = batch.sparkSession
         opening = paths.opening(spark, batch_id, first_counters)
         buckets = O.buckets_for(batch.select("seq"), "seq")
-        rated = R.event_ratings(batch, opening, buckets)
-        write_batch(R.latest_ratings(rated), paths.ratings, batch_id)
-        write_batch(C.counter_table(VL.accepted_events(batch), opening), paths.counters, batch_id)
+        summary = R.delta_summary(batch, buckets).persist()
+        try:
+            rated = R.event_ratings(batch, opening, buckets, summary=summary)
+            write_batch(R.latest_ratings(rated), paths.ratings, batch_id)
+            write_batch(C.counters_from_sums(R.channel_sums(summary), opening), paths.counters, batch_id)
+        finally:
+            summary.unpersist()
         if after_batch is not None:
             after_batch(batch_id)
 

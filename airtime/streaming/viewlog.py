@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.functions import text as X
 from airtime.operators import counters as C
 from airtime.operators import ordered as O
 from airtime.operators import ratings as R
@@ -110,28 +111,84 @@ class RatingStream:
         return latest_counters(spark, self.counters)
 
 
+def rate_log_batch(
+    log: DataFrame, batch_id: int, paths: RatingStream, first_counters: DataFrame | None
+) -> None:
+    """Rate one micro-batch of log rows ``(seq, msg, ...)``: open at the previous
+    batch's counters, overwrite this batch's latest ratings and counters."""
+    spark = log.sparkSession
+    opening = paths.opening(spark, batch_id, first_counters)
+    buckets = O.buckets_for(log.select("seq"), "seq")
+    summary = R.delta_summary(log, buckets).persist()
+    try:
+        rated = R.event_ratings(log, opening, buckets, summary=summary)
+        write_batch(R.latest_ratings(rated), paths.ratings, batch_id)
+        write_batch(C.counters_from_sums(R.channel_sums(summary), opening), paths.counters, batch_id)
+    finally:
+        summary.unpersist()
+
+
 def rate_batch(
     paths: RatingStream,
     first_counters: DataFrame | None,
     after_batch: Callable[[int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the rating stream."""
+    """The ``foreachBatch`` function of the rating stream over log rows."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rate_log_batch(batch, batch_id, paths, first_counters)
+        if after_batch is not None:
+            after_batch(batch_id)
+
+    return persisted(process)
+
+
+def sequenced_log(records: DataFrame, last_seq: DataFrame | None) -> DataFrame:
+    """Log rows ``(seq, msg, published)`` from raw topic records.
+
+    Producers send no key, so a topic with several partitions has no total order.
+    The records of a batch are numbered in (partition, offset) order after
+    ``last_seq`` (one row, one column: the last number of the previous batch), so
+    a retried batch gets the same numbers. With one partition this is the offset
+    order."""
+    decoded = records.select("partition", "offset", X.decode_utf8(F.col("value")).alias("msg"), "published")
+    buckets = O.buckets_for(decoded.select("offset"), "offset")
+    numbered = O.number_rows(decoded, buckets, order=("partition", "offset"), start=last_seq, out="seq")
+    return numbered.select("seq", "msg", "published")
+
+
+def stream_ratings_from_topic(
+    records_stream: DataFrame,
+    first_counters: DataFrame | None,
+    root: str,
+    after_batch: Callable[[int], None] | None = None,
+) -> RatingStream:
+    """The rating job over a raw topic stream ``(partition, offset, value,
+    published)``, such as Kafka: each batch's lines are numbered after the last
+    number of the previous batch (kept in ``<root>/seq``), then rated."""
+    paths = RatingStream(root)
+    seq_root = f"{root}/seq"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        opening = paths.opening(spark, batch_id, first_counters)
-        buckets = O.buckets_for(batch.select("seq"), "seq")
-        summary = R.delta_summary(batch, buckets).persist()
+        last = None
+        if batch_id > 0:
+            last = spark.read.schema("last_seq BIGINT").parquet(batch_path(seq_root, batch_id - 1))
+        log = sequenced_log(batch, last).persist()
         try:
-            rated = R.event_ratings(batch, opening, buckets, summary=summary)
-            write_batch(R.latest_ratings(rated), paths.ratings, batch_id)
-            write_batch(C.counters_from_sums(R.channel_sums(summary), opening), paths.counters, batch_id)
+            rate_log_batch(log, batch_id, paths, first_counters)
+            ends = log.select(F.col("seq").alias("last_seq"))
+            if last is not None:
+                ends = ends.unionByName(last)
+            write_batch(ends.agg(F.max("last_seq").alias("last_seq")), seq_root, batch_id)
         finally:
-            summary.unpersist()
+            log.unpersist()
         if after_batch is not None:
             after_batch(batch_id)
 
-    return persisted(process)
+    writer = records_stream.writeStream.foreachBatch(persisted(process))
+    run_to_completion(writer, paths.checkpoint)
+    return paths
 
 
 def stream_ratings(

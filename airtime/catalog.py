@@ -178,6 +178,16 @@ def rating_time_series_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rating_time_series(latest)
 
 
+
+def channel_peak_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's highest running viewer count and when it was first reached."""
+    return R.channel_peaks(R.running_counts(_log(spark, tables_dir)))
+
+
+def top_channels_per_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three highest-rated channels at each reported time."""
+    return R.top_channels(R.latest_ratings(R.event_ratings(_log(spark, tables_dir))), 3)
+
 # --- time columns ----------------------------------------------------------------
 
 
@@ -796,3 +806,23 @@ BULK_PUBLISH_VIEW_LOG_SQL = """
 SELECT (row_number() OVER (ORDER BY seq) - 1)::BIGINT AS "offset", encode(msg) AS value
 FROM view_log WHERE msg IS NOT NULL
 """
+
+CHANNEL_PEAK_VIEWERS_SQL = (
+    _RATED_SQL
+    + """
+SELECT channel, channel_viewers AS peak_viewers, seq AS peak_seq, user_ts AS peak_user_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY channel_viewers DESC, seq) AS rn FROM rated
+) WHERE rn = 1"""
+)
+
+TOP_CHANNELS_PER_TIME_SQL = (
+    _RATED_SQL
+    + ","
+    + _LATEST_SQL
+    + """
+SELECT user_ts, rank, channel, rating FROM (
+    SELECT user_ts, channel, rating,
+           row_number() OVER (PARTITION BY user_ts ORDER BY rating DESC, channel) AS rank
+    FROM latest
+) WHERE rank <= 3"""
+)

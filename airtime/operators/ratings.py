@@ -12,7 +12,7 @@ used for ordering, so a late event writes the current share under its old time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions import share as S
@@ -157,6 +157,30 @@ def merge_into_store(store: DataFrame, rated: DataFrame, order: tuple[str, ...]
     return with_payload(merged)
 
 
+def channel_peaks(counted: DataFrame) -> DataFrame:
+    """``(channel, peak_viewers, peak_seq, peak_user_ts)``: per channel, the highest
+    running viewer count and the first event (lowest seq) that reached it.
+
+    A per-channel aggregation reduced map-side, so a hot channel costs one partial
+    row per task."""
+    best = F.max(F.struct("channel_viewers", (-F.col("seq")).alias("neg_seq"), "user_ts")).alias("_p")
+    return counted.groupBy("channel").agg(best).select(
+        "channel",
+        F.col("_p.channel_viewers").alias("peak_viewers"),
+        (-F.col("_p.neg_seq")).alias("peak_seq"),
+        F.col("_p.user_ts").alias("peak_user_ts"),
+    )
+
+
+def top_channels(latest: DataFrame, k: int = 3) -> DataFrame:
+    """``(user_ts, rank, channel, rating)``: per time key, the ``k`` channels with
+    the highest latest rating (ties by channel text). The window per time key
+    holds at most one row per channel."""
+    w = Window.partitionBy("user_ts").orderBy(F.col("rating").desc(), F.col("channel"))
+    ranked = latest.select("user_ts", "channel", "rating", F.row_number().over(w).alias("rank"))
+    return ranked.where(F.col("rank") <= k).select("user_ts", "rank", "channel", "rating")
+
+
 def rating_time_series(records: DataFrame) -> DataFrame:
     """``(user_ts, ratings)``: per time key, a map from channel to its payload.
 

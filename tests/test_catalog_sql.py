@@ -45,6 +45,8 @@ WITH_SQL = [
     "view_log_ingest",
     "kv_apply_job",
     "bulk_publish_view_log",
+    "channel_peak_viewers",
+    "top_channels_per_time",
 ]
 
 

@@ -21,15 +21,15 @@ from airtime.plans import messages as PM
 from airtime.plans import rating as PR
 from airtime.session import fresh_dir
 from airtime.sinks.tables import read_back, write_table
-from airtime.sinks.topics import as_records, publish_segments, write_topic
+from airtime.sinks.topics import as_records, publish_range, segment_bounds, write_topic
 from airtime.sources.tables import SCHEMAS, read_table
 from airtime.sources.topics import committed_offsets, read_topic, stream_topic
 from airtime.streaming import keyed as SK
 from airtime.streaming import messages as SM
 from airtime.streaming import viewlog as SV
 
-# Micro-batches per streaming run: each table is published as this many ordered
-# topic segments and read one segment per trigger.
+# Arrivals per replayed stream: a table is published to its topic in this many
+# contiguous ranges, and the stream consumes each as one micro-batch.
 STREAM_SEGMENTS = 4
 
 
@@ -370,77 +370,83 @@ def bulk_publish_view_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streams ---------------------------------------------------------------------
 
 
-def _as_stream(spark: SparkSession, tables_dir: str, name: str, order: str, root: str) -> DataFrame:
-    """Publish a table into a file topic under ``root`` in ``order`` and open it as a
-    stream that reads one segment per micro-batch."""
+def _replay(spark: SparkSession, tables_dir: str, name: str, order: str, root: str, run):
+    """Replay a table as arrivals on a file topic under ``root``: the table is cut
+    into ``STREAM_SEGMENTS`` contiguous ranges of ``order``; each range is appended
+    (in parallel) and ``run(stream)`` then consumes it as one micro-batch,
+    resuming from the job's checkpoint. Returns the last result of ``run``."""
+    table = read_table(spark, tables_dir, name)
     topic = f"{root}/topic"
-    publish_segments(read_table(spark, tables_dir, name), topic, order, STREAM_SEGMENTS)
-    return stream_topic(spark, topic, schema=SCHEMAS[name], max_files_per_trigger=1)
+    ranges = segment_bounds(table, order, STREAM_SEGMENTS) or [(None, None)]
+    result = None
+    for lo, hi in ranges:
+        publish_range(table, topic, order, lo, hi)
+        result = run(stream_topic(spark, topic, schema=SCHEMAS[name]))
+    return result
 
 
 def stream_view_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest of the log; returns the accepted events it wrote."""
     root = fresh_dir(spark, "stream_view_log_ingest")
-    stream = _as_stream(spark, tables_dir, "view_log", "seq", root)
-    return SV.stream_ingest(stream, f"{root}/job").accepted(spark)
+    job = _replay(spark, tables_dir, "view_log", "seq", root, lambda s: SV.stream_ingest(s, f"{root}/job"))
+    return job.accepted(spark)
 
 
 def stream_viewer_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming counters over the log; returns the counters after the last batch."""
     root = fresh_dir(spark, "stream_viewer_counters")
-    stream = _as_stream(spark, tables_dir, "view_log", "seq", root)
-    out = SV.stream_counters(stream, read_table(spark, tables_dir, "counter_state"), f"{root}/job")
+    opening = read_table(spark, tables_dir, "counter_state")
+    out = _replay(spark, tables_dir, "view_log", "seq", root, lambda s: SV.stream_counters(s, opening, f"{root}/job"))
     return SV.latest_counters(spark, out)
 
 
 def stream_audience_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming rating job; returns the rating store once the log is drained."""
     root = fresh_dir(spark, "stream_audience_rating")
-    stream = _as_stream(spark, tables_dir, "view_log", "seq", root)
-    job = SV.stream_ratings(stream, read_table(spark, tables_dir, "counter_state"), f"{root}/job")
+    opening = read_table(spark, tables_dir, "counter_state")
+    job = _replay(spark, tables_dir, "view_log", "seq", root, lambda s: SV.stream_ratings(s, opening, f"{root}/job"))
     return job.store(spark, read_table(spark, tables_dir, "rating_store"))
 
 
 def stream_kv_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming key-value maintenance; returns the table once drained."""
     root = fresh_dir(spark, "stream_kv_apply")
-    stream = _as_stream(spark, tables_dir, "kv_ops", "seq", root)
-    job = SK.stream_kv_apply(stream, f"{root}/job")
+    job = _replay(spark, tables_dir, "kv_ops", "seq", root, lambda s: SK.stream_kv_apply(s, f"{root}/job"))
     return job.table(spark, read_table(spark, tables_dir, "kv_store"))
 
 
 def stream_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming relay; returns the distinct published records, text decoded."""
     root = fresh_dir(spark, "stream_relay")
-    stream = _as_stream(spark, tables_dir, "relay_topic", "offset", root)
-    SM.stream_relay(stream, f"{root}/relayed", f"{root}/checkpoint")
+    _replay(
+        spark, tables_dir, "relay_topic", "offset", root,
+        lambda s: SM.stream_relay(s, f"{root}/relayed", f"{root}/checkpoint"),
+    )
     return PM.read_relayed(spark, f"{root}/relayed").dropDuplicates(["partition", "offset"])
 
 
 def stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming archive; returns the whole archive once drained."""
     root = fresh_dir(spark, "stream_archive")
-    stream = _as_stream(spark, tables_dir, "relay_topic", "offset", root)
     base = read_table(spark, tables_dir, "archive_store")
-    return SM.stream_archive(stream, base, f"{root}/job").archive(spark, base)
+    job = _replay(spark, tables_dir, "relay_topic", "offset", root, lambda s: SM.stream_archive(s, base, f"{root}/job"))
+    return job.archive(spark, base)
 
 
 def stream_relay_archive_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relay and archive streams chained through the relayed topic; returns the
-    archive once both are drained."""
+    """Relay and archive streams chained through the relayed topic; after each
+    arrival the relay publishes and the archive consumes what it published.
+    Returns the archive once both are drained."""
     root = fresh_dir(spark, "stream_relay_archive_chain")
-    stream = _as_stream(spark, tables_dir, "relay_topic", "offset", root)
     relayed = f"{root}/relayed"
     base = read_table(spark, tables_dir, "archive_store")
-    job = SM.stream_relay_into_archive(
-        stream,
-        lambda: stream_topic(spark, relayed, schema=PM.RELAYED_SCHEMA, max_files_per_trigger=1),
-        base,
-        relayed,
-        f"{root}/job",
-    )
-    return job.archive(spark, base)
 
+    def run(stream):
+        SM.stream_relay(stream, relayed, f"{root}/relay-checkpoint")
+        relayed_stream = stream_topic(spark, relayed, schema=PM.RELAYED_SCHEMA)
+        return SM.stream_archive(relayed_stream, base, f"{root}/archive-job")
+
+    return _replay(spark, tables_dir, "relay_topic", "offset", root, run).archive(spark, base)
 
 # --- reference SQL -------------------------------------------------------------
 #

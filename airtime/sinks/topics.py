@@ -81,30 +81,21 @@ def publish_log(
     return records
 
 
-def publish_segments(
-    rows: DataFrame,
-    path: str,
-    order: str,
-    segments: int,
-    codec: str | None = None,
-) -> list[tuple[int, int]]:
-    """Append ``rows`` to a file topic as ``segments`` files in ascending ``order``,
-    one contiguous range per file, written one after another so that a file stream
-    reads them oldest first. Returns the ``[lo, hi]`` range of each segment.
-
-    This is how a producer fills an offline topic; the ranges come from the order
-    column's min and max, so segments are even when the order key is.
-    """
+def segment_bounds(rows: DataFrame, order: str, segments: int) -> list[tuple[int, int]]:
+    """Cut the range of ``order`` into ``segments`` contiguous ``[lo, hi]`` ranges
+    (one small aggregate job reading only that column)."""
     lo, hi, n = O.order_bounds(rows, order)
     if n == 0:
         return []
     width = max(1, -(-(hi - lo + 1) // segments))
-    ranges = []
-    start = lo
-    while start <= hi:
-        end = min(hi, start + width - 1)
-        part = rows.where((F.col(order) >= start) & (F.col(order) <= end))
-        write_topic(part.coalesce(1), path, codec=codec, mode="append")
-        ranges.append((start, end))
-        start = end + 1
-    return ranges
+    return [(start, min(hi, start + width - 1)) for start in range(lo, hi + 1, width)]
+
+
+def publish_range(
+    rows: DataFrame, path: str, order: str, lo: int | None, hi: int | None, codec: str | None = None
+) -> None:
+    """Append the rows with ``lo <= order <= hi`` to a file topic, written in
+    parallel. A stream started after the append reads them as one new batch.
+    With ``lo`` None, appends all rows (an empty table still writes its schema)."""
+    part = rows if lo is None else rows.where((F.col(order) >= lo) & (F.col(order) <= hi))
+    write_topic(part, path, codec=codec, mode="append")

@@ -65,7 +65,7 @@ def test_stream_from_raw_topic_equals_batch(spark, sf001):
     from pyspark.sql import functions as F
 
     from airtime.session import fresh_dir
-    from airtime.sinks.topics import publish_segments
+    from airtime.sinks.topics import publish_range, segment_bounds
     from airtime.sources.topics import TOPIC_SCHEMA, stream_topic
     from airtime.streaming import viewlog as SV
 
@@ -75,10 +75,11 @@ def test_stream_from_raw_topic_equals_batch(spark, sf001):
         F.lit(0).alias("partition"), F.col("seq").alias("offset"), F.encode("msg", "UTF-8").alias("value"),
         "published",
     )
-    publish_segments(records, f"{root}/topic", "offset", 3)
-    stream = stream_topic(spark, f"{root}/topic", schema=TOPIC_SCHEMA, max_files_per_trigger=1)
     counters = spark.read.parquet(f"{sf001}/counter_state.parquet")
-    job = SV.stream_ratings_from_topic(stream, counters, f"{root}/job")
+    for lo, hi in segment_bounds(records, "offset", 3):
+        publish_range(records, f"{root}/topic", "offset", lo, hi)
+        stream = stream_topic(spark, f"{root}/topic", schema=TOPIC_SCHEMA)
+        job = SV.stream_ratings_from_topic(stream, counters, f"{root}/job")
     store = job.store(spark, spark.read.parquet(f"{sf001}/rating_store.parquet"))
     assert parsed_rows(store) == parsed_rows(catalog.audience_rating_job(spark, sf001))
     assert_same(job.final_counters(spark), catalog.VIEWER_COUNTER_JOB_SQL, sf001)

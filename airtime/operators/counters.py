@@ -96,11 +96,23 @@ def counters_from_sums(by_channel: DataFrame, counters: DataFrame | None = None)
     return channels.unionByName(totals.select("scope", "name", "viewers"))
 
 
-def attach_counters(events: DataFrame, counters: DataFrame) -> DataFrame:
+# Largest counter table (rows) that is broadcast to the event scan.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def attach_counters(
+    events: DataFrame, counters: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Add the stored count of each event's channel (0 if none) and the stored
-    total (0 if none) as opening balances. The counter table has one row per
-    channel, so the planner's size check normally broadcasts it."""
+    total (0 if none) as opening balances.
+
+    The counter table has one row per channel. Its row count is checked first:
+    within ``broadcast_max_rows`` it is broadcast, so the events are not shuffled
+    and a hot channel costs nothing; beyond that it is a shuffle join, where
+    adaptive execution splits a hot channel's partition."""
     opening = opening_channels(counters).withColumnRenamed("viewers", "channel_viewers")
+    if opening.count() <= broadcast_max_rows:
+        opening = F.broadcast(opening)
     return events.join(opening, "channel", "left").select(
         *events.columns,
         F.coalesce("channel_viewers", F.lit(0)).cast("bigint").alias("channel_viewers"),

@@ -16,15 +16,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Settings that suit these jobs at scale: adaptive execution (runtime join choice,
-# partition coalescing, skew splitting) and Arrow for the few pandas steps.
+# partition coalescing toward ~256 MB per task, skew splitting), input splits of
+# the same size, and a shuffle partition count that adaptive execution coalesces
+# down from (set it to about total shuffle bytes / 256 MB for the largest job).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
+def apply_recommended(builder):
+    """Add :data:`RECOMMENDED_CONF` to a ``SparkSession.builder``."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for outputs and checkpoints.
 

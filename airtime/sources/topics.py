@@ -52,10 +52,11 @@ def read_topic(
 def after_committed(records: DataFrame, committed: DataFrame) -> DataFrame:
     """Records whose offset is above the committed offset of their partition.
 
-    The committed table has one row per topic partition, so the planner broadcasts
-    it; records are never shuffled."""
+    The committed table has at most one row per topic partition, a bound set by
+    the topic rather than the data, so it is broadcast and records are never
+    shuffled."""
     last = committed.groupBy("partition").agg(F.max("offset").alias("_committed"))
-    joined = records.join(last, "partition", "left")
+    joined = records.join(F.broadcast(last), "partition", "left")
     return joined.where(F.col("_committed").isNull() | (F.col("offset") > F.col("_committed"))).select(
         *records.columns
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.operators import keyed as K
-from airtime.sinks.tables import write_batch
+from airtime.sinks.tables import write_batch, write_table
 from airtime.streaming.runner import persisted, run_to_completion
 
 OPS_SCHEMA = "seq BIGINT, op STRING, key STRING, value STRING, issued TIMESTAMP"
@@ -39,6 +39,11 @@ class KeyedStream:
         changes = spark.read.schema(CHANGE_SCHEMA).parquet(self.changes)
         return K.replay_writes(base, changes)
 
+    def compact(self, spark: SparkSession, base: DataFrame, out_path: str) -> str:
+        """Write the table as it stands to ``out_path``, to serve as a new base."""
+        write_table(self.table(spark, base), out_path)
+        return out_path
+
 
 def stream_kv_apply(ops_stream: DataFrame, root: str) -> KeyedStream:
     """Apply the command stream batch by batch under ``root`` until drained."""

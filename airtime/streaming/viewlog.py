@@ -31,7 +31,7 @@ from airtime.operators import ordered as O
 from airtime.operators import ratings as R
 from airtime.operators import viewlog as VL
 from airtime.plans.rating import COUNTER_SCHEMA, IngestOutputs, ingest_rows
-from airtime.sinks.tables import batch_path, write_batch
+from airtime.sinks.tables import batch_path, write_batch, write_table
 from airtime.streaming.runner import persisted, run_to_completion
 
 LOG_SCHEMA = "seq BIGINT, msg STRING, published TIMESTAMP"
@@ -110,6 +110,16 @@ class RatingStream:
     def final_counters(self, spark: SparkSession) -> DataFrame:
         return latest_counters(spark, self.counters)
 
+    def counter_history(self, spark: SparkSession) -> DataFrame:
+        """``(batch, scope, name, viewers)``: the absolute counters after every batch."""
+        return spark.read.parquet(self.counters).select("batch", "scope", "name", "viewers")
+
+    def compact(self, spark: SparkSession, base_store: DataFrame, out_path: str) -> str:
+        """Write the store as it stands (base plus all batch changes) to
+        ``out_path``, to serve as the base of later reads."""
+        write_table(self.store(spark, base_store), out_path)
+        return out_path
+
 
 def rate_log_batch(
     log: DataFrame, batch_id: int, paths: RatingStream, first_counters: DataFrame | None

@@ -9,7 +9,7 @@ import pytest
 
 from airtime import catalog
 from tests.oracle import duckdb_rows
-from tests.payloads import assert_payload_consistent, parsed_rows
+from tests.payloads import assert_payload_consistent
 
 
 def _latest_from_sql(tables_dir):

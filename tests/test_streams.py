@@ -83,3 +83,7 @@ def test_stream_from_raw_topic_equals_batch(spark, sf001):
     store = job.store(spark, spark.read.parquet(f"{sf001}/rating_store.parquet"))
     assert parsed_rows(store) == parsed_rows(catalog.audience_rating_job(spark, sf001))
     assert_same(job.final_counters(spark), catalog.VIEWER_COUNTER_JOB_SQL, sf001)
+    history = job.counter_history(spark)
+    assert sorted(r["batch"] for r in history.select("batch").distinct().collect()) == [0, 1, 2]
+    compacted = job.compact(spark, spark.read.parquet(f"{sf001}/rating_store.parquet"), f"{root}/compacted")
+    assert parsed_rows(spark.read.parquet(compacted)) == parsed_rows(store)

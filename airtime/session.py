@@ -16,15 +16,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Settings that suit these jobs at scale: adaptive execution (runtime join choice,
-# partition coalescing toward ~256 MB per task, skew splitting), input splits of
-# the same size, and a shuffle partition count that adaptive execution coalesces
-# down from (set it to about total shuffle bytes / 256 MB for the largest job).
+# partition coalescing toward ~256 MB per task, skew splitting) and input splits
+# of the same size; set spark.sql.shuffle.partitions to about the largest job's
+# shuffle bytes / 256 MB and let adaptive execution coalesce down from it. Call-site
+# capture for DataFrame errors costs a JVM round trip per function call while a
+# plan is built, so production jobs turn it off.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -23,16 +23,33 @@ from airtime.sinks.topics import as_records
 from airtime.streaming.runner import persisted, run_to_completion
 
 
-def relay_writer(topic_stream: DataFrame, out_topic: str, prefix: str = X.RELAY_PREFIX,
-                 suffix: str = X.RELAY_SUFFIX):
-    """The relay as a stream writer: decorated texts as UTF-8 records, keeping their
-    source partition and offset, appended to a file topic."""
+def relay_writer(
+    topic_stream: DataFrame,
+    out_topic: str | None = None,
+    prefix: str = X.RELAY_PREFIX,
+    suffix: str = X.RELAY_SUFFIX,
+    *,
+    servers: str | None = None,
+    out_topic_name: str | None = None,
+):
+    """The relay as a stream writer: decorated texts as UTF-8 records without a
+    key. To Kafka (``servers``), acknowledged by the partition leader only and at
+    least once; otherwise appended to a file topic through the exactly-once file
+    sink, keeping each record's source partition and offset."""
     records = as_records(M.relay_records(topic_stream, prefix, suffix))
+    if servers:
+        return (
+            records.select("value")
+            .writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("topic", out_topic_name)
+            .option("kafka.acks", "1")
+        )
     return records.writeStream.format("parquet").outputMode("append").option("path", out_topic)
 
 
 def stream_relay(topic_stream: DataFrame, out_topic: str, checkpoint: str) -> None:
-    """Run the relay until the input topic is drained."""
+    """Run the relay into a file topic until the input topic is drained."""
     run_to_completion(relay_writer(topic_stream, out_topic), checkpoint)
 
 

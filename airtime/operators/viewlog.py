@@ -100,8 +100,12 @@ def classify_lines(log: DataFrame, keep: tuple[str, ...] = ("seq", "msg")) -> Da
 
 
 def quarantine(log: DataFrame) -> DataFrame:
-    """Rejected lines: ``seq``, ``msg`` (NULL kept) and the first failed rule."""
-    return classify_lines(log).where(F.col("reason").isNotNull()).select("seq", "msg", "reason")
+    """Rejected lines: ``seq``, ``msg`` (NULL kept) and the first failed rule.
+    The rejection test splits each line once (see :func:`V.holds`)."""
+    msg = F.col("msg")
+    rejected = V.holds(F.col(_FIELDS), lambda f: V.rejection_reason(msg, f).isNotNull())
+    df = _with_fields(log).where(rejected)
+    return df.select("seq", "msg", V.rejection_reason(msg, F.col(_FIELDS)).alias("reason"))
 
 
 def quality_report(log: DataFrame) -> DataFrame:

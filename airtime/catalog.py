@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtime.operators import counters as C
 from airtime.operators import keyed as K
 from airtime.operators import messages as M
+from airtime.operators import ordered as O
 from airtime.operators import ratings as R
 from airtime.operators import times as TM
 from airtime.operators import viewlog as VL
@@ -37,6 +38,21 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "view_log")
 
 
+def _buckets(spark: SparkSession, tables_dir: str, name: str = "view_log", col: str = "seq") -> O.Buckets:
+    """Buckets of an order column, planned from a plain scan of that one column."""
+    return O.buckets_for(read_table(spark, tables_dir, name, spread=False).select(col), col)
+
+
+def _counted(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted events with running channel and total viewers, from zero."""
+    return R.running_counts(_log(spark, tables_dir), buckets=_buckets(spark, tables_dir), keep=keep)
+
+
+def _rated(spark: SparkSession, tables_dir: str, counters: DataFrame | None = None) -> DataFrame:
+    """Per-event ratings, from zero or from stored counters."""
+    return R.event_ratings(_log(spark, tables_dir), counters, _buckets(spark, tables_dir))
+
+
 # --- viewing-log validation -------------------------------------------------
 
 
@@ -114,41 +130,39 @@ def attach_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_total_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total viewers just after each accepted event."""
-    return R.running_counts(_log(spark, tables_dir), keep=()).select("seq", "delta", "total_viewers")
+    return _counted(spark, tables_dir).select("seq", "delta", "total_viewers")
 
 
 def running_channel_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewers of the event's channel just after each accepted event."""
-    return R.running_counts(_log(spark, tables_dir), keep=()).select(
-        "seq", "channel", "delta", "channel_viewers"
-    )
+    return _counted(spark, tables_dir).select("seq", "channel", "delta", "channel_viewers")
 
 
 def audience_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channel share of all viewers just after each accepted event."""
-    counted = R.with_rating(R.running_counts(_log(spark, tables_dir), keep=()))
+    counted = R.with_rating(_counted(spark, tables_dir))
     return counted.select("seq", "channel_viewers", "total_viewers", "share")
 
 
 def round_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each share rounded to two decimals on its exact binary value."""
-    counted = R.with_rating(R.running_counts(_log(spark, tables_dir), keep=()))
+    counted = R.with_rating(_counted(spark, tables_dir))
     return counted.select("seq", "share", "rating")
 
 
 def event_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating of every accepted event, counters from zero."""
-    return R.event_ratings(_log(spark, tables_dir))
+    return _rated(spark, tables_dir)
 
 
 def resumed_event_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating of every accepted event, counters opening at the stored counters."""
-    return R.event_ratings(_log(spark, tables_dir), read_table(spark, tables_dir, "counter_state"))
+    return _rated(spark, tables_dir, read_table(spark, tables_dir, "counter_state"))
 
 
 def latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest non-NULL rating per (time key, channel), with its seq."""
-    return R.latest_ratings(R.event_ratings(_log(spark, tables_dir)))
+    return R.latest_ratings(_rated(spark, tables_dir))
 
 
 def flagship_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +172,7 @@ def flagship_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored JSON object of each rated event."""
-    return R.rating_records(R.event_ratings(_log(spark, tables_dir)))
+    return R.rating_records(_rated(spark, tables_dir))
 
 
 def rating_store_read(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,24 +183,24 @@ def rating_store_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest ratings upserted into the stored ratings."""
     store = read_table(spark, tables_dir, "rating_store")
-    return R.merge_into_store(store, R.event_ratings(_log(spark, tables_dir)))
+    return R.merge_into_store(store, _rated(spark, tables_dir))
 
 
 def rating_time_series_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per time key, a map from channel to its stored rating JSON."""
-    latest = R.with_payload(R.latest_ratings(R.event_ratings(_log(spark, tables_dir))))
+    latest = R.with_payload(R.latest_ratings(_rated(spark, tables_dir)))
     return R.rating_time_series(latest)
 
 
-
 def channel_peak_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each channel's highest running viewer count and when it was first reached."""
-    return R.channel_peaks(R.running_counts(_log(spark, tables_dir)))
+    return R.channel_peaks(_counted(spark, tables_dir, ("user_ts",)))
 
 
 def top_channels_per_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three highest-rated channels at each reported time."""
-    return R.top_channels(R.latest_ratings(R.event_ratings(_log(spark, tables_dir))), 3)
+    return R.top_channels(R.latest_ratings(_rated(spark, tables_dir)), 3)
+
 
 # --- time columns ----------------------------------------------------------------
 
@@ -230,7 +244,8 @@ def decorate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def number_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages numbered 1, 2, 3, ... in topic order."""
-    return M.number_messages(M.decode_messages(_topic(spark, tables_dir)))
+    buckets = _buckets(spark, tables_dir, "relay_topic", "offset")
+    return M.number_messages(M.decode_messages(_topic(spark, tables_dir)), buckets)
 
 
 # --- key-value tables ------------------------------------------------------------
@@ -257,7 +272,7 @@ def kv_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kv_point_in_time_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every get command answered with the value at that point of the log."""
-    return K.kv_point_in_time_lookup(*_kv(spark, tables_dir))
+    return K.kv_point_in_time_lookup(*_kv(spark, tables_dir), _buckets(spark, tables_dir, "kv_ops"))
 
 
 
@@ -290,7 +305,7 @@ def counter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the latest rating JSON per (time key, channel)."""
     out = fresh_dir(spark, "rating_sink")
-    latest = R.with_payload(R.latest_ratings(R.event_ratings(_log(spark, tables_dir))))
+    latest = R.with_payload(R.latest_ratings(_rated(spark, tables_dir)))
     write_table(latest.select("user_ts", "channel", "album_id", "rating", "payload"), out)
     return read_back(spark, out)
 

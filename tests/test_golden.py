@@ -243,3 +243,18 @@ def test_time_functions_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert keys == ["20161018105522"]
     assert epoch == [1476788122]
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 13])
+def test_results_do_not_depend_on_the_partition_count(spark, golden_log, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        spread = golden_log.repartition(partitions)
+        rated = R.event_ratings(spread, buckets=O.Buckets(1, 4))
+        got = {r["seq"]: tuple(r)[1:] for r in rated.collect()}
+        numbered = O.number_rows(spread, O.Buckets(1, 3), order=("seq",), out="n").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == GOLDEN_RATED
+    assert sorted((r["n"], r["seq"]) for r in numbered) == [(i, i) for i in range(1, len(GOLDEN_LINES) + 1)]

@@ -66,12 +66,20 @@ def plan_buckets(
     if lo is None or hi is None or rows == 0:
         return Buckets(0, 1)
     if min_buckets is None:
-        min_buckets = 4 * spark.sparkContext.defaultParallelism
+        min_buckets = 4 * _parallelism(spark)
     n = min(MAX_BUCKETS, max(min_buckets, math.ceil(rows / rows_per_bucket)))
     width = max(1, math.ceil((hi - lo + 1) / n))
     return Buckets(int(lo), int(width))
 
 
+def _parallelism(spark) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect): use the shuffle width.
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def order_bounds(df: DataFrame, col: str) -> tuple[int | None, int | None, int]:
     """Min, max and row count of an order column: one small aggregate job that
     reads only that column."""

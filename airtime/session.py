@@ -45,14 +45,19 @@ def work_root(spark: SparkSession) -> str:
     checkpoint folder. A local session without one gets a temporary folder, which
     is then recorded as its checkpoint folder; any other session must set it.
     """
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR, None)
+    root = spark.conf.get(CHECKPOINT_DIR, None)
+    if root:
+        return root.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder on a shared file system") from None
+    root = context.getConf().get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder on a shared file system")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airtime-"))
-        root = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="airtime-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -41,8 +41,13 @@ def spread_input(df: DataFrame, keys: tuple[str, ...], min_partitions: int | Non
     When the guard fires, both passes of the two-level plans read the same
     exchange, so the input is scanned once.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as it is.
+        return df
+    if splits >= target:
         return df
     return df.repartition(target, *keys)
 

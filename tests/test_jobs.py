@@ -98,6 +98,8 @@ def test_decode_and_relay_match_python(spark, sf001):
     assert got == want
     relayed = {(r["partition"], r["offset"]): r["value"] for r in catalog.relay_job(spark, sf001).collect()}
     assert relayed == {k: "I'm" + v + " .;" for k, v in want.items()}
+    decorated = {(r["partition"], r["offset"]): r["nmsg"] for r in catalog.decorate_messages(spark, sf001).collect()}
+    assert decorated == relayed
     sink = sorted(bytes(r["value"]) for r in catalog.topic_sink(spark, sf001).collect())
     assert sink == sorted(("I'm" + v + " .;").encode("utf-8") for v in want.values())
 

@@ -38,6 +38,9 @@ def read_back(spark: SparkSession, path: str, schema: str | None = None) -> Data
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """The folder of one batch. Folders are named ``batch=<id>``, so reading the
+    root adds the batch id as a partition column named ``batch``; the rows
+    themselves do not carry it."""
     return f"{root}/batch={int(batch_id)}"
 
 
@@ -67,7 +70,3 @@ def send_to_store(df: DataFrame, make_client, command: str = "SET") -> None:
                 close()
 
     df.foreachPartition(send)
-
-
-# Batch folders are named batch=<id>, so reading the root adds the batch id as a
-# partition column named ``batch``; the rows themselves do not carry it.

@@ -106,16 +106,18 @@ def rating_records(rated: DataFrame) -> DataFrame:
     return with_payload(rated.where(F.col("rating").isNotNull())).select("seq", "payload")
 
 
-def read_rating_store(store: DataFrame) -> DataFrame:
+def read_rating_store(store: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stored ratings with their JSON parsed into typed columns: ``user_ts,
-    channel, album_id, rating, payload_ts, payload_channel``. A missing member, a
-    member of another type or a payload that is not JSON gives NULL, never an error.
+    channel, album_id, rating, payload_ts, payload_channel`` (plus the ``keep``
+    columns of the store). A missing member, a member of another type or a
+    payload that is not JSON gives NULL, never an error.
     """
     doc = S.parse_payload(F.col("payload"))
-    parsed = store.select("user_ts", "channel", doc.alias("_doc"))
+    parsed = store.select("user_ts", "channel", *keep, doc.alias("_doc"))
     return parsed.select(
         "user_ts",
         "channel",
+        *keep,
         S.payload_string(F.col("_doc"), "albumId").alias("album_id"),
         S.payload_number(F.col("_doc"), "audienceRatingPercent").alias("rating"),
         S.payload_string(F.col("_doc"), "userTs").alias("payload_ts"),

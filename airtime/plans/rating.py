@@ -49,6 +49,79 @@ def audience_rating_job(
     return outputs
 
 
+# Partition column of a rating store kept in place: "h" + the first ten characters
+# of the time key (its hour when the key is valid). The prefix keeps the value
+# from ever being empty, which Spark would store as a NULL partition.
+STORE_PARTITION = "time_part"
+STORE_SCHEMA = "user_ts STRING, channel STRING, payload STRING"
+# Most touched partitions listed as a literal partition filter.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def store_partition(user_ts):
+    """The store partition of a time key column."""
+    return F.concat(F.lit("h"), F.substring(user_ts, 1, 10))
+
+
+def write_partitioned_store(store: DataFrame, path: str) -> str:
+    """Lay out a whole rating store ``(user_ts, channel, payload)`` partitioned by
+    :func:`store_partition`, ready for :func:`update_rating_store`."""
+    rows = store.select("user_ts", "channel", "payload", store_partition(F.col("user_ts")).alias(STORE_PARTITION))
+    write_table(rows, path, partition_by=(STORE_PARTITION,))
+    return path
+
+
+def update_rating_store(log: DataFrame, counters: DataFrame, store_path: str, counters_path: str) -> None:
+    """The rating job against a store kept in place at ``store_path``.
+
+    The store grows with every time key ever rated, so rewriting all of it per
+    run would cost the whole history each time. Here a run computes its winning
+    ratings once (kept for the run), reads only the store partitions those
+    winners fall in (a partition filter, so the scan skips the rest),
+    merges, and overwrites just those partitions; all other partitions keep
+    their files. Counters are written to ``counters_path`` as absolute values.
+    """
+    spark = log.sparkSession
+    buckets = O.buckets_for(log.select("seq"), "seq")
+    summary = R.delta_summary(log, buckets).persist()
+    winners = None
+    try:
+        rated = R.event_ratings(log, counters, buckets, summary=summary)
+        winners = R.latest_ratings(rated).withColumn(STORE_PARTITION, store_partition(F.col("user_ts"))).persist()
+        touched = winners.select(STORE_PARTITION).distinct()
+        stored = spark.read.schema(f"{STORE_SCHEMA}, {STORE_PARTITION} STRING").parquet(store_path)
+        # The touched hours are partition values, one per hour a run reaches (its
+        # own hours plus those of late events), so the list is small; as a literal
+        # filter it prunes the scan to those partition folders. A run reaching an
+        # unusual number of hours uses a semi-join over all partitions instead.
+        hours = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+        if len(hours) <= MAX_LISTED_PARTITIONS:
+            affected = stored.where(F.col(STORE_PARTITION).isin([h[0] for h in hours]))
+        else:
+            affected = stored.join(touched, STORE_PARTITION, "left_semi")
+        merged = R.merge_into_store(affected, winners)
+        (
+            merged.withColumn(STORE_PARTITION, store_partition(F.col("user_ts")))
+            .select("user_ts", "channel", "payload", STORE_PARTITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(STORE_PARTITION)
+            .parquet(store_path)
+        )
+        write_table(C.counters_from_sums(R.channel_sums(summary), counters), counters_path)
+    finally:
+        summary.unpersist()
+        if winners is not None:
+            winners.unpersist()
+
+
+def read_rating_store_table(spark, store_path: str) -> DataFrame:
+    """A store kept by :func:`update_rating_store`: ``user_ts, channel, album_id,
+    rating, payload`` (album and rating parsed from the payload)."""
+    stored = spark.read.schema(f"{STORE_SCHEMA}, {STORE_PARTITION} STRING").parquet(store_path)
+    return R.read_rating_store(stored, keep=("payload",)).select("user_ts", "channel", "album_id", "rating", "payload")
+
+
 def viewer_counter_job(log: DataFrame, counters: DataFrame | None, out_path: str) -> str:
     """Write the counters after the log, continued from ``counters`` (or from zero
     when ``counters`` is None), as absolute values: one row per counter."""

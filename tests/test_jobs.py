@@ -164,3 +164,35 @@ def test_ingest_writes_every_line_once(spark, sf001):
     assert not accepted & set(rejected)
     assert accepted | set(rejected) == {r["seq"] for r in log.select("seq").collect()}
     assert rejected == {r["seq"]: r["reason"] for r in catalog.view_log_quarantine(spark, sf001).collect()}
+
+
+def test_rating_store_updated_in_place(spark, sf001):
+    import glob
+    import os
+    import tempfile
+
+    from airtime.plans.rating import read_rating_store_table, update_rating_store, write_partitioned_store
+    from tests.oracle import assert_same
+
+    root = tempfile.mkdtemp(prefix="store-")
+    # A made-up stored rating in an hour that no event of the log reaches.
+    old = spark.createDataFrame(
+        [("20200101000000", "CH-0", '{"userTs":"20200101000000","chnName":"CH-0","albumId":"x","audienceRatingPercent":0.5}')],
+        "user_ts string, channel string, payload string",
+    )
+    stored = spark.read.parquet(f"{sf001}/rating_store.parquet").unionByName(old)
+    store_path = write_partitioned_store(stored, f"{root}/store")
+    before = {p: sorted(os.listdir(p)) for p in glob.glob(f"{store_path}/time_part=*")}
+    log = spark.read.parquet(f"{sf001}/view_log.parquet")
+    counters = spark.read.parquet(f"{sf001}/counter_state.parquet")
+    update_rating_store(log, counters, store_path, f"{root}/counters")
+    got = read_rating_store_table(spark, store_path)
+    assert_payload_consistent(got)
+    want = {(r["user_ts"], r["channel"]): (r["album_id"], r["rating"])
+            for r in catalog.audience_rating_job(spark, sf001).collect()}
+    want[("20200101000000", "CH-0")] = ("x", 0.5)
+    assert {(r["user_ts"], r["channel"]): (r["album_id"], r["rating"]) for r in got.collect()} == want
+    assert_same(spark.read.parquet(f"{root}/counters"), catalog.VIEWER_COUNTER_JOB_SQL, sf001)
+    after = {p: sorted(os.listdir(p)) for p in glob.glob(f"{store_path}/time_part=*")}
+    untouched = [p for p in before if p.endswith("time_part=h2020010100")]
+    assert untouched and all(before[p] == after[p] for p in untouched)

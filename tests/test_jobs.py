@@ -196,3 +196,21 @@ def test_rating_store_updated_in_place(spark, sf001):
     after = {p: sorted(os.listdir(p)) for p in glob.glob(f"{store_path}/time_part=*")}
     untouched = [p for p in before if p.endswith("time_part=h2020010100")]
     assert untouched and all(before[p] == after[p] for p in untouched)
+
+
+def test_bulk_publish_compresses_with_the_codec(spark, sf001):
+    import glob
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from airtime.plans.messages import bulk_publish
+
+    out = bulk_publish(spark.read.parquet(f"{sf001}/view_log.parquet"), tempfile.mkdtemp(prefix="topic-") + "/t")
+    files = glob.glob(f"{out}/*.parquet")
+    assert files
+    codecs = {pq.ParquetFile(f).metadata.row_group(0).column(1).compression for f in files
+              if pq.ParquetFile(f).metadata.num_row_groups}
+    assert codecs == {"GZIP"}
+    offsets = sorted(r["offset"] for r in spark.read.parquet(out).select("offset").collect())
+    assert offsets == list(range(len(offsets)))

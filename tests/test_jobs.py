@@ -12,14 +12,24 @@ from tests.oracle import duckdb_rows
 from tests.payloads import assert_payload_consistent
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request, data_root):
+    import os
+
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 def _latest_from_sql(tables_dir):
     _, rows = duckdb_rows(catalog.LATEST_RATINGS_SQL, tables_dir)
     return {(u, c): (a, r) for u, c, _s, a, r in rows}
 
 
-def test_rating_json_matches_event_ratings(spark, sf001):
-    rated = {r["seq"]: r for r in catalog.event_ratings(spark, sf001).collect()}
-    records = catalog.rating_json(spark, sf001).collect()
+def test_rating_json_matches_event_ratings(spark, tables):
+    rated = {r["seq"]: r for r in catalog.event_ratings(spark, tables).collect()}
+    records = catalog.rating_json(spark, tables).collect()
     assert records
     assert {r["seq"] for r in records} == {s for s, r in rated.items() if r["rating"] is not None}
     for rec in records:
@@ -30,11 +40,11 @@ def test_rating_json_matches_event_ratings(spark, sf001):
         }
 
 
-def test_rating_sink_holds_the_latest_ratings(spark, sf001):
-    sink = catalog.rating_sink(spark, sf001)
+def test_rating_sink_holds_the_latest_ratings(spark, tables):
+    sink = catalog.rating_sink(spark, tables)
     assert_payload_consistent(sink)
     got = {(r["user_ts"], r["channel"]): (r["album_id"], r["rating"]) for r in sink.collect()}
-    assert got == _latest_from_sql(sf001)
+    assert got == _latest_from_sql(tables)
 
 
 def _stored(tables_dir):
@@ -49,32 +59,32 @@ def _stored(tables_dir):
     return out
 
 
-def test_rating_store_merge(spark, sf001):
-    merged = catalog.rating_store_merge(spark, sf001)
+def test_rating_store_merge(spark, tables):
+    merged = catalog.rating_store_merge(spark, tables)
     assert_payload_consistent(merged)
-    want = _stored(sf001)
-    want.update(_latest_from_sql(sf001))
+    want = _stored(tables)
+    want.update(_latest_from_sql(tables))
     got = {(r["user_ts"], r["channel"]): (r["album_id"], r["rating"]) for r in merged.collect()}
     assert got == want
 
 
-def test_audience_rating_job(spark, sf001):
-    job = catalog.audience_rating_job(spark, sf001)
+def test_audience_rating_job(spark, tables):
+    job = catalog.audience_rating_job(spark, tables)
     assert_payload_consistent(job)
-    _, rated = duckdb_rows(catalog.RESUMED_EVENT_RATINGS_SQL, sf001)
+    _, rated = duckdb_rows(catalog.RESUMED_EVENT_RATINGS_SQL, tables)
     latest = {}
     for seq, u, c, a, _cv, _tv, r in sorted(rated):
         if r is not None:
             latest[(u, c)] = (a, r)
-    want = _stored(sf001)
+    want = _stored(tables)
     want.update(latest)
     got = {(r["user_ts"], r["channel"]): (r["album_id"], r["rating"]) for r in job.collect()}
     assert got == want
 
 
-def test_time_series_view(spark, sf001):
-    view = catalog.rating_time_series_view(spark, sf001).collect()
-    latest = _latest_from_sql(sf001)
+def test_time_series_view(spark, tables):
+    view = catalog.rating_time_series_view(spark, tables).collect()
+    latest = _latest_from_sql(tables)
     got = {}
     for r in view:
         for channel, payload in r["ratings"].items():
@@ -92,15 +102,15 @@ def _decoded_topic(tables_dir):
     return {(p, o): bytes(v).decode("utf-8", "replace") for p, o, v in rows if v is not None}
 
 
-def test_decode_and_relay_match_python(spark, sf001):
-    want = _decoded_topic(sf001)
-    got = {(r["partition"], r["offset"]): r["msg"] for r in catalog.decode_messages(spark, sf001).collect()}
+def test_decode_and_relay_match_python(spark, tables):
+    want = _decoded_topic(tables)
+    got = {(r["partition"], r["offset"]): r["msg"] for r in catalog.decode_messages(spark, tables).collect()}
     assert got == want
-    relayed = {(r["partition"], r["offset"]): r["value"] for r in catalog.relay_job(spark, sf001).collect()}
+    relayed = {(r["partition"], r["offset"]): r["value"] for r in catalog.relay_job(spark, tables).collect()}
     assert relayed == {k: "I'm" + v + " .;" for k, v in want.items()}
-    decorated = {(r["partition"], r["offset"]): r["nmsg"] for r in catalog.decorate_messages(spark, sf001).collect()}
+    decorated = {(r["partition"], r["offset"]): r["nmsg"] for r in catalog.decorate_messages(spark, tables).collect()}
     assert decorated == relayed
-    sink = sorted(bytes(r["value"]) for r in catalog.topic_sink(spark, sf001).collect())
+    sink = sorted(bytes(r["value"]) for r in catalog.topic_sink(spark, tables).collect())
     assert sink == sorted(("I'm" + v + " .;").encode("utf-8") for v in want.values())
 
 
@@ -112,25 +122,25 @@ def _stored_archive(tables_dir):
 
 
 @pytest.mark.parametrize("name, decorate", [("archive_job", False), ("relay_archive_chain", True)])
-def test_archive_jobs_number_after_the_store(spark, sf001, name, decorate):
-    decoded = _decoded_topic(sf001)
-    stored = _stored_archive(sf001)
+def test_archive_jobs_number_after_the_store(spark, tables, name, decorate):
+    decoded = _decoded_topic(tables)
+    stored = _stored_archive(tables)
     m = max(stored)
     ordered = [decoded[k] for k in sorted(decoded)]
     if decorate:
         ordered = ["I'm" + v + " .;" for v in ordered]
     want = dict(stored)
     want.update({m + i + 1: v for i, v in enumerate(ordered)})
-    got = {r["archive_id"]: r["msg"] for r in getattr(catalog, name)(spark, sf001).collect()}
+    got = {r["archive_id"]: r["msg"] for r in getattr(catalog, name)(spark, tables).collect()}
     assert got == want
 
 
-def test_numbering_and_archive_sink(spark, sf001):
-    decoded = _decoded_topic(sf001)
-    numbered = catalog.number_messages(spark, sf001).collect()
+def test_numbering_and_archive_sink(spark, tables):
+    decoded = _decoded_topic(tables)
+    numbered = catalog.number_messages(spark, tables).collect()
     assert [(r["partition"], r["offset"]) for r in sorted(numbered, key=lambda r: r["archive_id"])] == sorted(decoded)
     assert sorted(r["archive_id"] for r in numbered) == list(range(1, len(decoded) + 1))
-    entries = {r["key"]: r["value"] for r in catalog.archive_sink(spark, sf001).collect()}
+    entries = {r["key"]: r["value"] for r in catalog.archive_sink(spark, tables).collect()}
     assert entries == {str(r["archive_id"]): r["msg"] for r in numbered}
 
 

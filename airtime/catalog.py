@@ -459,7 +459,7 @@ def stream_relay_archive_chain(spark: SparkSession, tables_dir: str) -> DataFram
     def run(stream):
         SM.stream_relay(stream, relayed, f"{root}/relay-checkpoint")
         relayed_stream = stream_topic(spark, relayed, schema=PM.RELAYED_SCHEMA)
-        return SM.stream_archive(relayed_stream, base, f"{root}/archive-job")
+        return SM.stream_archive(relayed_stream, base, f"{root}/archive-job", once_per_record=True)
 
     return _replay(spark, tables_dir, "relay_topic", "offset", root, run).archive(spark, base)
 

@@ -73,17 +73,48 @@ class ArchiveStream:
 
     def archive(self, spark: SparkSession, base: DataFrame) -> DataFrame:
         """The whole archive: stored rows plus every batch's new rows."""
-        new = spark.read.schema("archive_id BIGINT, msg STRING, batch BIGINT").parquet(self.entries)
+        new = spark.read.schema(ENTRY_SCHEMA).parquet(self.entries)
         return base.select("archive_id", "msg").unionByName(new.select("archive_id", "msg"))
 
 
+# Archive entries written by the stream: the number, the message, and the
+# coordinates of the record it came from (used to drop republished records).
+ENTRY_SCHEMA = "archive_id BIGINT, msg STRING, partition INT, offset BIGINT, batch BIGINT"
+
+
+def not_yet_archived(messages: DataFrame, paths: ArchiveStream, batch_id: int) -> DataFrame:
+    """Drop records this stream has archived before, by their record coordinates.
+
+    A topic written at least once (such as a Kafka relay after a producer retry)
+    can hold a record twice. Copies within the batch collapse to one; copies of
+    records archived by earlier batches are removed by an anti-join against those
+    batches' entries, read only from the batch's lowest offset on (a pushed-down
+    filter), since a republished record follows its original. Only earlier
+    batches are read, so a retried batch makes the same choice."""
+    messages = messages.dropDuplicates(["partition", "offset"])
+    if batch_id == 0:
+        return messages
+    spark = messages.sparkSession
+    low = messages.agg(F.min("offset")).scalar()
+    earlier = (
+        spark.read.schema(ENTRY_SCHEMA)
+        .parquet(paths.entries)
+        .where((F.col("batch") < batch_id) & (F.col("offset") >= low))
+        .select("partition", "offset")
+    )
+    return messages.join(earlier, ["partition", "offset"], "left_anti")
+
+
 def archive_batch(
     paths: ArchiveStream,
     base: DataFrame,
     decode: bool = True,
     after_batch: Callable[[int], None] | None = None,
+    once_per_record: bool = False,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the archive stream."""
+    """The ``foreachBatch`` function of the archive stream. With
+    ``once_per_record``, a record already archived (same partition and offset) is
+    not archived again."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -92,9 +123,11 @@ def archive_batch(
         else:
             start_at = spark.read.schema("last_id BIGINT").parquet(batch_path(paths.last, batch_id - 1))
         messages = M.decode_messages(batch) if decode else batch.select("partition", "offset", "msg")
+        if once_per_record:
+            messages = not_yet_archived(messages, paths, batch_id)
         buckets = O.buckets_for(messages.select("offset"), "offset")
         numbered = M.number_messages(messages, buckets, start=start_at)
-        write_batch(numbered.select("archive_id", "msg"), paths.entries, batch_id)
+        write_batch(numbered.select("archive_id", "msg", "partition", "offset"), paths.entries, batch_id)
         written = spark.read.schema("archive_id BIGINT").parquet(batch_path(paths.entries, batch_id))
         last = written.select(F.col("archive_id").alias("last_id")).unionByName(start_at).agg(
             F.max("last_id").alias("last_id")
@@ -111,10 +144,13 @@ def stream_archive(
     base: DataFrame,
     root: str,
     after_batch: Callable[[int], None] | None = None,
+    once_per_record: bool = False,
 ) -> ArchiveStream:
     """Run the archive under ``root`` until the topic is drained; restarting with
-    the same ``root`` continues the numbering from the checkpoint."""
+    the same ``root`` continues the numbering from the checkpoint. Use
+    ``once_per_record`` on a topic that may hold a record twice, such as the
+    output of an at-least-once relay."""
     paths = ArchiveStream(root)
-    writer = topic_stream.writeStream.foreachBatch(archive_batch(paths, base, True, after_batch))
+    writer = topic_stream.writeStream.foreachBatch(archive_batch(paths, base, True, after_batch, once_per_record))
     run_to_completion(writer, paths.checkpoint)
     return paths

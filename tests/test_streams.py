@@ -87,3 +87,28 @@ def test_stream_from_raw_topic_equals_batch(spark, sf001):
     assert sorted(r["batch"] for r in history.select("batch").distinct().collect()) == [0, 1, 2]
     compacted = job.compact(spark, spark.read.parquet(f"{sf001}/rating_store.parquet"), f"{root}/compacted")
     assert parsed_rows(spark.read.parquet(compacted)) == parsed_rows(store)
+
+
+def test_archive_keeps_one_copy_of_republished_records(spark):
+    import tempfile
+
+    from airtime.plans.messages import RELAYED_SCHEMA
+    from airtime.sources.topics import stream_topic
+    from airtime.streaming import messages as SM
+
+    root = tempfile.mkdtemp(prefix="republished-")
+    topic = f"{root}/relayed"
+    base = spark.createDataFrame([(7, "stored")], "archive_id bigint, msg string")
+    # Made-up relayed records: (1, 1) is published again in the second arrival,
+    # and (0, 2) twice within it, as an at-least-once producer may do.
+    arrivals = [
+        [(0, 0, b"a"), (1, 1, b"b")],
+        [(1, 1, b"b"), (0, 2, b"c"), (0, 2, b"c"), (1, 3, b"d")],
+    ]
+    job = None
+    for rows in arrivals:
+        spark.createDataFrame(rows, RELAYED_SCHEMA).write.mode("append").parquet(topic)
+        stream = stream_topic(spark, topic, schema=RELAYED_SCHEMA)
+        job = SM.stream_archive(stream, base, f"{root}/job", once_per_record=True)
+    got = sorted((r["archive_id"], r["msg"]) for r in job.archive(spark, base).collect())
+    assert got == [(7, "stored"), (8, "a"), (9, "b"), (10, "c"), (11, "d")]

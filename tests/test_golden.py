@@ -258,3 +258,20 @@ def test_results_do_not_depend_on_the_partition_count(spark, golden_log, partiti
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == GOLDEN_RATED
     assert sorted((r["n"], r["seq"]) for r in numbered) == [(i, i) for i in range(1, len(GOLDEN_LINES) + 1)]
+
+
+def test_report_time_round_trip(spark, sf01):
+    from airtime.functions import times as T
+
+    log = spark.read.parquet(f"{sf01}/view_log.parquet").select("seq", "published")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        keyed = TM.format_report_time(log).join(log, "seq")
+        back = keyed.select(
+            (T.parse_utc(F.col("user_ts")) == F.date_trunc("second", F.col("published"))).alias("same"),
+            F.length("user_ts").alias("n"),
+        )
+        outcome = {(r["same"], r["n"]) for r in back.distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert outcome == {(True, 14)}

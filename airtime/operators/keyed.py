@@ -98,14 +98,13 @@ def kv_point_in_time_lookup(
     """
     if buckets is None:
         buckets = O.buckets_for(ops.select("seq"), "seq")
-    bucket = buckets.of("seq")
     state = F.struct(F.col("present"), F.col("value"))
 
     writes = effective_writes(ops).select("seq", "key", state.alias("_state"))
     gets = ops.where(F.col("op") == OP_GET).select(
         "seq", "key", F.lit(None).cast("struct<present:boolean,value:string>").alias("_state")
     )
-    rows = writes.unionByName(gets).withColumn("_bucket", bucket)
+    rows = buckets.assign(writes.unionByName(gets), "seq")
 
     last_in_bucket = rows.groupBy("key", "_bucket").agg(
         F.max(F.when(F.col("_state").isNotNull(), F.struct("seq", "_state"))).alias("_last")

@@ -44,14 +44,35 @@ MAX_BUCKETS = 1 << 20
 
 @dataclass(frozen=True)
 class Buckets:
-    """Contiguous ranges of an integer order key: bucket = (key - lo) div width."""
+    """Contiguous ranges of an integer order key.
+
+    Without ``splits``: equal-width ranges, bucket = (key - lo) div width. With
+    ``splits`` (strictly increasing interior boundaries, usually equal-frequency
+    quantiles of the key): bucket i holds the keys in [splits[i-1], splits[i]),
+    found by a binary search on the JVM (``Bucketizer``), so a dense run of keys
+    is cut into as many buckets as its rows need.
+    """
 
     lo: int
     width: int
+    splits: tuple[float, ...] | None = None
 
     def of(self, col: str) -> F.Column:
+        """Equal-width bucket of ``col`` as a column expression."""
         return F.expr(f"(`{col}` - {int(self.lo)}) div {int(self.width)}")
 
+    def assign(self, df: DataFrame, col: str, out: str = "_bucket") -> DataFrame:
+        """``df`` with the bucket of ``col`` added as ``out`` (BIGINT)."""
+        if not self.splits:
+            return df.withColumn(out, self.of(col))
+        from pyspark.ml.feature import Bucketizer
+
+        key = "_bucket_key"
+        bounds = [float("-inf"), *self.splits, float("inf")]
+        bucketizer = Bucketizer(splits=bounds, inputCol=key, outputCol=out)
+        keyed = df.withColumn(key, F.col(col).cast("double"))
+        return bucketizer.transform(keyed).withColumn(out, F.col(out).cast("bigint")).drop(key)
+
 
 def plan_buckets(
     spark,
@@ -87,11 +108,33 @@ def order_bounds(df: DataFrame, col: str) -> tuple[int | None, int | None, int]:
     return row["lo"], row["hi"], int(row["n"])
 
 
+# Keys up to this magnitude are exact as doubles, which the split search uses.
+EXACT_DOUBLE = 2**53
+# Most equal-frequency buckets: at 10^12 rows, about 1.5e7 rows per bucket.
+MAX_QUANTILE_BUCKETS = 1 << 16
+
+
 def buckets_for(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
-    """Plan buckets for ``df`` ordered by ``col``. ``df`` may be a cheap superset of
-    the rows to be ordered (for example the raw table rather than its parsed form)."""
+    """Plan equal-frequency buckets for ``df`` ordered by ``col``.
+
+    One aggregate reads min, max and count; a second takes approximate quantiles
+    of the key (``percentile_approx``, merged from per-task summaries) as split
+    points, so every bucket holds about ``rows_per_bucket`` rows however the keys
+    are spread: gaps and dense runs alike. ``df`` may be a cheap superset of the
+    rows to be ordered (for example the raw table rather than its parsed form).
+    """
+    spark = df.sparkSession
     lo, hi, n = order_bounds(df, col)
-    return plan_buckets(df.sparkSession, lo, hi, n, rows_per_bucket)
+    plan = plan_buckets(spark, lo, hi, n, rows_per_bucket)
+    count = 0 if lo is None else min(MAX_QUANTILE_BUCKETS, (hi - lo) // plan.width + 1)
+    if count <= 1 or max(abs(lo), abs(hi)) >= EXACT_DOUBLE:
+        return plan
+    accuracy = min(1_000_000, max(10_000, 10 * count))
+    # The quantile positions must be a constant array: i / count for i = 1 .. count-1.
+    probs = F.expr("array(" + ", ".join(repr(i / count) for i in range(1, count)) + ")")
+    (quantiles,) = df.agg(F.percentile_approx(col, probs, accuracy)).first()
+    splits = tuple(float(q) for q in sorted(set(quantiles or [])) if q > lo)
+    return Buckets(plan.lo, plan.width, splits or None)
 
 
 def _earlier_sum(value: str, order: list[str], partition: list[str] | None = None) -> F.Column:
@@ -108,7 +151,7 @@ def bucket_summary(
     below the events. Its per-key totals are also the final counters, so a job
     that needs both can compute it once."""
     return (
-        events.withColumn(_BUCKET, buckets.of(order))
+        buckets.assign(events.select(order, key, delta), order)
         .groupBy(_BUCKET, key)
         .agg(F.sum(delta).cast("bigint").alias("_d"))
     )
@@ -137,7 +180,7 @@ def running_viewers(
     and buckets, when the caller already has it.
     """
     cols = events.columns
-    ev = events.withColumn(_BUCKET, buckets.of(order))
+    ev = buckets.assign(events, order)
 
     per_key = summary if summary is not None else bucket_summary(
         events, buckets, order=order, key=key, delta=delta
@@ -215,7 +258,7 @@ def number_rows(
     cols = rows.columns
     *outer, inner = order
     bucket_cols = [*outer, _BUCKET]
-    r = rows.withColumn(_BUCKET, buckets.of(inner))
+    r = buckets.assign(rows, inner)
 
     counts = r.groupBy(*bucket_cols).agg(F.count(F.lit(1)).cast("bigint").alias("_d")).withColumn(
         "_open", F.lit(1)

@@ -151,3 +151,30 @@ def test_latest_ratings_match_a_sequential_store(spark, rows):
             store[(ts, ch)] = (f"p{s}", rating)
     latest = R.latest_ratings(R.event_ratings(log)).collect()
     assert {(r["user_ts"], r["channel"]): (r["album_id"], r["rating"]) for r in latest} == store
+
+
+@SETTINGS
+@given(events, st.lists(st.integers(1, 5000), min_size=1, max_size=12))
+def test_running_counts_with_split_buckets(spark, rows, cuts):
+    df = spark.createDataFrame(rows, "seq bigint, channel string, delta int")
+    splits = tuple(float(c) for c in sorted(set(cuts)))
+    out = O.running_viewers(df, O.Buckets(0, 1, splits)).collect()
+    got = {r["seq"]: (r["channel_viewers"], r["total_viewers"]) for r in out}
+    assert got == sequential_counts(rows)
+
+
+def test_quantile_buckets_split_a_dense_run(spark):
+    # Made-up keys: a third of the rows packed into a tight run, the rest spread thin.
+    from pyspark.sql import functions as G
+
+    n = 300_000
+    keys = spark.range(n).select(
+        G.when(G.col("id") % 3 == 0, G.col("id")).otherwise(G.col("id") * 100_000).alias("seq")
+    )
+    buckets = O.buckets_for(keys, "seq", rows_per_bucket=10_000)
+    assert buckets.splits
+    sizes = [r["count"] for r in buckets.assign(keys, "seq").groupBy("_bucket").count().collect()]
+    assert max(sizes) < 3 * n / len(sizes)  # no bucket near a third of the rows
+    equal_width = O.Buckets(buckets.lo, buckets.width)
+    widths = [r["count"] for r in equal_width.assign(keys, "seq").groupBy("_bucket").count().collect()]
+    assert max(widths) > 10 * max(sizes)  # equal-width buckets would have put the run in one

@@ -117,17 +117,20 @@ MAX_QUANTILE_BUCKETS = 1 << 16
 def buckets_for(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
     """Plan equal-frequency buckets for ``df`` ordered by ``col``.
 
-    One aggregate reads min, max and count; a second takes approximate quantiles
-    of the key (``percentile_approx``, merged from per-task summaries) as split
-    points, so every bucket holds about ``rows_per_bucket`` rows however the keys
-    are spread: gaps and dense runs alike. ``df`` may be a cheap superset of the
+    One aggregate reads min, max and count; for inputs above four buckets' worth
+    of rows a second takes approximate quantiles of the key (``percentile_approx``,
+    merged from per-task summaries) as split points, so every bucket holds about
+    ``rows_per_bucket`` rows however the keys are spread: gaps and dense runs
+    alike. ``df`` may be a cheap superset of the
     rows to be ordered (for example the raw table rather than its parsed form).
     """
     spark = df.sparkSession
     lo, hi, n = order_bounds(df, col)
     plan = plan_buckets(spark, lo, hi, n, rows_per_bucket)
     count = 0 if lo is None else min(MAX_QUANTILE_BUCKETS, (hi - lo) // plan.width + 1)
-    if count <= 1 or max(abs(lo), abs(hi)) >= EXACT_DOUBLE:
+    if count <= 1 or n <= 4 * rows_per_bucket or max(abs(lo), abs(hi)) >= EXACT_DOUBLE:
+        # Small inputs cannot make a task too large whatever the key spread, so
+        # equal-width buckets save the quantile pass.
         return plan
     accuracy = min(1_000_000, max(10_000, 10 * count))
     # The quantile positions must be a constant array: i / count for i = 1 .. count-1.

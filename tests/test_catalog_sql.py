@@ -83,3 +83,26 @@ def odd_dir(data_root):
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(catalog, name)(spark, odd_dir)
     assert_same(df, getattr(catalog, name.upper() + "_SQL"), odd_dir, require_rows=False)
+
+
+def test_quantile_buckets_end_to_end(spark, sf001):
+    from airtime.operators import keyed as K
+    from airtime.operators import messages as M
+    from airtime.operators import ordered as O
+    from airtime.operators import ratings as R
+    from airtime.sources.tables import read_table
+
+    log = read_table(spark, sf001, "view_log")
+    buckets = O.buckets_for(log.select("seq"), "seq", rows_per_bucket=100)
+    assert buckets.splits
+    assert_same(R.event_ratings(log, buckets=buckets), catalog.EVENT_RATINGS_SQL, sf001)
+    ops = read_table(spark, sf001, "kv_ops")
+    ops_buckets = O.buckets_for(ops.select("seq"), "seq", rows_per_bucket=20)
+    assert ops_buckets.splits
+    lookups = K.kv_point_in_time_lookup(read_table(spark, sf001, "kv_store"), ops, ops_buckets)
+    assert_same(lookups, catalog.KV_POINT_IN_TIME_LOOKUP_SQL, sf001)
+    topic = read_table(spark, sf001, "relay_topic")
+    offsets = O.buckets_for(topic.select("offset"), "offset", rows_per_bucket=10)
+    numbered = M.number_messages(M.decode_messages(topic), offsets).collect()
+    plain = M.number_messages(M.decode_messages(topic)).collect()
+    assert sorted(map(tuple, numbered)) == sorted(map(tuple, plain))

@@ -197,6 +197,13 @@ def channel_peak_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.channel_peaks(_counted(spark, tables_dir, ("user_ts",)))
 
 
+def channel_hourly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and receive hour, the viewers after the hour's last event."""
+    log = _log(spark, tables_dir)
+    counted = R.running_counts(log, buckets=_buckets(spark, tables_dir), keep=(), log_columns=("published",))
+    return R.hourly_audience(counted)
+
+
 def top_channels_per_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three highest-rated channels at each reported time."""
     return R.top_channels(R.latest_ratings(_rated(spark, tables_dir)), 3)
@@ -847,3 +854,21 @@ SELECT user_ts, rank, channel, rating FROM (
     FROM latest
 ) WHERE rank <= 3"""
 )
+
+CHANNEL_HOURLY_AUDIENCE_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """,
+counted AS (
+    SELECT seq, channel, published,
+           SUM(delta) OVER (PARTITION BY channel ORDER BY seq)::BIGINT AS channel_viewers,
+           SUM(delta) OVER (ORDER BY seq)::BIGINT AS total_viewers
+    FROM accepted
+),
+hourly AS (
+    SELECT *, make_timestamp((epoch_us(published) // 3600000000) * 3600000000) AS hour,
+           row_number() OVER (PARTITION BY channel, epoch_us(published) // 3600000000 ORDER BY seq DESC) AS rn
+    FROM counted
+)
+SELECT channel, hour, channel_viewers, total_viewers, seq AS last_seq FROM hourly WHERE rn = 1"""
+)

@@ -29,9 +29,11 @@ def running_counts(
     buckets: O.Buckets | None = None,
     keep: tuple[str, ...] = ("user_ts", "album_id"),
     summary: DataFrame | None = None,
+    log_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Accepted events of ``log`` with ``delta``, ``channel_viewers`` and
     ``total_viewers`` just after each event, opening at ``counters`` (or at 0).
+    ``keep`` names parsed fields and ``log_columns`` columns of the log to carry.
 
     ``buckets`` plans the two-level running sum; by default it is planned from the
     log's ``seq`` column alone (a cheap scan of one column). ``summary`` is
@@ -39,7 +41,9 @@ def running_counts(
     """
     if buckets is None:
         buckets = O.buckets_for(log.select("seq"), "seq")
-    events = VL.accepted_events(log).select("seq", "channel", "delta", *keep)
+    events = VL.accepted_events(log, keep=("seq", *log_columns)).select(
+        "seq", "channel", "delta", *keep, *log_columns
+    )
     opening_keys = opening_total = None
     if counters is not None:
         opening_keys = C.opening_channels(counters)
@@ -174,6 +178,22 @@ def channel_peaks(counted: DataFrame) -> DataFrame:
     )
 
 
+def hourly_audience(counted: DataFrame) -> DataFrame:
+    """``(channel, hour, channel_viewers, total_viewers, last_seq)``: per channel
+    and receive hour (UTC), the counts just after the channel's last event
+    received in that hour. An audience curve by arrival time; a per-(channel,
+    hour) aggregation reduced map-side."""
+    micros = F.unix_micros(F.col("published"))
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    last = F.max(F.struct("seq", "channel_viewers", "total_viewers")).alias("_l")
+    return (
+        counted.withColumn("hour", hour)
+        .groupBy("channel", "hour")
+        .agg(last)
+        .select("channel", "hour", "_l.channel_viewers", "_l.total_viewers", F.col("_l.seq").alias("last_seq"))
+    )
+
+
 def top_channels(latest: DataFrame, k: int = 3) -> DataFrame:
     """``(user_ts, rank, channel, rating)``: per time key, the ``k`` channels with
     the highest latest rating (ties by channel text). The window per time key

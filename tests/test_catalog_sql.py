@@ -47,6 +47,7 @@ WITH_SQL = [
     "bulk_publish_view_log",
     "channel_peak_viewers",
     "top_channels_per_time",
+    "channel_hourly_audience",
 ]
 
 

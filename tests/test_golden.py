@@ -139,6 +139,7 @@ def test_rounding_on_the_exact_binary_value(spark):
 
 
 def test_opening_counters_and_channel_named_total(spark):
+    # Made-up log lines and stored counters, with a channel literally named 'total'.
     log = spark.createDataFrame(
         [(1, "LIVOD|5|m|0|0|total|t1|a"), (2, "LIVOD|5|m|0|0|CH-9|t1|b"), (3, "LIVOD|5|m|0|1|total|t2|c")],
         "seq bigint, msg string",
@@ -184,6 +185,7 @@ def test_relay_and_archive(spark):
 
 
 def test_keyed_table(spark):
+    # A made-up store and command log covering every command and key variant.
     store = spark.createDataFrame([("a", "old"), ("c", "kept"), ("d", "gone")], "key string, value string")
     ops = spark.createDataFrame(
         [(1, "set", "a", "x"), (2, "set", "b", "新闻"), (3, "get", "a", None), (4, "set", "a", "y"),
@@ -218,6 +220,7 @@ def test_time_columns(spark):
 
 
 def test_time_keys_parse_strictly(spark):
+    # Made-up time keys: one valid, the others malformed in different ways.
     texts = ["20161018105522", "20161018106060", "2016-10-18 10:55:22", "2016101810552", "20161018105522Z", "",
              " 20161018105522", "20160230120000"]
     log = spark.createDataFrame(

@@ -418,7 +418,9 @@ def stream_viewer_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming counters over the log; returns the counters after the last batch."""
     root = fresh_dir(spark, "stream_viewer_counters")
     opening = read_table(spark, tables_dir, "counter_state")
-    out = _replay(spark, tables_dir, "view_log", "seq", root, lambda s: SV.stream_counters(s, opening, f"{root}/job"))
+    out = _replay(
+        spark, tables_dir, "view_log", "seq", root, lambda s: SV.stream_counters(s, opening, f"{root}/job")
+    )
     return SV.latest_counters(spark, out)
 
 
@@ -426,7 +428,9 @@ def stream_audience_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming rating job; returns the rating store once the log is drained."""
     root = fresh_dir(spark, "stream_audience_rating")
     opening = read_table(spark, tables_dir, "counter_state")
-    job = _replay(spark, tables_dir, "view_log", "seq", root, lambda s: SV.stream_ratings(s, opening, f"{root}/job"))
+    job = _replay(
+        spark, tables_dir, "view_log", "seq", root, lambda s: SV.stream_ratings(s, opening, f"{root}/job")
+    )
     return job.store(spark, read_table(spark, tables_dir, "rating_store"))
 
 
@@ -451,7 +455,9 @@ def stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming archive; returns the whole archive once drained."""
     root = fresh_dir(spark, "stream_archive")
     base = read_table(spark, tables_dir, "archive_store")
-    job = _replay(spark, tables_dir, "relay_topic", "offset", root, lambda s: SM.stream_archive(s, base, f"{root}/job"))
+    job = _replay(
+        spark, tables_dir, "relay_topic", "offset", root, lambda s: SM.stream_archive(s, base, f"{root}/job")
+    )
     return job.archive(spark, base)
 
 

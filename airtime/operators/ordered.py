@@ -142,7 +142,8 @@ def buckets_for(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER
 
 def _earlier_sum(value: str, order: list[str], partition: list[str] | None = None) -> F.Column:
     w = Window.orderBy(*order) if not partition else Window.partitionBy(*partition).orderBy(*order)
-    return F.coalesce(F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint")
+    earlier = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return F.coalesce(earlier, F.lit(0)).cast("bigint")
 
 
 def bucket_summary(

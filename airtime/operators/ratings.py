@@ -190,7 +190,9 @@ def hourly_audience(counted: DataFrame) -> DataFrame:
         counted.withColumn("hour", hour)
         .groupBy("channel", "hour")
         .agg(last)
-        .select("channel", "hour", "_l.channel_viewers", "_l.total_viewers", F.col("_l.seq").alias("last_seq"))
+        .select(
+            "channel", "hour", "_l.channel_viewers", "_l.total_viewers", F.col("_l.seq").alias("last_seq")
+        )
     )
 
 

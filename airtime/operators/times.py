@@ -17,7 +17,8 @@ from airtime.operators import viewlog as VL
 def parse_timestamps(log: DataFrame, pattern: str = T.REPORT_TIME_PATTERN) -> DataFrame:
     """``(seq, user_ts, ts)`` per accepted event; ``ts`` is NULL when the time key
     is not a real UTC time in exactly ``pattern``."""
-    return VL.accepted_events(log).select("seq", "user_ts", T.parse_utc(F.col("user_ts"), pattern).alias("ts"))
+    ts = T.parse_utc(F.col("user_ts"), pattern)
+    return VL.accepted_events(log).select("seq", "user_ts", ts.alias("ts"))
 
 
 def shift_epoch_millis(log: DataFrame, offset_ms: int = 1000) -> DataFrame:

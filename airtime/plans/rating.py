@@ -66,7 +66,8 @@ def store_partition(user_ts):
 def write_partitioned_store(store: DataFrame, path: str) -> str:
     """Lay out a whole rating store ``(user_ts, channel, payload)`` partitioned by
     :func:`store_partition`, ready for :func:`update_rating_store`."""
-    rows = store.select("user_ts", "channel", "payload", store_partition(F.col("user_ts")).alias(STORE_PARTITION))
+    part = store_partition(F.col("user_ts")).alias(STORE_PARTITION)
+    rows = store.select("user_ts", "channel", "payload", part)
     write_table(rows, path, partition_by=(STORE_PARTITION,))
     return path
 
@@ -87,7 +88,8 @@ def update_rating_store(log: DataFrame, counters: DataFrame, store_path: str, co
     winners = None
     try:
         rated = R.event_ratings(log, counters, buckets, summary=summary)
-        winners = R.latest_ratings(rated).withColumn(STORE_PARTITION, store_partition(F.col("user_ts"))).persist()
+        part = store_partition(F.col("user_ts"))
+        winners = R.latest_ratings(rated).withColumn(STORE_PARTITION, part).persist()
         touched = winners.select(STORE_PARTITION).distinct()
         stored = spark.read.schema(f"{STORE_SCHEMA}, {STORE_PARTITION} STRING").parquet(store_path)
         # The touched hours are partition values, one per hour a run reaches (its
@@ -119,7 +121,8 @@ def read_rating_store_table(spark, store_path: str) -> DataFrame:
     """A store kept by :func:`update_rating_store`: ``user_ts, channel, album_id,
     rating, payload`` (album and rating parsed from the payload)."""
     stored = spark.read.schema(f"{STORE_SCHEMA}, {STORE_PARTITION} STRING").parquet(store_path)
-    return R.read_rating_store(stored, keep=("payload",)).select("user_ts", "channel", "album_id", "rating", "payload")
+    parsed = R.read_rating_store(stored, keep=("payload",))
+    return parsed.select("user_ts", "channel", "album_id", "rating", "payload")
 
 
 def viewer_counter_job(log: DataFrame, counters: DataFrame | None, out_path: str) -> str:

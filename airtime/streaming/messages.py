@@ -151,6 +151,7 @@ def stream_archive(
     ``once_per_record`` on a topic that may hold a record twice, such as the
     output of an at-least-once relay."""
     paths = ArchiveStream(root)
-    writer = topic_stream.writeStream.foreachBatch(archive_batch(paths, base, True, after_batch, once_per_record))
+    process = archive_batch(paths, base, True, after_batch, once_per_record)
+    writer = topic_stream.writeStream.foreachBatch(process)
     run_to_completion(writer, paths.checkpoint)
     return paths

@@ -49,3 +49,22 @@ def test_cli_lists_and_runs(spark, sf001, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "viewers")
     main(["viewers_by_channel", sf001, out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_inputs_are_spread_only_when_they_have_too_few_splits(spark, sf001):
+    from airtime.sources.tables import read_table, spread_input
+
+    one_split = spark.read.parquet(f"{sf001}/view_log.parquet").coalesce(1)
+    spread = spread_input(one_split, ("seq",), min_partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(8)
+    assert spread_input(many, ("id",), min_partitions=4) is many
+    assert read_table(spark, sf001, "view_log", spread=False).count() == one_split.count()
+
+
+def test_work_folders_are_new_and_under_the_checkpoint_root(spark):
+    from airtime.session import fresh_dir, work_root
+
+    root = work_root(spark)
+    a, b = fresh_dir(spark, "job"), fresh_dir(spark, "job")
+    assert a != b and a.startswith(root) and b.startswith(root)

@@ -278,3 +278,23 @@ def test_report_time_round_trip(spark, sf01):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert outcome == {(True, 14)}
+
+
+def test_late_events_boundaries(spark):
+    # Made-up events received at 10:01:00.5 UTC with client times around one minute earlier.
+    published = datetime.datetime(2016, 10, 18, 10, 1, 0, 500000)
+    keys = {
+        1: "20161018100000",  # 60.5 s late: 60 whole seconds, not more than 60
+        2: "20161018095959",  # 61.5 s late: 61
+        3: "20161018100100",  # 0.5 s late
+        4: "20161018100200",  # client ahead of the broker
+        5: "20161018099999",  # unreadable
+        6: "20161017100100",  # a day late
+    }
+    log = spark.createDataFrame(
+        [(seq, f"LIVOD|5|m|0|0|C|{ts}|a", published) for seq, ts in keys.items()],
+        "seq bigint, msg string, published timestamp",
+    )
+    got = {r["seq"]: r["lag_seconds"] for r in VL.late_events(log).collect()}
+    assert got == {2: 61, 6: 86400}
+    assert {r["seq"] for r in VL.late_events(log, max_lag_seconds=0).collect()} == {1, 2, 6}

@@ -112,3 +112,39 @@ def test_archive_keeps_one_copy_of_republished_records(spark):
         job = SM.stream_archive(stream, base, f"{root}/job", once_per_record=True)
     got = sorted((r["archive_id"], r["msg"]) for r in job.archive(spark, base).collect())
     assert got == [(7, "stored"), (8, "a"), (9, "b"), (10, "c"), (11, "d")]
+
+
+def test_stream_counters_after_every_batch(spark, sf001):
+    import tempfile
+
+    from airtime.sinks.topics import publish_range, segment_bounds
+    from airtime.sources.tables import SCHEMAS
+    from airtime.sources.topics import stream_topic
+    from airtime.streaming import viewlog as SV
+
+    root = tempfile.mkdtemp(prefix="counters-")
+    log = spark.read.parquet(f"{sf001}/view_log.parquet")
+    opening = spark.read.parquet(f"{sf001}/counter_state.parquet")
+    ranges = segment_bounds(log, "seq", 3)
+    for lo, hi in ranges:
+        publish_range(log, f"{root}/topic", "seq", lo, hi)
+        stream = stream_topic(spark, f"{root}/topic", schema=SCHEMAS["view_log"])
+        out = SV.stream_counters(stream, opening, f"{root}/job")
+    history = spark.read.parquet(out)
+    for batch, (_, hi) in enumerate(ranges):
+        snapshot = history.where(f"batch = {batch}").select("scope", "name", "viewers")
+        sql = catalog.VIEWER_COUNTER_JOB_SQL.replace("FROM view_log WHERE msg IS NOT NULL",
+                                                     f"FROM view_log WHERE msg IS NOT NULL AND seq <= {hi}")
+        assert sql != catalog.VIEWER_COUNTER_JOB_SQL
+        assert_same(snapshot, sql, sf001)
+
+
+def test_attach_counters_beyond_the_broadcast_limit(spark, sf001):
+    from airtime.operators import counters as C
+    from airtime.operators import viewlog as VL
+
+    log = spark.read.parquet(f"{sf001}/view_log.parquet")
+    counters = spark.read.parquet(f"{sf001}/counter_state.parquet")
+    events = VL.accepted_events(log).select("seq", "channel")
+    shuffled = C.attach_counters(events, counters, broadcast_max_rows=0)
+    assert_same(shuffled, catalog.ATTACH_COUNTERS_SQL, sf001)

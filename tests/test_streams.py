@@ -148,3 +148,57 @@ def test_attach_counters_beyond_the_broadcast_limit(spark, sf001):
     events = VL.accepted_events(log).select("seq", "channel")
     shuffled = C.attach_counters(events, counters, broadcast_max_rows=0)
     assert_same(shuffled, catalog.ATTACH_COUNTERS_SQL, sf001)
+
+
+def test_stream_kv_table_after_every_batch(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from airtime.operators import keyed as K
+    from airtime.sinks.topics import publish_range, segment_bounds
+    from airtime.sources.tables import SCHEMAS
+    from airtime.sources.topics import stream_topic
+    from airtime.streaming import keyed as SKE
+
+    root = tempfile.mkdtemp(prefix="kv-")
+    ops = spark.read.parquet(f"{sf001}/kv_ops.parquet")
+    store = spark.read.parquet(f"{sf001}/kv_store.parquet")
+    ranges = segment_bounds(ops, "seq", 3)
+    job = None
+    for lo, hi in ranges:
+        publish_range(ops, f"{root}/topic", "seq", lo, hi)
+        stream = stream_topic(spark, f"{root}/topic", schema=SCHEMAS["kv_ops"])
+        job = SKE.stream_kv_apply(stream, f"{root}/job")
+    changes = spark.read.schema(SKE.CHANGE_SCHEMA).parquet(job.changes)
+    for batch, (_, hi) in enumerate(ranges):
+        table = K.replay_writes(store, changes.where(F.col("batch") <= batch))
+        sql = catalog.KV_APPLY_JOB_SQL.replace(
+            "FROM kv_ops WHERE", f"FROM (SELECT * FROM kv_ops WHERE seq <= {hi}) AS kv_ops WHERE"
+        )
+        assert sql != catalog.KV_APPLY_JOB_SQL
+        assert_same(table, sql, sf001)
+
+
+def test_stream_archive_numbers_rise_with_offset(spark, sf001):
+    import tempfile
+
+    from airtime.sinks.topics import publish_range, segment_bounds
+    from airtime.sources.tables import SCHEMAS
+    from airtime.sources.topics import stream_topic
+    from airtime.streaming import messages as SM
+
+    root = tempfile.mkdtemp(prefix="archive-")
+    topic = spark.read.parquet(f"{sf001}/relay_topic.parquet")
+    base = spark.read.parquet(f"{sf001}/archive_store.parquet")
+    job = None
+    for lo, hi in segment_bounds(topic, "offset", 3):
+        publish_range(topic, f"{root}/topic", "offset", lo, hi)
+        stream = stream_topic(spark, f"{root}/topic", schema=SCHEMAS["relay_topic"])
+        job = SM.stream_archive(stream, base, f"{root}/job")
+    entries = spark.read.schema(SM.ENTRY_SCHEMA).parquet(job.entries).collect()
+    by_partition = {}
+    for r in sorted(entries, key=lambda r: r["archive_id"]):
+        by_partition.setdefault(r["partition"], []).append(r["offset"])
+    assert by_partition
+    assert all(offsets == sorted(offsets) for offsets in by_partition.values())

@@ -9,6 +9,7 @@ fresh folder below the session's checkpoint root and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtime.operators import counters as C
 from airtime.operators import keyed as K
@@ -21,10 +22,10 @@ from airtime.plans import keyed as PK
 from airtime.plans import messages as PM
 from airtime.plans import rating as PR
 from airtime.session import fresh_dir
-from airtime.sinks.tables import read_back, write_table
+from airtime.sinks.tables import read_back, upsert, write_table
 from airtime.sinks.topics import as_records, publish_range, segment_bounds, write_topic
 from airtime.sources.tables import SCHEMAS, read_table
-from airtime.sources.topics import committed_offsets, read_topic, stream_topic
+from airtime.sources.topics import stream_topic
 from airtime.streaming import keyed as SK
 from airtime.streaming import messages as SM
 from airtime.streaming import viewlog as SV
@@ -40,7 +41,7 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _buckets(spark: SparkSession, tables_dir: str, name: str = "view_log", col: str = "seq") -> O.Buckets:
     """Buckets of an order column, planned from a plain scan of that one column."""
-    return O.buckets_for(read_table(spark, tables_dir, name, spread=False).select(col), col)
+    return O.buckets_for(read_table(spark, tables_dir, name).select(col), col)
 
 
 def _counted(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -82,8 +83,10 @@ def project_rating_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected log line with the first rule it fails."""
-    return VL.quarantine(_log(spark, tables_dir))
+    """Write every rejected log line with the first rule it fails; returns the table."""
+    out = fresh_dir(spark, "view_log_quarantine")
+    write_table(VL.quarantine(_log(spark, tables_dir)), out)
+    return read_back(spark, out)
 
 
 def view_log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,9 +184,11 @@ def rating_store_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest ratings upserted into the stored ratings."""
+    """Write the stored ratings with the latest ones upserted; returns the table."""
     store = read_table(spark, tables_dir, "rating_store")
-    return R.merge_into_store(store, _rated(spark, tables_dir))
+    out = fresh_dir(spark, "rating_store_merge")
+    write_table(R.merge_into_store(store, _rated(spark, tables_dir)), out)
+    return read_back(spark, out)
 
 
 def rating_time_series_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,11 +292,10 @@ def kv_point_in_time_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the relay topic from the earliest offset and save the committed
-    offsets of the batch; the returned records are the ones read."""
-    records = read_topic(spark, f"{tables_dir.rstrip('/')}/relay_topic.parquet")
-    write_table(committed_offsets(records), fresh_dir(spark, "topic_source") + "/committed")
-    return records
+    """Take in the relay topic from the earliest offset, then save the offsets reached;
+    returns the records taken in."""
+    topic = f"{tables_dir.rstrip('/')}/relay_topic.parquet"
+    return read_back(spark, PM.consume_topic(spark, topic, fresh_dir(spark, "topic_source")))
 
 
 def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +309,7 @@ def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the counters of the log (from zero) as absolute values by key."""
     out = fresh_dir(spark, "counter_sink")
-    PR.viewer_counter_job(_log(spark, tables_dir), None, out)
+    upsert(C.counter_table(VL.accepted_events(_log(spark, tables_dir))), out, ("scope", "name"), F.col("scope"))
     return read_back(spark, out, PR.COUNTER_SCHEMA)
 
 
@@ -313,15 +317,15 @@ def rating_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the latest rating JSON per (time key, channel)."""
     out = fresh_dir(spark, "rating_sink")
     latest = R.with_payload(R.latest_ratings(_rated(spark, tables_dir)))
-    write_table(latest.select("user_ts", "channel", "album_id", "rating", "payload"), out)
-    return read_back(spark, out)
+    rows = latest.select("user_ts", "channel", "album_id", "rating", "payload")
+    upsert(rows, out, ("user_ts", "channel"), PR.store_partition(F.col("user_ts")))
+    return read_back(spark, out).select(*rows.columns)
 
 
 def archive_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each numbered message under its number as a text key."""
     out = fresh_dir(spark, "archive_sink")
-    numbered = M.number_messages(M.decode_messages(_topic(spark, tables_dir)))
-    write_table(M.archive_entries(numbered), out)
+    PM.store_entries(number_messages(spark, tables_dir), out)
     return read_back(spark, out, "key STRING, value STRING")
 
 

@@ -37,14 +37,15 @@ def round_share(share: Column) -> Column:
 
 
 def rating_payload(user_ts: Column, channel: Column, album_id: Column, rating: Column) -> Column:
-    """The stored JSON object of one rating."""
+    """The stored JSON object of one rating; a NULL member is written as ``null``."""
     return F.to_json(
         F.struct(
             user_ts.alias(PAYLOAD_KEYS[0]),
             channel.alias(PAYLOAD_KEYS[1]),
             album_id.alias(PAYLOAD_KEYS[2]),
             rating.cast("double").alias(PAYLOAD_KEYS[3]),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
 
 

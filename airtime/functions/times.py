@@ -25,7 +25,9 @@ def parse_utc(text: Column, pattern: str = REPORT_TIME_PATTERN) -> Column:
     """Read text with a fixed layout as a UTC instant; NULL for anything that is not
     a real calendar time in exactly that layout (minute 60, separators, other
     lengths, zone letters, '')."""
-    return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(pattern + "Z"))
+    parsed = F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(pattern + "Z"))
+    # The parser also reads signed and longer years.
+    return F.when((F.length(text) == len(pattern)) & text.rlike("^[0-9]"), parsed)
 
 
 def utc_wall_clock(ts: Column) -> Column:

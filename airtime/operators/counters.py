@@ -9,7 +9,7 @@ scope ``channel`` or ``total``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCOPE_CHANNEL = "channel"
@@ -57,6 +57,13 @@ def opening_total_value(counters: DataFrame) -> Column:
     )
 
 
+def _total_row(spark: SparkSession) -> DataFrame:
+    """One row: a total of zero."""
+    return spark.range(1).select(
+        F.lit(SCOPE_TOTAL).alias("scope"), F.lit(TOTAL_NAME).alias("name"), F.lit(0).cast("bigint").alias("viewers")
+    )
+
+
 def counter_table(events: DataFrame, counters: DataFrame | None = None) -> DataFrame:
     """Absolute counters after ``events``, continued from a stored counter table.
 
@@ -72,7 +79,7 @@ def counters_from_sums(by_channel: DataFrame, counters: DataFrame | None = None)
     continued from a stored counter table (or from zero)."""
     spark = by_channel.sparkSession
     if counters is None:
-        counters = spark.createDataFrame([], "scope string, name string, viewers bigint")
+        counters = _total_row(spark).where(F.lit(False))
     stored = _distinct_counters(counters)
 
     stored_channels = stored.where(F.col("scope") == SCOPE_CHANNEL).select(
@@ -87,32 +94,20 @@ def counters_from_sums(by_channel: DataFrame, counters: DataFrame | None = None)
     delta_total = by_channel.agg(F.coalesce(F.sum("viewers"), F.lit(0)).cast("bigint")).scalar()
     stored_totals = stored.where(F.col("scope") == SCOPE_TOTAL)
     # Every stored total row is continued; without one, a row named 'total' opens at 0.
-    new_total = spark.createDataFrame(
-        [(SCOPE_TOTAL, TOTAL_NAME, 0)], "scope string, name string, viewers bigint"
-    ).join(stored_totals.select("scope"), "scope", "left_anti")
+    new_total = _total_row(spark).join(stored_totals.select("scope"), "scope", "left_anti")
     totals = stored_totals.unionByName(new_total).withColumn(
         "viewers", (F.col("viewers") + delta_total).cast("bigint")
     )
     return channels.unionByName(totals.select("scope", "name", "viewers"))
 
 
-# Largest counter table (rows) that is broadcast to the event scan.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def attach_counters(
-    events: DataFrame, counters: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def attach_counters(events: DataFrame, counters: DataFrame) -> DataFrame:
     """Add the stored count of each event's channel (0 if none) and the stored
     total (0 if none) as opening balances.
 
-    The counter table has one row per channel. Its row count is checked first:
-    within ``broadcast_max_rows`` it is broadcast, so the events are not shuffled
-    and a hot channel costs nothing; beyond that it is a shuffle join, where
-    adaptive execution splits a hot channel's partition."""
+    Adaptive execution broadcasts the counters when they are small, and splits a hot
+    channel's partition when they are not."""
     opening = opening_channels(counters).withColumnRenamed("viewers", "channel_viewers")
-    if opening.count() <= broadcast_max_rows:
-        opening = F.broadcast(opening)
     return events.join(opening, "channel", "left").select(
         *events.columns,
         F.coalesce("channel_viewers", F.lit(0)).cast("bigint").alias("channel_viewers"),

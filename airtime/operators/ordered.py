@@ -17,9 +17,9 @@ order key is cut into contiguous *buckets* and the work is done on two levels:
    because hash partitioning on the bucket also clusters (bucket, key).
 
 Only one shuffle moves the full rows, no join is needed to bring the balances
-back, and a task never holds more than one bucket. Bucket width is planned from
-the order key's min, max and count so each bucket holds about
-``rows_per_bucket`` rows, with at least a few buckets per core.
+back, and a task never holds more than one bucket. The split points come from a
+small sample of the order key, so each bucket holds about ``rows_per_bucket`` rows,
+with at least a few buckets per core.
 
 Running sums use a RANGE frame, so rows with equal order keys are peers and see
 each other ("all rows with seq at most this one"). Numbering uses a ROWS frame,
@@ -39,7 +39,9 @@ _IS_ROW = "_is_row"
 _BEFORE = "_before"
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1 << 20
+# Most buckets: at 10^12 rows, about 1.5e7 rows each.
+MAX_BUCKETS = 1 << 16
+SAMPLED_PER_BUCKET = 10
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,10 @@ class Buckets:
     """Contiguous ranges of an integer order key.
 
     Without ``splits``: equal-width ranges, bucket = (key - lo) div width. With
-    ``splits`` (strictly increasing interior boundaries, usually equal-frequency
-    quantiles of the key): bucket i holds the keys in [splits[i-1], splits[i]),
-    found by a binary search on the JVM (``Bucketizer``), so a dense run of keys
-    is cut into as many buckets as its rows need.
+    ``splits`` (strictly increasing distances from ``lo``): bucket i holds the keys
+    with a distance in [splits[i-1], splits[i]), found by a binary search on the JVM
+    (``Bucketizer``). It compares doubles, which keep the order of the keys, so
+    buckets stay contiguous however large the keys are.
     """
 
     lo: int
@@ -70,29 +72,10 @@ class Buckets:
         key = "_bucket_key"
         bounds = [float("-inf"), *self.splits, float("inf")]
         bucketizer = Bucketizer(splits=bounds, inputCol=key, outputCol=out)
-        keyed = df.withColumn(key, F.col(col).cast("double"))
+        keyed = df.withColumn(key, (F.col(col) - F.lit(int(self.lo))).cast("double"))
         return bucketizer.transform(keyed).withColumn(out, F.col(out).cast("bigint")).drop(key)
 
 
-def plan_buckets(
-    spark,
-    lo: int | None,
-    hi: int | None,
-    rows: int,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    min_buckets: int | None = None,
-) -> Buckets:
-    """Choose a width so buckets hold about ``rows_per_bucket`` rows, with at least
-    ``min_buckets`` (default: four per core) and at most ``MAX_BUCKETS`` buckets."""
-    if lo is None or hi is None or rows == 0:
-        return Buckets(0, 1)
-    if min_buckets is None:
-        min_buckets = 4 * _parallelism(spark)
-    n = min(MAX_BUCKETS, max(min_buckets, math.ceil(rows / rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / n))
-    return Buckets(int(lo), int(width))
-
-
 def _parallelism(spark) -> int:
     try:
         return spark.sparkContext.defaultParallelism
@@ -108,36 +91,25 @@ def order_bounds(df: DataFrame, col: str) -> tuple[int | None, int | None, int]:
     return row["lo"], row["hi"], int(row["n"])
 
 
-# Keys up to this magnitude are exact as doubles, which the split search uses.
-EXACT_DOUBLE = 2**53
-# Most equal-frequency buckets: at 10^12 rows, about 1.5e7 rows per bucket.
-MAX_QUANTILE_BUCKETS = 1 << 16
-
-
 def buckets_for(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
-    """Plan equal-frequency buckets for ``df`` ordered by ``col``.
-
-    One aggregate reads min, max and count; for inputs above four buckets' worth
-    of rows a second takes approximate quantiles of the key (``percentile_approx``,
-    merged from per-task summaries) as split points, so every bucket holds about
-    ``rows_per_bucket`` rows however the keys are spread: gaps and dense runs
-    alike. ``df`` may be a cheap superset of the
-    rows to be ordered (for example the raw table rather than its parsed form).
+    """Plan buckets of similar row counts for ``df`` ordered by ``col``.
+
+    One aggregate reads min, max and count. The split points are taken from a sample of
+    the keys, picked by their hash: ``SAMPLED_PER_BUCKET`` for each bucket, whatever the
+    input's size. They only balance the work, so results don't depend on them. ``df``
+    may be a cheap superset of the rows to be ordered (for example the raw table rather
+    than its parsed form).
     """
-    spark = df.sparkSession
-    lo, hi, n = order_bounds(df, col)
-    plan = plan_buckets(spark, lo, hi, n, rows_per_bucket)
-    count = 0 if lo is None else min(MAX_QUANTILE_BUCKETS, (hi - lo) // plan.width + 1)
-    if count <= 1 or n <= 4 * rows_per_bucket or max(abs(lo), abs(hi)) >= EXACT_DOUBLE:
-        # Small inputs cannot make a task too large whatever the key spread, so
-        # equal-width buckets save the quantile pass.
-        return plan
-    accuracy = min(1_000_000, max(10_000, 10 * count))
-    # The quantile positions must be a constant array: i / count for i = 1 .. count-1.
-    probs = F.expr("array(" + ", ".join(repr(i / count) for i in range(1, count)) + ")")
-    (quantiles,) = df.agg(F.percentile_approx(col, probs, accuracy)).first()
-    splits = tuple(float(q) for q in sorted(set(quantiles or [])) if q > lo)
-    return Buckets(plan.lo, plan.width, splits or None)
+    lo, _, n = order_bounds(df, col)
+    if lo is None:
+        return Buckets(0, 1)
+    count = min(MAX_BUCKETS, max(4 * _parallelism(df.sparkSession), math.ceil(n / rows_per_bucket)))
+    one_in = max(1, n // (SAMPLED_PER_BUCKET * count))
+    sampled = df.where(F.pmod(F.xxhash64(col), F.lit(one_in)) == 0).select(col).distinct()
+    keys = sorted(int(row[0]) - lo for row in sampled.collect() if row[0] is not None)
+    splits = {float(keys[i * len(keys) // count]) for i in range(1, count)} if keys else set()
+    inner = tuple(sorted(splits - {0.0}))
+    return Buckets(lo, 1, inner) if inner else Buckets(lo, 1 << 62)  # one bucket
 
 
 def _earlier_sum(value: str, order: list[str], partition: list[str] | None = None) -> F.Column:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from airtime.functions import text as X
 from airtime.operators import messages as M
-from airtime.sinks.tables import read_back, write_table
+from airtime.operators import ordered as O
+from airtime.session import fresh_dir
+from airtime.sinks.tables import exists, read_back, upsert, write_table
 from airtime.sinks.topics import as_records, publish_log, write_topic
-from airtime.sources.topics import read_topic
+from airtime.sources.topics import committed_offsets, read_topic
 
 RELAYED_SCHEMA = "partition INT, offset BIGINT, value BINARY"
 
@@ -26,14 +28,13 @@ def relay_job(
     """Decode each record, wrap it in ``prefix`` and ``suffix`` and publish it as
     UTF-8 without a key, acknowledged by the partition leader only.
 
-    Records of one source partition are written in offset order: to Kafka, one
-    task per source partition sends them sorted; to a file topic, each file is
-    sorted and the records keep their source partition and offset.
+    Records of one source partition are sent in the order they were read; in a file
+    topic each file is sorted, and the records keep their source partition and offset.
     """
     records = as_records(M.relay_records(topic, prefix, suffix))
     if servers:
-        ordered = records.repartition("partition").sortWithinPartitions("partition", "offset")
-        write_topic(ordered, servers=servers, topic=out_topic_name, acks="1")
+        # Kafka delivers each partition in offset order, one range per task.
+        write_topic(records, servers=servers, topic=out_topic_name, acks="1")
     else:
         write_topic(records.sortWithinPartitions("partition", "offset"), out_topic, mode="errorifexists")
 
@@ -44,13 +45,40 @@ def read_relayed(spark: SparkSession, out_topic: str) -> DataFrame:
     return records.select("partition", "offset", X.decode_utf8(F.col("value")).alias("value"))
 
 
+# Archive entries in one partition of the stored archive, by number.
+ARCHIVE_PART = 1_000_000
+
+
+def store_entries(numbered: DataFrame, path: str) -> None:
+    """Store each ``(archive_id, msg)`` under its number as a text key."""
+    number = F.col("key").cast("bigint")
+    upsert(M.archive_entries(numbered), path, ("key",), F.floor(number / ARCHIVE_PART))
+
+
 def archive_job(archive: DataFrame, topic: DataFrame, out_path: str) -> str:
-    """Number the topic's messages after the largest stored number and write the
-    archive after the run: stored rows unchanged plus one row per message."""
-    write_table(M.archive_append(archive, M.decode_messages(topic)), out_path)
+    """Number the topic's messages after the largest number in ``archive`` and store each
+    under its number as a text key in the table at ``out_path``. A new table first
+    receives the archive; an existing one only gains rows."""
+    buckets = O.buckets_for(topic.select("offset"), "offset")
+    numbered = M.number_messages(M.decode_messages(topic), buckets, start=M.last_archive_id(archive))
+    if not exists(topic.sparkSession, out_path):
+        store_entries(archive, out_path)
+    store_entries(numbered, out_path)
     return out_path
 
 
+def consume_topic(spark: SparkSession, topic: str, root: str) -> str:
+    """Take in what a file topic received since the last call with the same ``root``, and
+    return the folder it was written to. The offsets reached are saved under ``root``
+    only then, so records of a failed call are read again."""
+    committed = f"{root}/committed"
+    last = read_back(spark, committed, "partition INT, offset BIGINT") if exists(spark, committed) else None
+    batch = fresh_dir(spark, "topic_batch")
+    write_table(read_topic(spark, topic, committed=last), batch)
+    upsert(committed_offsets(read_back(spark, batch)), committed, ("partition",), F.lit(0))
+    return batch
+
+
 def relay_archive_chain(
     spark: SparkSession, topic: DataFrame, archive: DataFrame, out_root: str
 ) -> str:
@@ -63,7 +91,9 @@ def relay_archive_chain(
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return read_back(spark, path, "archive_id BIGINT, msg STRING")
+    """The stored archive with its numbers as integers: ``(archive_id, msg)``."""
+    stored = read_back(spark, path, "key STRING, value STRING")
+    return stored.select(F.col("key").cast("bigint").alias("archive_id"), F.col("value").alias("msg"))
 
 
 def bulk_publish(log: DataFrame, out_topic: str, codec: str = "gzip") -> str:

@@ -54,8 +54,6 @@ def audience_rating_job(
 # from ever being empty, which Spark would store as a NULL partition.
 STORE_PARTITION = "time_part"
 STORE_SCHEMA = "user_ts STRING, channel STRING, payload STRING"
-# Most touched partitions listed as a literal partition filter.
-MAX_LISTED_PARTITIONS = 10_000
 
 
 def store_partition(user_ts):
@@ -78,7 +76,7 @@ def update_rating_store(log: DataFrame, counters: DataFrame, store_path: str, co
     The store grows with every time key ever rated, so rewriting all of it per
     run would cost the whole history each time. Here a run computes its winning
     ratings once (kept for the run), reads only the store partitions those
-    winners fall in (a partition filter, so the scan skips the rest),
+    winners fall in,
     merges, and overwrites just those partitions; all other partitions keep
     their files. Counters are written to ``counters_path`` as absolute values.
     """
@@ -92,15 +90,9 @@ def update_rating_store(log: DataFrame, counters: DataFrame, store_path: str, co
         winners = R.latest_ratings(rated).withColumn(STORE_PARTITION, part).persist()
         touched = winners.select(STORE_PARTITION).distinct()
         stored = spark.read.schema(f"{STORE_SCHEMA}, {STORE_PARTITION} STRING").parquet(store_path)
-        # The touched hours are partition values, one per hour a run reaches (its
-        # own hours plus those of late events), so the list is small; as a literal
-        # filter it prunes the scan to those partition folders. A run reaching an
-        # unusual number of hours uses a semi-join over all partitions instead.
-        hours = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-        if len(hours) <= MAX_LISTED_PARTITIONS:
-            affected = stored.where(F.col(STORE_PARTITION).isin([h[0] for h in hours]))
-        else:
-            affected = stored.join(touched, STORE_PARTITION, "left_semi")
+        # A join on the partition column: partitions that no winner falls in are pruned
+        # at run time.
+        affected = stored.join(touched, STORE_PARTITION, "left_semi")
         merged = R.merge_into_store(affected, winners)
         (
             merged.withColumn(STORE_PARTITION, store_partition(F.col("user_ts")))

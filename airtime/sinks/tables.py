@@ -1,16 +1,21 @@
 """Keyed tables on storage: counters, the rating store, the archive, key-value stores.
 
-A keyed table is written as a whole, from a DataFrame that already holds one row
-per key (the operators merge old and new rows before writing). Writes go to a
-folder that no job reads in the same plan, so overwriting is safe; re-running the
-same write leaves the same rows. Tables that many writers update (streams) are
+:func:`upsert` updates a lasting table by key. Where a job has merged old and new
+rows itself, :func:`write_table` writes the whole table to a folder that no job reads
+in the same plan. Repeating either write leaves the same rows. Tables that many writers update (streams) are
 kept as one folder per batch, ``<root>/batch=<id>``, each overwritten as a whole
 by its batch, and read back merged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airtime.session import fresh_dir
+
+PART = "part"
 
 
 def write_table(
@@ -37,6 +42,39 @@ def read_back(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return reader.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on any file system Spark reads."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def upsert(df: DataFrame, path: str, keys: tuple[str, ...], part: Column) -> None:
+    """Store ``df`` (one row per key) in the table at ``path``: rows with the same ``keys``
+    are replaced, all others stay.
+
+    The table is partitioned by ``part``, which must follow from the keys; partitions
+    without new rows keep their files. The new rows are written aside first, so a
+    failure while they are computed leaves the table as it was.
+    """
+    spark = df.sparkSession
+    aside = fresh_dir(spark, "upsert")
+    # The prefix keeps the value from being empty, which Spark would store as NULL.
+    write_table(df.withColumn(PART, F.concat(F.lit("p"), part.cast("string"))), aside)
+    new = spark.read.parquet(aside)
+    rows = new
+    if exists(spark, path):
+        old = spark.read.schema(new.schema).parquet(path)
+        touched = old.join(new.select(PART).distinct(), PART, "left_semi")
+        rows = touched.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
+    writer = rows.select(*new.columns).write.mode("overwrite").partitionBy(PART)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     """The folder of one batch. Folders are named ``batch=<id>``, so reading the
     root adds the batch id as a partition column named ``batch``; the rows

@@ -71,7 +71,7 @@ def publish_log(
     """
     lines = log.where(F.col("msg").isNotNull()).select("seq", "msg")
     if buckets is None:
-        buckets = O.buckets_for(lines.select("seq"), "seq")
+        buckets = O.buckets_for(log.select("seq"), "seq")  # reads no text
     numbered = O.number_rows(lines, buckets, order=("seq",), out="_n", tiebreak=("msg",))
     records = numbered.select(
         (F.col("_n") - F.lit(1)).cast("bigint").alias("offset"),

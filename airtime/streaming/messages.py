@@ -74,12 +74,13 @@ class ArchiveStream:
     def archive(self, spark: SparkSession, base: DataFrame) -> DataFrame:
         """The whole archive: stored rows plus every batch's new rows."""
         new = spark.read.schema(ENTRY_SCHEMA).parquet(self.entries)
-        return base.select("archive_id", "msg").unionByName(new.select("archive_id", "msg"))
+        numbered = new.select(F.col("key").cast("bigint").alias("archive_id"), F.col("value").alias("msg"))
+        return base.select("archive_id", "msg").unionByName(numbered)
 
 
-# Archive entries written by the stream: the number, the message, and the
+# Archive entries written by the stream: the number as text, the message, and the
 # coordinates of the record it came from (used to drop republished records).
-ENTRY_SCHEMA = "archive_id BIGINT, msg STRING, partition INT, offset BIGINT, batch BIGINT"
+ENTRY_SCHEMA = "key STRING, value STRING, partition INT, offset BIGINT, batch BIGINT"
 
 
 def not_yet_archived(messages: DataFrame, paths: ArchiveStream, batch_id: int) -> DataFrame:
@@ -127,9 +128,11 @@ def archive_batch(
             messages = not_yet_archived(messages, paths, batch_id)
         buckets = O.buckets_for(messages.select("offset"), "offset")
         numbered = M.number_messages(messages, buckets, start=start_at)
-        write_batch(numbered.select("archive_id", "msg", "partition", "offset"), paths.entries, batch_id)
-        written = spark.read.schema("archive_id BIGINT").parquet(batch_path(paths.entries, batch_id))
-        last = written.select(F.col("archive_id").alias("last_id")).unionByName(start_at).agg(
+        key = F.col("archive_id").cast("string").alias("key")
+        entries = numbered.select(key, F.col("msg").alias("value"), "partition", "offset")
+        write_batch(entries, paths.entries, batch_id)
+        written = spark.read.schema("key STRING").parquet(batch_path(paths.entries, batch_id))
+        last = written.select(F.col("key").cast("bigint").alias("last_id")).unionByName(start_at).agg(
             F.max("last_id").alias("last_id")
         )
         write_batch(last, paths.last, batch_id)

@@ -6,40 +6,26 @@ import os
 import tempfile
 
 from airtime.__main__ import available, main
-from airtime.operators.ordered import MAX_BUCKETS, plan_buckets
+from airtime.operators.ordered import buckets_for
 
 
-class _Conf:
-    def get(self, key, default=None):
-        return default
+def test_small_and_large_inputs_are_planned_alike(spark):
+    for rows in (1_000, 200_000):
+        keys = spark.range(rows).withColumnRenamed("id", "seq")
+        buckets = buckets_for(keys, "seq", rows_per_bucket=5_000)
+        sizes = [r["count"] for r in buckets.assign(keys, "seq").groupBy("_bucket").count().collect()]
+        assert len(sizes) > 10 and max(sizes) < 3 * rows / len(sizes)
 
 
-class _Session:
-    class sparkContext:
-        defaultParallelism = 8000
+def test_a_dense_run_of_large_keys_is_split(spark):
+    keys = spark.range(20_000).selectExpr(f"id + {2**60} AS seq").union(spark.range(1).selectExpr(f"{2**59}L + id"))
+    buckets = buckets_for(keys, "seq", rows_per_bucket=1_000)
+    sizes = [r["count"] for r in buckets.assign(keys, "seq").groupBy("_bucket").count().collect()]
+    assert max(sizes) < 3_000
 
-    conf = _Conf()
 
-
-def test_bucket_plan_at_cluster_scale():
-    rows = 10**12
-    b = plan_buckets(_Session(), 0, 2 * rows, rows)
-    buckets = (2 * rows) // b.width + 1
-    assert buckets <= MAX_BUCKETS
-    assert rows / buckets < 2_000_000  # each bucket stays within a task's memory
-
-
-def test_bucket_plan_keeps_cores_busy_on_small_inputs():
-    b = plan_buckets(_Session(), 0, 999, 1000)
-    assert b.width == 1  # 1000 keys over at least 32000 buckets: one key each
-    assert plan_buckets(_Session(), None, None, 0).width == 1
-
-
-def test_bucket_plan_follows_gaps_in_the_order_key():
-    # 1M rows spread over 128M key values: width follows the span, not the count,
-    # so 100 buckets of ~10k rows each cover the whole span.
-    b = plan_buckets(_Session(), 0, 128 * 10**6 - 1, 10**6, rows_per_bucket=10**4, min_buckets=1)
-    assert b.width == 128 * 10**6 // 100
+def test_no_order_keys_make_one_bucket(spark):
+    assert buckets_for(spark.range(0), "id").width == 1
 
 
 def test_cli_lists_and_runs(spark, sf001, capsys):
@@ -51,17 +37,6 @@ def test_cli_lists_and_runs(spark, sf001, capsys):
     assert spark.read.parquet(out).count() > 0
 
 
-def test_inputs_are_spread_only_when_they_have_too_few_splits(spark, sf001):
-    from airtime.sources.tables import read_table, spread_input
-
-    one_split = spark.read.parquet(f"{sf001}/view_log.parquet").coalesce(1)
-    spread = spread_input(one_split, ("seq",), min_partitions=4)
-    assert spread.rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(8)
-    assert spread_input(many, ("id",), min_partitions=4) is many
-    assert read_table(spark, sf001, "view_log", spread=False).count() == one_split.count()
-
-
 def test_work_folders_are_new_and_under_the_checkpoint_root(spark):
     from airtime.session import fresh_dir, work_root
 

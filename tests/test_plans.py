@@ -13,10 +13,10 @@ PLANNED = [
     "flagship_latest_ratings",
     "event_ratings",
     "resumed_event_ratings",
-    "rating_store_merge",
+    "rating_time_series_view",
     "kv_point_in_time_lookup",
     "number_messages",
-    "view_log_quarantine",
+    "parse_view_log",
 ]
 
 
@@ -52,10 +52,10 @@ def _walk(node):
         yield from _walk(child)
 
 
-@pytest.mark.parametrize("name", PLANNED)
+@pytest.mark.parametrize("name", [name for name in PLANNED if name != "parse_view_log"])
 def test_single_task_windows_only_over_summaries(spark, sf001, name):
     windows = [n for n in _walk(_tree(getattr(catalog, name)(spark, sf001))) if n["class"].endswith(".WindowExec")]
-    assert windows or name == "view_log_quarantine"
+    assert windows
     for window in windows:
         if not window["partitionSpec"]:
             # A window without partitioning must sit above an aggregation: it runs

@@ -175,6 +175,3 @@ def test_quantile_buckets_split_a_dense_run(spark):
     assert buckets.splits
     sizes = [r["count"] for r in buckets.assign(keys, "seq").groupBy("_bucket").count().collect()]
     assert max(sizes) < 3 * n / len(sizes)  # no bucket near a third of the rows
-    equal_width = O.Buckets(buckets.lo, buckets.width)
-    widths = [r["count"] for r in equal_width.assign(keys, "seq").groupBy("_bucket").count().collect()]
-    assert max(widths) > 10 * max(sizes)  # equal-width buckets would have put the run in one

@@ -139,15 +139,18 @@ def test_stream_counters_after_every_batch(spark, sf001):
         assert_same(snapshot, sql, sf001)
 
 
-def test_attach_counters_beyond_the_broadcast_limit(spark, sf001):
+def test_attach_counters_without_a_broadcast(spark, sf001):
     from airtime.operators import counters as C
     from airtime.operators import viewlog as VL
 
     log = spark.read.parquet(f"{sf001}/view_log.parquet")
     counters = spark.read.parquet(f"{sf001}/counter_state.parquet")
     events = VL.accepted_events(log).select("seq", "channel")
-    shuffled = C.attach_counters(events, counters, broadcast_max_rows=0)
-    assert_same(shuffled, catalog.ATTACH_COUNTERS_SQL, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same(C.attach_counters(events, counters), catalog.ATTACH_COUNTERS_SQL, sf001)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_stream_kv_table_after_every_batch(spark, sf001):

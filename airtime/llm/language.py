@@ -23,11 +23,11 @@ from airtime.llm.rows import quoted, read, with_result
 
 SAMPLE_ROWS = 2_000  # labelled rows per language, about
 MAX_LANGUAGES = 1_000  # the most frequent ones
-MAX_GRAMS = 500_000
+MAX_GRAMS = 200_000
 LONGEST = 4
 UNSEEN = 7.0  # -log10 of the frequency given to what a language lacks
 UNDETERMINED = "und"
-REMEMBERED = 1 << 18  # words remembered between texts of a task: speed only
+REMEMBERED = 1 << 16  # words remembered between texts of a task: speed only
 
 letters = re.compile(r"[^\W\d_]+").findall
 

@@ -14,6 +14,9 @@ from airtime.session import fresh_dir
 from airtime.sources.tables import table_path
 
 
+SLICE = 500  # rows whose results a task holds at once
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -39,9 +42,12 @@ def with_result(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = make()
-        for batch in batches:
-            results = pa.array((of(value.as_py()) for value in batch.column(0)), arrow)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], results], names=schema.names)
+        for whole in batches:
+            for start in range(0, whole.num_rows, SLICE):
+                batch = whole.slice(start, SLICE)
+                results = pa.array((of(value.as_py()) for value in batch.column(0)), arrow)
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], results], names=schema.names)
+        pa.default_memory_pool().release_unused()
 
     # The value comes first under a name of its own, so that it may also be a kept column.
     source = df.select(F.col(quoted(column)).alias("_value"), *(F.col(quoted(c)) for c in kept))

@@ -31,7 +31,7 @@ PRE_TOKEN = (
 
 BYTE_CHARACTERS = "".join(chr(0x100 + b) for b in range(256))
 # Pre-tokens remembered between texts of a task: speed only, never the result.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 
 
 def read_ranks(path: str) -> list[bytes]:

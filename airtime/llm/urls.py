@@ -4,8 +4,8 @@ Path templates are learned per host. A path segment stays as it is where many of
 URLs have it at that depth, and becomes a wildcard elsewhere. URLs that a rule decides label
 their templates. A template whose labels do not differ significantly from those of its
 siblings (the templates equal up to the last fixed segment) is merged with them, and it is
-blocked when its smoothed share of good labels is low. Templates without labels near them keep
-the overall share, so an unknown host is not blocked for being unknown.
+blocked when its smoothed share of good labels is low. A template without labels, its own or
+its siblings', is never blocked.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def templates(urls: DataFrame) -> DataFrame:
 
 
 def purity(labelled: DataFrame) -> DataFrame:
-    """``(host, template, good_share)`` from URLs with ``template`` and ``good`` (true, false or null)."""
+    """``(host, template, good_share, evidence)`` from URLs with ``template`` and ``good`` (true, false or null)."""
     overall = labelled.agg(F.avg(F.col("good").cast("int"))).first()[0]
     prior = 1.0 if overall is None else overall
     own = labelled.groupBy("host", "template").agg(
@@ -96,7 +96,9 @@ def purity(labelled: DataFrame) -> DataFrame:
     labels = F.when(apart, F.col("labels")).otherwise(F.col("all_labels"))
     goods = F.when(apart, F.col("goods")).otherwise(F.col("all_goods"))
     smoothed = (goods + SMOOTHING * prior) / (labels + SMOOTHING)
-    return own.join(family, ["host", "parent"]).select("host", "template", smoothed.alias("good_share"))
+    return own.join(family, ["host", "parent"]).select(
+        "host", "template", smoothed.alias("good_share"), labels.alias("evidence")
+    )
 
 
 def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rules=RULES) -> DataFrame:
@@ -112,7 +114,8 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rul
     # Read twice below: written once instead of learning the templates twice.
     ruled = stored(ruled.select("*", "_ruling.*").drop("_ruling"), "urls")
     shares = purity(ruled.withColumn("good", F.col("verdict") == "allow"))
-    learned = F.when(F.col("good_share") < LEAST_GOOD, "block").otherwise("allow")
+    bad = (F.col("evidence") > 0) & (F.col("good_share") < LEAST_GOOD)
+    learned = F.when(bad, "block").otherwise("allow")
     return ruled.join(shares, ["host", "template"]).select(
         quoted(page_id),
         "host",

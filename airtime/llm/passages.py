@@ -64,15 +64,21 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
 
 
-def without(text: bytes, marks: dict[int, int]) -> dict:
-    """The text without the strings whose bits are set in their stretch's mask."""
+def without(text: bytes, marked: np.ndarray, masks: np.ndarray) -> dict:
+    """The text without the strings whose bits are set in their stretch's mask (-1: all)."""
     cover = np.zeros(len(text) + 1, np.int32)
-    keys, starts, counts = stretches(text) if marks else ((), (), ())
-    for i in np.flatnonzero(np.isin(keys, np.fromiter(marks, np.int64, len(marks)))).tolist():
-        mask = marks[int(keys[i])]
-        gone = starts[i] + np.flatnonzero([mask >> k & 1 for k in range(counts[i])])
-        cover[gone] += 1
-        cover[gone + LENGTH] -= 1
+    if len(marked):
+        keys, starts, counts = stretches(text)
+        order = marked.argsort()
+        at = order[np.searchsorted(marked, keys, sorter=order).clip(max=len(marked) - 1)]
+        masks = np.where(marked[at] == keys, masks[at], 0)
+        whole = masks == -1
+        np.add.at(cover, starts[whole], 1)
+        np.add.at(cover, starts[whole] + counts[whole] + LENGTH - 1, -1)
+        some = np.flatnonzero(~whole & (masks != 0))
+        stretch, string = np.nonzero(masks[some, None] >> np.arange(STRINGS) & 1)
+        np.add.at(cover, starts[some[stretch]] + string, 1)
+        np.add.at(cover, starts[some[stretch]] + string + LENGTH, -1)
     removed = cover[:-1].cumsum() > 0
     spans = int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum())
     kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
@@ -154,11 +160,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def shorten():
         def of(value):
-            return without(zstandard.decompress(value["packed"]), {m["key"]: m["mask"] for m in value["marks"] or ()})
+            marks = (np.array(value[name] or [], np.int64) for name in ("keys", "masks"))
+            return without(zstandard.decompress(value["packed"]), *marks)
 
         return of
 
-    joined = packed.join(marks.hint("shuffle_hash"), "id", "left").select("id", F.struct("packed", "marks").alias("_of"))
+    given = F.struct("packed", F.col("marks.key").alias("keys"), F.col("marks.mask").alias("masks"))
+    joined = packed.join(marks.hint("shuffle_hash"), "id", "left").select("id", given.alias("_of"))
     kind = "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>"
     return with_result(joined, "_of", "r", kind, shorten, ["id"]).select("id", "r.*")
 

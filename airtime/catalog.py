@@ -310,7 +310,7 @@ def counter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the counters of the log (from zero) as absolute values by key."""
     out = fresh_dir(spark, "counter_sink")
     upsert(C.counter_table(VL.accepted_events(_log(spark, tables_dir))), out, ("scope", "name"), F.col("scope"))
-    return read_back(spark, out, PR.COUNTER_SCHEMA)
+    return read_back(spark, out, PR.COUNTER_SCHEMA).select("scope", "name", "viewers")
 
 
 def rating_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,7 +326,7 @@ def archive_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each numbered message under its number as a text key."""
     out = fresh_dir(spark, "archive_sink")
     PM.store_entries(number_messages(spark, tables_dir), out)
-    return read_back(spark, out, "key STRING, value STRING")
+    return read_back(spark, out, "key STRING, value STRING").select("key", "value")
 
 
 # --- whole jobs ------------------------------------------------------------------

@@ -35,6 +35,8 @@ NAME = re.compile(
     r"\b(?:(?P<f>%s)|(?P<m>%s))\.? +(?P<name>[^\W\d_a-zß-ÿа-я][^\W\d_]+(?: [^\W\d_a-zß-ÿа-я][^\W\d_]+)?)"
     % tuple("|".join(map(re.escape, TITLES[g])) for g in "fm")
 )
+# Every card, telephone number and address, but for a leading bracket or plus sign.
+NUMBER_LIKE = re.compile(r"\d[\d .()-]{4,}")
 GIVEN = {
     ("latin", "f"): "Anna Clara Elena Emma Eva Ida Julia Laura Lea Maria Nina Sara".split(),
     ("latin", "m"): "Adam Bruno Daniel David Felix Hugo Leo Marco Oscar Paul Simon Victor".split(),
@@ -60,23 +62,42 @@ def check_digit(number: str) -> str:
     return str(-total % 10)
 
 
+def candidates(text: str) -> Iterator[tuple[str, re.Match]]:
+    """Each pattern's matches, tried only where a text can hold them: most text has none."""
+    at = text.find("@")
+    while at >= 0:
+        start = at
+        while start and (text[start - 1].isalnum() or text[start - 1] in "_.+-"):
+            start -= 1
+        if match := EMAIL.match(text, start):
+            yield "email", match
+        at = text.find("@", at + 1)
+    for run in NUMBER_LIKE.finditer(text):
+        around = max(run.start() - 1, 0), run.end() + 1
+        for kind, pattern in (("card", CARD), ("phone", PHONE), ("address", ADDRESS)):
+            for match in pattern.finditer(text, *around):
+                yield kind, match
+    if any(title in text for titles in TITLES.values() for title in titles):
+        for match in NAME.finditer(text):
+            yield "name", match
+
+
 def mentions(text: str | None) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, entity) of each mention, in order and without overlaps."""
     found = []
-    for kind, pattern in (("email", EMAIL), ("card", CARD), ("phone", PHONE), ("address", ADDRESS), ("name", NAME)):
-        for match in pattern.finditer(text or ""):
-            start, end, entity = *match.span(), match[0].casefold()
-            if kind == "card":
-                entity = digits(entity)
-                if check_digit(entity[:-1]) != entity[-1]:
-                    continue
-            elif kind == "phone":
-                entity = digits(entity)[-10:]
-            elif kind == "name":
-                start, end = match.span("name")
-                gender = "f" if match["f"] else "m"
-                entity = f"{gender} {match['name'].casefold()}"
-            found.append((start, end, kind, entity))
+    for kind, match in candidates(text or ""):
+        start, end, entity = *match.span(), match[0].casefold()
+        if kind == "card":
+            entity = digits(entity)
+            if check_digit(entity[:-1]) != entity[-1]:
+                continue
+        elif kind == "phone":
+            entity = digits(entity)[-10:]
+        elif kind == "name":
+            start, end = match.span("name")
+            gender = "f" if match["f"] else "m"
+            entity = f"{gender} {match['name'].casefold()}"
+        found.append((start, end, kind, entity))
     found.sort(key=lambda m: (m[0], -m[1]))
     kept, last = [], 0
     for mention in found:

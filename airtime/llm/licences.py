@@ -8,12 +8,14 @@ licence file: one named so, or the directory's own index page.
 from __future__ import annotations
 
 import math
+import operator
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm.rows import quoted, read
+from airtime.llm.rows import quoted, read, stored
 from airtime.llm.urls import host_and_path
 
 LEAST_COSINE = 0.6
@@ -37,7 +39,7 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 )
-ABOUT_LICENCES = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain|spdx"
+ABOUT_LICENCES = ("license", "licence", "permission is hereby", "redistribution and use", "public domain", "spdx")
 LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|notice)([-_.][^/]*)?$|/$"
 NOT_WORDS = "[^a-z0-9]+"
 
@@ -69,14 +71,18 @@ def cosines(line: Column) -> Column:
     return F.array(*scores)
 
 
+def about_licences(text: Column) -> Column:
+    return reduce(operator.or_, (F.lower(text).contains(phrase) for phrase in ABOUT_LICENCES))
+
+
 def own_licence(text: Column, html: bool) -> Column:
     """``(score, licence)`` of the line most like a known notice; null if none is like one.
     Equal scores go to the later licence by name."""
-    if html:
-        text = F.regexp_replace(text, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", "\n")
-    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: line.rlike(ABOUT_LICENCES))
-    best = F.array_max(F.flatten(F.transform(lines, cosines)))
-    return F.when(text.rlike(ABOUT_LICENCES) & (best.score >= LEAST_COSINE), best)
+    visible = F.regexp_replace(text, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", "\n") if html else text
+    lines = F.filter(F.split(visible, r"[\r\n]+"), about_licences)
+    alike = F.filter(F.flatten(F.transform(lines, cosines)), lambda notice: notice.score >= LEAST_COSINE)
+    # Most texts speak of no licence at all and need no more than this test.
+    return F.when(about_licences(text), F.array_max(alike))
 
 
 def find_licences(files: DataFrame, file_id: str, path: Column, text: str, html: bool = False) -> DataFrame:
@@ -86,7 +92,8 @@ def find_licences(files: DataFrame, file_id: str, path: Column, text: str, html:
     Repeated rows are judged alike and all returned. Among a directory's licence files the
     best notice counts; equal ones go to the later licence and path by name.
     """
-    own = files.select(F.col(quoted(file_id)), path.alias("path"), own_licence(F.col(quoted(text)), html).alias("own"))
+    judged = files.select(F.col(quoted(file_id)), path.alias("path"), own_licence(F.col(quoted(text)), html).alias("own"))
+    own = stored(judged, "licences")  # read three times below, and far smaller than the texts
     notice = F.struct("own.score", "own.licence", F.col("path").alias("licensed_by"))
     folder = F.regexp_extract("path", r"(?s)^.*/", 0)
     granted = (

@@ -16,6 +16,7 @@ from airtime.operators import keyed as K
 from airtime.operators import messages as M
 from airtime.operators import ordered as O
 from airtime.operators import ratings as R
+from airtime.operators import sessions as SE
 from airtime.operators import times as TM
 from airtime.operators import viewlog as VL
 from airtime.plans import keyed as PK
@@ -214,6 +215,33 @@ def top_channels_per_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_channels(R.latest_ratings(_rated(spark, tables_dir)), 3)
 
 
+def channel_share_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's share at every time key, carried forward where it had no event."""
+    shared = R.with_rating(_counted(spark, tables_dir, keep=("user_ts",)))
+    path = fresh_dir(spark, "latest_shares")
+    write_table(R.latest_shares(shared), path)
+    return R.share_timeline(read_back(spark, path))
+
+
+def replay_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far lines delivered more than once have shifted each viewer counter."""
+    return C.replay_drift(_log(spark, tables_dir))
+
+
+# --- device sessions -------------------------------------------------------------
+
+
+def viewing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's viewing sessions, from the starts and stops it reported."""
+    return SE.viewing_sessions(read_table(spark, tables_dir, "device_log"), _buckets(spark, tables_dir, "device_log"))
+
+
+def quarter_hour_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewing time, average audience, reach and share per quarter hour and channel."""
+    latest = read_table(spark, tables_dir, "device_log").agg(F.max("published")).scalar()
+    return SE.slot_audience(viewing_sessions(spark, tables_dir), latest)
+
+
 # --- time columns ----------------------------------------------------------------
 
 
@@ -882,3 +910,70 @@ hourly AS (
 )
 SELECT channel, hour, channel_viewers, total_viewers, seq AS last_seq FROM hourly WHERE rn = 1"""
 )
+
+CHANNEL_SHARE_TIMELINE_SQL = (
+    _RATED_SQL
+    + """,
+shares AS (
+    SELECT channel, user_ts, arg_max(share, seq) AS share FROM rated
+    WHERE share IS NOT NULL AND regexp_full_match(user_ts, '[0-9]{14}') GROUP BY ALL
+),
+points AS (
+    SELECT * FROM (SELECT DISTINCT channel FROM shares) CROSS JOIN (SELECT DISTINCT user_ts FROM shares)
+)
+SELECT p.channel, p.user_ts, s.share, s.user_ts AS from_user_ts
+FROM points p ASOF JOIN shares s ON p.channel = s.channel AND p.user_ts >= s.user_ts"""
+)
+
+REPLAY_DRIFT_REPORT_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """,
+marked AS (SELECT *, row_number() OVER (PARTITION BY msg ORDER BY seq) > 1 AS replay FROM accepted),
+counters AS (
+    SELECT 'channel' AS scope, channel AS name, delta, replay FROM marked
+    UNION ALL SELECT 'total', 'total', delta, replay FROM marked
+    UNION ALL SELECT 'total', 'total', NULL, NULL
+)
+SELECT scope, name, count(delta) AS events, count(*) FILTER (replay) AS replays,
+       coalesce(sum(delta), 0)::BIGINT AS viewers, coalesce(sum(delta) FILTER (NOT replay), 0)::BIGINT AS viewers_once
+FROM counters GROUP BY scope, name"""
+)
+
+_SESSIONS_SQL = """
+reports AS (
+    SELECT *, CASE WHEN pt = '0' THEN channel END AS watched FROM device_log
+    WHERE device_id IS NOT NULL AND pt IN ('0', '1', '2')
+),
+changes AS (
+    SELECT * FROM reports
+    QUALIFY watched IS DISTINCT FROM lag(watched) OVER (PARTITION BY device_id ORDER BY seq)
+),
+sessions AS (
+    SELECT seq AS start_seq, device_id, channel, album_id, published AS started,
+           lead(published) OVER later AS ended,
+           CASE lead(pt) OVER later WHEN '0' THEN 'switch' WHEN '1' THEN 'stop' WHEN '2' THEN 'stop' END AS ended_by
+    FROM changes WINDOW later AS (PARTITION BY device_id ORDER BY seq)
+    QUALIFY pt = '0'
+)"""
+
+VIEWING_SESSIONS_SQL = "WITH" + _SESSIONS_SQL + " SELECT * FROM sessions"
+
+QUARTER_HOUR_AUDIENCE_SQL = (
+    "WITH"
+    + _SESSIONS_SQL
+    + """,
+spans AS (
+    SELECT channel, device_id, epoch_us(started) AS a,
+           epoch_us(coalesce(ended, (SELECT max(published) FROM device_log))) AS b
+    FROM sessions
+),
+pieces AS (
+    SELECT channel, device_id, slot, least(b, (slot + 1) * 900000000) - greatest(a, slot * 900000000) AS micros
+    FROM (SELECT *, unnest(range(a // 900000000, (b - 1) // 900000000 + 1)) AS slot FROM spans WHERE a < b)
+)
+SELECT make_timestamp(slot * 900000000) AS slot_start, channel, sum(micros) / 1e6 AS viewing_seconds,
+       sum(micros) / 1e6 / 900 AS average_audience, count(DISTINCT device_id) AS reach,
+       sum(micros) / sum(sum(micros)) OVER (PARTITION BY slot) AS share
+FROM pieces GROUP BY slot, channel"""
+)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.operators import viewlog as VL
+
 SCOPE_CHANNEL = "channel"
 SCOPE_TOTAL = "total"
 TOTAL_NAME = "total"
@@ -113,3 +115,25 @@ def attach_counters(events: DataFrame, counters: DataFrame) -> DataFrame:
         F.coalesce("channel_viewers", F.lit(0)).cast("bigint").alias("channel_viewers"),
         opening_total_value(counters).alias("total_viewers"),
     )
+
+
+def replay_drift(log: DataFrame) -> DataFrame:
+    """How far lines delivered more than once have shifted each counter: ``scope, name, events,
+    replays, viewers, viewers_once``.
+
+    Every copy of an accepted line after the first is a replay. Equal lines have the same
+    channel and change, so counting them by their text is enough, and copies are reduced
+    before the shuffle. The total has a row even if nothing was accepted.
+    """
+    numbers = ("events", "replays", "viewers", "viewers_once")
+    lines = VL.accepted_events(log, keep=("msg",)).groupBy("msg", "channel", "delta").agg(F.count(F.lit(1)).alias("n"))
+    channels = lines.groupBy("channel").agg(
+        F.sum("n").alias("events"),
+        F.sum(F.col("n") - 1).alias("replays"),
+        F.sum(F.col("n") * F.col("delta")).alias("viewers"),
+        F.sum("delta").alias("viewers_once"),
+    )
+    total = channels.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in numbers))
+    return channels.select(F.lit("channel").alias("scope"), F.col("channel").alias("name"), *numbers).unionByName(
+        total.select(F.lit("total").alias("scope"), F.lit("total").alias("name"), *numbers)
+    )

@@ -258,3 +258,25 @@ def number_rows(
     )
     numbered = allrows.withColumn(out, F.sum("_d").over(w))
     return numbered.where(F.col(_IS_ROW) == 1).select(*cols, out)
+
+
+def with_neighbour(
+    rows: DataFrame, buckets: Buckets, value: F.Column, out: str, *, key: str, step: int, order: str = "seq"
+) -> DataFrame:
+    """Add ``value`` of the next (``step`` 1) or previous (-1) row of the same ``key`` as ``out``.
+
+    ``value`` must not be NULL (wrap it in a struct), since NULL means that there is no such
+    row. Most rows find their neighbour in their own bucket. Only the first and last row of
+    each bucket look further, among their like, so a hot key never meets in one task.
+    """
+    inside = Window.partitionBy(key, _BUCKET).orderBy(order)
+    near = buckets.assign(rows, order).select(
+        "*",
+        value.alias("_value"),
+        F.lead(value, step).over(inside).alias("_near"),
+        F.lead(value, -step).over(inside).isNull().alias("_edge"),
+    )
+    group = F.when(F.col("_edge") | F.col("_near").isNull(), F.lit(-1)).otherwise(F.col(_BUCKET))
+    across = Window.partitionBy(key, "_group").orderBy(order)
+    far = F.lead("_value", step).over(across)
+    return near.withColumn("_group", group).select(*rows.columns, F.coalesce("_near", far).alias(out))

@@ -214,3 +214,33 @@ def rating_time_series(records: DataFrame) -> DataFrame:
     return records.groupBy("user_ts").agg(
         F.map_from_entries(F.collect_list(F.struct("channel", "payload"))).alias("ratings")
     )
+
+
+def latest_shares(shared: DataFrame) -> DataFrame:
+    """Per channel and well-formed time key, the ``share`` of the event with the highest ``seq``."""
+    usable = F.col("share").isNotNull() & (F.length("user_ts") == 14) & F.col("user_ts").rlike("^[0-9]{14}")
+    best = F.max(F.struct("seq", "share")).alias("_best")
+    return shared.where(usable).groupBy("channel", "user_ts").agg(best).select("channel", "user_ts", "_best.share")
+
+
+def share_timeline(shares: DataFrame) -> DataFrame:
+    """Each channel's share at every time key from its own first one on: ``channel, user_ts,
+    share, from_user_ts``, the last being the key that the share was carried forward from.
+
+    ``shares`` (see :func:`latest_shares`) is read several times, so it should be a stored
+    table. The keys are numbered, and each share is handed to the numbers up to the channel's
+    next one: an equality join gives them their keys.
+    """
+    at = F.col("user_ts").cast("bigint").alias("_at")
+    keys = shares.select("user_ts", at).distinct()
+    buckets = O.buckets_for(shares.select(at), "_at")
+    numbered = O.number_rows(keys, buckets, order=("_at",), out="_n").drop("_at")
+    placed = shares.select("*", at).join(numbered, "user_ts")
+    held = O.with_neighbour(placed, buckets, F.struct("_n"), "_next", key="channel", step=1, order="_at")
+    last = F.coalesce(F.col("_next._n") - 1, keys.agg(F.count(F.lit(1))).scalar())
+    # In two steps, so that no row holds a long list of numbers.
+    block = 1000
+    blocks = held.withColumn("_last", last).withColumn("_block", F.explode(F.sequence("_n", "_last", F.lit(block))))
+    each = F.explode(F.sequence("_block", F.least(F.col("_block") + (block - 1), "_last")))
+    spread = blocks.select("channel", "share", F.col("user_ts").alias("from_user_ts"), each.alias("_n"))
+    return spread.join(numbered, "_n").select("channel", "user_ts", "share", "from_user_ts")

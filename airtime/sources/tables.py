@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Column types of each table, as the jobs read them.
 SCHEMAS = {
     "view_log": "seq BIGINT, msg STRING, published TIMESTAMP",
+    "device_log": "seq BIGINT, device_id BIGINT, pt STRING, channel STRING, album_id STRING, published TIMESTAMP",
     "relay_topic": "partition INT, offset BIGINT, value BINARY, published TIMESTAMP",
     "kv_store": "key STRING, value STRING",
     "kv_ops": "seq BIGINT, op STRING, key STRING, value STRING, issued TIMESTAMP",

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = (
     "view_log",
+    "device_log",
     "relay_topic",
     "kv_store",
     "kv_ops",

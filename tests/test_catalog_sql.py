@@ -48,6 +48,10 @@ WITH_SQL = [
     "channel_peak_viewers",
     "top_channels_per_time",
     "channel_hourly_audience",
+    "channel_share_timeline",
+    "replay_drift_report",
+    "viewing_sessions",
+    "quarter_hour_audience",
 ]
 
 
@@ -64,7 +68,8 @@ def test_rating_queries_match_sql_at_larger_scale(spark, sf01, name):
     assert_same(df, getattr(catalog, name.upper() + "_SQL"), sf01)
 
 
-ODD_SQL = [name for name in WITH_SQL] + [
+# The timeline has millions of rows there, too many to compare in Python.
+ODD_SQL = [name for name in WITH_SQL if name != "channel_share_timeline"] + [
     "topic_source", "counter_sink", "viewer_counter_job", "view_log_ingest", "kv_apply_job",
     "bulk_publish_view_log",
 ]

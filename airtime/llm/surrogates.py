@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from airtime.llm.rows import quoted, read, stored, with_result
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@(?:[\w-]+\.)+[^\W\d_]{2,}")
-CARD = re.compile(r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)")
+# Numbers that may hold a card's: beside it can stand others, such as its expiry date.
+CARD = re.compile(r"(?<![\w.])\d(?:[ -]?\d){12,}")
 PHONE = re.compile(
     r"(?<![\w+])(?:\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([.-])\d{3}\1\d{4})(?!\w)"
 )
@@ -35,6 +36,7 @@ NAME = re.compile(
     r"\b(?:(?P<f>%s)|(?P<m>%s))\.? +(?P<name>[^\W\d_a-zß-ÿа-я][^\W\d_]+(?: [^\W\d_a-zß-ÿа-я][^\W\d_]+)?)"
     % tuple("|".join(map(re.escape, TITLES[g])) for g in "fm")
 )
+CAPITALISED = re.compile(r"\b[^\W\d_a-zß-ÿа-я][^\W\d_]+")
 # Every card, telephone number and address, but for a leading bracket or plus sign.
 NUMBER_LIKE = re.compile(r"\d[\d .()-]{4,}")
 GIVEN = {
@@ -62,6 +64,61 @@ def check_digit(number: str) -> str:
     return str(-total % 10)
 
 
+def cards(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Spans of card numbers among the numbers there: 13 to 19 digits with a fitting check digit.
+    One that isn't all of the numbers has no groups of fewer than three digits, as tables do."""
+    groups = [m.span() for m in re.compile(r"\d+").finditer(text, start, end)]
+    found = []
+    for i in range(len(groups)):
+        number = ""
+        for j in range(i, len(groups)):
+            number += text[slice(*groups[j])]
+            last = groups[j][1]
+            if len(number) > 19:
+                break
+            whole = i == 0 and j == len(groups) - 1
+            if len(number) < 13 or re.match(r"\w", text[last : last + 1]):
+                continue
+            if (whole or all(b - a > 2 for a, b in groups[i : j + 1])) and check_digit(number[:-1]) == number[-1]:
+                # Numbers written in one piece or in fours come first, then longer ones.
+                usual = i == j or all(b - a == 4 for a, b in groups[i:j])
+                found.append((not usual, -len(number), i, j))
+    taken: set[int] = set()
+    for *_, i, j in sorted(found):
+        if taken.isdisjoint(range(i, j + 1)):
+            taken.update(range(i, j + 1))
+            yield groups[i][0], groups[j][1]
+
+
+def people(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, entity) of each name with a title, and of each further mention of these people
+    by their full or family name. A family name alone means who bore it last."""
+    titled, full, latest = {}, {}, {}
+    for match in reversed([*NAME.finditer(text)]):
+        gender, name = "f" if match["f"] else "m", match["name"].casefold()
+        *given, family = name.split(" ")
+        titled[match.start("name") + match["name"].rfind(" ") + 1] = match.start("name"), gender, name
+        if given:
+            full[name] = f"{gender} {name}"
+        for key in ((gender, family), family):
+            if given or key not in latest:
+                latest[key] = f"{gender} {name}"
+    before = None
+    for match in CAPITALISED.finditer(text):
+        start, end, family = *match.span(), match[0].casefold()
+        if family in latest:
+            if start in titled:
+                first, gender, name = titled[start]
+                entity = f"{gender} {name}" if " " in name else latest[gender, family]
+                latest[gender, family] = latest[family] = entity
+                yield first, end, entity
+            elif before and text[before.end() : start] == " " and (name := f"{before[0].casefold()} {family}") in full:
+                yield before.start(), end, full[name]
+            else:
+                yield start, end, latest[family]
+        before = match
+
+
 def candidates(text: str) -> Iterator[tuple[str, re.Match]]:
     """Each pattern's matches, tried only where a text can hold them: most text has none."""
     at = text.find("@")
@@ -77,9 +134,6 @@ def candidates(text: str) -> Iterator[tuple[str, re.Match]]:
         for kind, pattern in (("card", CARD), ("phone", PHONE), ("address", ADDRESS)):
             for match in pattern.finditer(text, *around):
                 yield kind, match
-    if any(title in text for titles in TITLES.values() for title in titles):
-        for match in NAME.finditer(text):
-            yield "name", match
 
 
 def mentions(text: str | None) -> list[tuple[int, int, str, str]]:
@@ -88,16 +142,13 @@ def mentions(text: str | None) -> list[tuple[int, int, str, str]]:
     for kind, match in candidates(text or ""):
         start, end, entity = *match.span(), match[0].casefold()
         if kind == "card":
-            entity = digits(entity)
-            if check_digit(entity[:-1]) != entity[-1]:
-                continue
+            found += [(a, b, kind, digits(text[a:b])) for a, b in cards(text, start, end)]
+            continue
         elif kind == "phone":
             entity = digits(entity)[-10:]
-        elif kind == "name":
-            start, end = match.span("name")
-            gender = "f" if match["f"] else "m"
-            entity = f"{gender} {match['name'].casefold()}"
         found.append((start, end, kind, entity))
+    if text and any(title in text for titles in TITLES.values() for title in titles):
+        found += [(start, end, "name", entity) for start, end, entity in people(text)]
     found.sort(key=lambda m: (m[0], -m[1]))
     kept, last = [], 0
     for mention in found:
@@ -154,6 +205,8 @@ def written_like(mention: str, kind: str, new: str) -> str:
         return "".join(out)
     if kind == "name":
         new = new.split(" ", 1)[1].title()
+        if " " not in mention:
+            new = new.split(" ")[-1]
     return new.upper() if mention.isupper() else new
 
 

@@ -5,7 +5,8 @@ it occurs, in whatever notation: telephone and card numbers go by their digits,
 addresses and names by their letters whatever their case. It keeps the mention's punctuation,
 a card number's check digit, and a name's script and gender. Before anything is replaced, the
 surrogates of all entities are compared: where two entities got the same one, or a surrogate
-is itself an entity of the texts, another is drawn.
+is itself an entity of the texts, another is drawn, in the end a longer one: few formats are so
+short that their surrogates run out.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ SYLLABLES = {
 }
 FAMILY_END = {("latin", "f"): "", ("latin", "m"): "", ("cyrillic", "f"): "ова", ("cyrillic", "m"): "ов"}
 
-MOST_DRAWS = 50
+DRAWS = 5  # of one length, before surrogates get a character or syllable longer
 
 
 def digits(text: str) -> str:
@@ -168,14 +169,14 @@ def choices(key: bytes, kind: str, entity: str, draw: int) -> Iterator[int]:
 
 def surrogate(key: bytes, kind: str, entity: str, draw: int = 0) -> str:
     """The ``draw``-th surrogate of an entity, in the entity's own normal form."""
-    numbers = choices(key, kind, entity, draw)
+    numbers, longer = choices(key, kind, entity, draw), draw // DRAWS
     if kind == "address":
         return ".".join(str(1 + next(numbers) % 254) for _ in range(4))
     if kind == "name":
         gender, name = entity.split(" ", 1)
         script = "cyrillic" if re.search("[а-яё]", name) else "latin"
         given = [GIVEN[script, gender][next(numbers) % len(GIVEN[script, gender])]] if " " in name else []
-        family = "".join(SYLLABLES[script][next(numbers) % len(SYLLABLES[script])] for _ in range(4))
+        family = "".join(SYLLABLES[script][next(numbers) % len(SYLLABLES[script])] for _ in range(4 + longer))
         return f"{gender} {' '.join([*given, family + FAMILY_END[script, gender]]).casefold()}"
 
     def like(c: str) -> str:
@@ -187,7 +188,10 @@ def surrogate(key: bytes, kind: str, entity: str, draw: int = 0) -> str:
         # The last two labels of the domain stay: they tell the kind of host, not the person.
         person, at, host = entity.partition("@")
         *labels, domain, top = host.split(".")
+        person += "x" * longer
         return "".join(map(like, person)) + at + ".".join(["".join(map(like, x)) for x in labels] + [domain, top])
+    if kind == "phone":
+        entity += "0" * min(longer, 10 - len(entity))
     made = "".join(map(like, entity))
     return entity[0] + made[1:-1] + check_digit(entity[0] + made[1:-1]) if kind == "card" else made
 
@@ -195,14 +199,15 @@ def surrogate(key: bytes, kind: str, entity: str, draw: int = 0) -> str:
 def written_like(mention: str, kind: str, new: str) -> str:
     """A surrogate in normal form, written the way the mention was."""
     if kind in ("card", "phone"):
-        fresh, kept = iter(new), len(digits(mention)) - len(new)
+        # Of a longer telephone number, what precedes the last ten digits stays.
+        fresh, kept = iter(new), len(digits(mention)) - 10 if kind == "phone" else 0
         out = []
         for c in mention:
             if c.isdecimal():
                 c = c if kept > 0 else next(fresh)
                 kept -= 1
             out.append(c)
-        return "".join(out)
+        return "".join([*out, *fresh])
     if kind == "name":
         new = new.split(" ", 1)[1].title()
         if " " not in mention:
@@ -228,7 +233,7 @@ def assign(entities: DataFrame, key: bytes) -> DataFrame:
         return with_result(given, "_of", "new", "string", make, ["kind", "entity", "draw"])
 
     drawn = stored(draw(entities.select("kind", "entity").distinct().withColumn("draw", F.lit(0))), "surrogates")
-    for _ in range(MOST_DRAWS):
+    while True:
         owners = drawn.groupBy("kind", "new").agg(F.min("entity").alias("owner"))
         real = drawn.select("kind", F.col("entity").alias("new"), F.lit(True).alias("real"))
         checked = drawn.join(owners, ["kind", "new"]).join(real, ["kind", "new"], "left")
@@ -238,7 +243,6 @@ def assign(entities: DataFrame, key: bytes) -> DataFrame:
             return drawn.select("kind", "entity", "new")
         again = draw(checked.where("clash").withColumn("draw", F.col("draw") + 1))
         drawn = stored(checked.where("not clash").drop("clash").unionByName(again), "surrogates")
-    raise ValueError("too few surrogates of some format for the entities that have it")
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", out: str = "n_replaced") -> DataFrame:

@@ -6,7 +6,8 @@ form a stretch, and only one number per stretch is sorted, through Spark's disk-
 
 1. A stretch that occurs in several texts is repeated in all but the first of them.
 2. Where different stretches of one gram occur, the first text of each is compared string by
-   string with those before it, in a stream sorted by gram and text.
+   string with those before it, in a stream sorted by gram and text. Strings of a crowded gram
+   are sorted one by one instead, so that no task holds many.
 3. What holds for a stretch is carried over to the strings it was sampled from.
 
 A classic suffix array holds eight bytes and more per byte of text; the samples take about one.
@@ -24,6 +25,7 @@ from airtime.llm.rows import quoted, read, stored, with_result
 
 LENGTH, GRAM = 50, 20
 STRINGS = LENGTH - GRAM + 1  # most strings in a stretch; fewer than the bits of a mask
+CROWDED = 4096  # stretches of one gram in all texts
 PIECE = 1 << 20  # bytes of a text looked at together
 
 BASE = 0x9E3779B97F4A7C15
@@ -69,9 +71,11 @@ def without(text: bytes, marked: np.ndarray, masks: np.ndarray) -> dict:
     cover = np.zeros(len(text) + 1, np.int32)
     if len(marked):
         keys, starts, counts = stretches(text)
-        order = marked.argsort()
-        at = order[np.searchsorted(marked, keys, sorter=order).clip(max=len(marked) - 1)]
-        masks = np.where(marked[at] == keys, masks[at], 0)
+        marked, same = np.unique(marked, return_inverse=True)
+        joined = np.zeros(len(marked), np.int64)
+        np.bitwise_or.at(joined, same, masks)
+        at = np.searchsorted(marked, keys).clip(max=len(marked) - 1)
+        masks = np.where(marked[at] == keys, joined[at], 0)
         whole = masks == -1
         np.add.at(cover, starts[whole], 1)
         np.add.at(cover, starts[whole] + counts[whole] + LENGTH - 1, -1)
@@ -110,49 +114,55 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         samples.withColumn("gram", F.shiftright("key", 32))
         .withColumn("first", F.min("id").over(stretch))
         .withColumn("alone", F.min("key").over(gram) == F.max("key").over(gram))
+        .withColumn("crowded", F.count("*").over(gram) > CROWDED)
         .withColumn("repeated", F.col("id") != F.col("first"))
     )
-    shared = stored(sorted_samples.where("repeated or not alone").select("id", "key", "repeated"), "stretches")
+    shared = stored(sorted_samples.where("repeated or not alone").select("id", "key", "repeated", "crowded"), "stretches")
 
     # The bytes of stretches that must be compared string by string.
     def excerpts():
         def of(value):
-            text, wanted = zstandard.decompress(value["packed"]), np.array(value["keys"])
+            text, wanted = zstandard.decompress(value["packed"]), {k["key"]: k["crowded"] for k in value["keys"]}
             keys, starts, counts = stretches(text)
             keys, first = np.unique(keys, return_index=True)
-            rows = first[np.isin(keys, wanted)]
-            keys = keys[np.isin(keys, wanted)].tolist()
-            ends = starts[rows] + counts[rows] + LENGTH - 1
-            return [{"key": k, "bytes": text[a:b]} for k, a, b in zip(keys, starts[rows].tolist(), ends.tolist())]
+            among = np.isin(keys, [*wanted])
+            rows, found = first[among], []
+            for key, start, count in zip(keys[among].tolist(), starts[rows].tolist(), counts[rows].tolist()):
+                if wanted[key]:
+                    found += [{"key": key, "string": k, "bytes": text[start + k : start + k + LENGTH]} for k in range(count)]
+                else:
+                    found.append({"key": key, "string": None, "bytes": text[start : start + count + LENGTH - 1]})
+            return found
 
         return of
 
     def compare(batches):
-        """Rows come by gram, then by id: a string seen before was seen in a smaller id."""
-        gram, seen = None, {}
+        """Rows come by group, then by id: a string seen before was seen in a smaller id."""
+        last, seen = None, {}
         for batch in batches:
             found = []
-            for i, key, content in zip(*(column.to_pylist() for column in batch.columns)):
-                if key >> 32 != gram:
-                    gram, seen = key >> 32, {}
+            for group, i, key, string, content in zip(*(column.to_pylist() for column in batch.columns)):
+                if group != last:
+                    last, seen = group, {}
                 mask = 0
                 for k in range(len(content) - LENGTH + 1):
                     if seen.setdefault(content[k : k + LENGTH], i) < i:
-                        mask |= 1 << k
+                        mask |= 1 << k + (string or 0)
                 if mask:
                     found.append((i, key, mask))
             if found:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found))], ["id", "key", "mask"])
 
-    wanted = shared.where("not repeated").groupBy("id").agg(F.collect_list("key").alias("keys"))
+    wanted = shared.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("key", "crowded")).alias("keys"))
     texts = packed.join(wanted.hint("shuffle_hash"), "id").select("id", F.struct("packed", "keys").alias("_of"))
-    kind = "array<struct<key: bigint, bytes: binary>>"
+    kind = "array<struct<key: bigint, string: int, bytes: binary>>"
+    group = F.when(F.col("e.string").isNull(), F.shiftright("e.key", 32)).otherwise(F.xxhash64("e.bytes"))
     compared = (
         with_result(texts, "_of", "e", kind, excerpts, ["id"])
         .select("id", F.explode("e").alias("e"))
-        .select("id", "e.key", "e.bytes")
-        .repartition(F.shiftright("key", 32))
-        .sortWithinPartitions(F.shiftright("key", 32), "id")
+        .select(group.alias("group"), "id", "e.key", "e.string", "e.bytes")
+        .repartition("group")
+        .sortWithinPartitions("group", "id")
         .mapInArrow(compare, "id bigint, key bigint, mask bigint")
     )
     every = shared.where("repeated").select("id", "key", F.lit(-1).cast("bigint").alias("mask")).union(compared)

@@ -46,6 +46,14 @@ def matrices(ids: pa.Array, vectors: pa.Array) -> dict[int, tuple[np.ndarray, np
     return found
 
 
+def distinct(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows without copies, which would take the places of other rows."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    rows = [*{(i, v.tobytes()): row for row, (i, v) in enumerate(zip(ids.tolist(), vectors))}.values()]
+    return ids[rows], vectors[rows]
+
+
 class Forest:
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
@@ -79,19 +87,24 @@ class Forest:
     def nearest(self, ids: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
         """(query id, id, cosine) of the ``k`` nearest candidates of each query, ties to smaller ids."""
         first, last = self.ranges(queries)
+        most = k * int(np.unique(ids, return_counts=True)[1].max())  # rows that hold k ids, even where vectors share one
         for i, query in enumerate(queries):
             covered = np.zeros(len(ids), bool)
             for order, start, end in zip(self.order, first[:, i], last[:, i]):
                 covered[order[start:end]] = True
             rows = np.flatnonzero(covered & (ids != query_ids[i]))
-            if len(rows) > k:
+            if len(rows) > most:
                 rough = self.vectors[rows] @ query / self.norms[rows]
-                least = np.partition(rough, -k)[-k]
+                least = np.partition(rough, -most)[-most]
                 rows = rows[rough >= least - 1e-9 * abs(least)]
             # Summed row by row, so that equal vectors get equal scores.
             scores = (self.vectors[rows] * query).sum(1) / (self.norms[rows] * np.sqrt((query * query).sum()))
-            for j in np.lexsort((ids[rows], -scores))[:k]:
-                yield int(query_ids[i]), int(ids[rows[j]]), float(scores[j])
+            best: dict[int, float] = {}
+            for j in np.lexsort((ids[rows], -scores))[:most]:
+                if len(best) < k:
+                    best.setdefault(int(ids[rows[j]]), float(scores[j]))
+            for found, score in best.items():
+                yield int(query_ids[i]), found, score
 
 
 def nearest(
@@ -134,6 +147,7 @@ def nearest(
                 parts = [pa.concat_arrays([batch.column(c) for batch in segment]) for c in (0, 1)]
                 for size, (ids, values) in matrices(*parts).items():
                     if size in held.value:
+                        ids, values = distinct(ids, values)
                         found = [*zip(*Forest(values).nearest(ids, *held.value[size], k))]
                         if found:
                             yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["query_id", "vec_id", "score"])

@@ -26,7 +26,7 @@ from airtime.llm.rows import quoted, read, stored, with_result
 BANDS, BAND_ROWS = 40, 6  # misses a pair of similarity 0.85 once in 10^8, one of 0.8 once in 10^5
 REGISTERS = BANDS * BAND_ROWS
 LEVEL, RATE = 1.001, 20.0  # ratio of neighbouring levels, and the rate of the first
-DEVIATIONS = 4.0  # standard errors by which an estimate may fall short of the threshold
+DEVIATIONS = 7.0  # standard errors by which an estimate may fall short of the threshold
 BLOCK = 4096
 CHUNK = 4096  # shingles hashed at once
 

@@ -5,25 +5,26 @@ back to its character n-grams: the longest ones (with the word's ends marked) of
 model knows any, averaged. The text's language has the best mean over all words.
 
 The model is fitted on a sample of labelled rows, stratified by language and bounded by
-``SAMPLE_ROWS``, and keeps the ``MAX_GRAMS`` most frequent words and n-grams, so it is small
-enough to be held by every task. Prediction reads whole texts.
+``SAMPLE_ROWS``, and keeps each language's ``MAX_GRAMS`` most frequent words and n-grams, so it is
+small enough to be held by every task, and no language crowds out another. Prediction reads whole texts.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.llm.rows import quoted, read, with_result
 
 SAMPLE_ROWS = 2_000  # labelled rows per language, about
 MAX_LANGUAGES = 1_000  # the most frequent ones
-MAX_GRAMS = 200_000
+MAX_GRAMS = 50_000  # per language
 LONGEST = 4
 UNSEEN = 7.0  # -log10 of the frequency given to what a language lacks
 UNDETERMINED = "und"
@@ -37,8 +38,9 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> list[tuple[str, int, str, int]]:
-    """The model: (language, n, gram, count), where n = 0 stands for whole words."""
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> list[tuple[str, int, str, float]]:
+    """The model: (language, n, gram, frequency), where n = 0 stands for whole words. Frequencies
+    are shares of all that the language's sample holds, kept or not."""
     rows = labelled.select(F.col(quoted(text)).alias("text"), F.col(quoted(lang)).alias("lang")).dropna()
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     sample = rows.sampleBy("lang", {r["lang"]: min(1.0, SAMPLE_ROWS / r["count"]) for r in sizes}, seed=7)
@@ -61,31 +63,32 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> list[tup
             yield pa.RecordBatch.from_arrays(arrays, names=["lang", "n", "gram", "count"])
 
     counted = sample.mapInArrow(count, "lang string, n int, gram string, count bigint")
-    total = counted.groupBy("lang", "n", "gram").agg(F.sum("count").alias("count")).where("count > 1")
-    return [tuple(r) for r in total.orderBy(F.desc("count"), "lang", "n", "gram").limit(MAX_GRAMS).collect()]
+    total = counted.groupBy("lang", "n", "gram").agg(F.sum("count").alias("count"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("lang", "n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "n", "gram"))
+    kept = total.withColumn("share", share).withColumn("rank", rank).where(F.col("rank") <= MAX_GRAMS)
+    return [tuple(r) for r in kept.select("lang", "n", "gram", "share").collect()]
 
 
 class Identifier:
-    def __init__(self, model: list[tuple[str, int, str, int]]):
+    def __init__(self, model: list[tuple[str, int, str, float]]):
         self.languages = sorted({language for language, *_ in model})
         column = {language: i for i, language in enumerate(self.languages)}
-        totals = Counter()
-        for language, n, _, count in model:
-            totals[language, n] += count
-        self.grams = [{} for _ in range(LONGEST + 1)]
-        for language, n, gram, count in model:
-            costs = self.grams[n].setdefault(gram, np.full(len(column), UNSEEN))
-            costs[column[language]] = -np.log10(count / totals[language, n])
+        self.grams: list[dict[str, list]] = [{} for _ in range(LONGEST + 1)]
+        for language, n, gram, share in model:
+            self.grams[n].setdefault(gram, []).append((column[language], min(UNSEEN, -math.log10(share))))
         self.known: dict[str, np.ndarray] = {}
 
     def costs(self, word: str) -> np.ndarray:
         """-log10 of the word's frequency in each language, or that of its n-grams."""
-        if (costs := self.grams[0].get(word)) is not None:
-            return costs
+        costs = np.full(len(self.languages), UNSEEN)
+        found = [self.grams[0][word]] if word in self.grams[0] else []
         for n in range(LONGEST, 0, -1):
-            if found := [c for g in grams(word, n) if (c := self.grams[n].get(g)) is not None]:
-                return sum(found) / len(found)
-        return np.full(len(self.languages), UNSEEN)
+            found = found or [self.grams[n][g] for g in grams(word, n) if g in self.grams[n]]
+        for known in found:
+            for i, cost in known:
+                costs[i] -= (UNSEEN - cost) / len(found)
+        return costs
 
     def identify(self, text: str | None) -> dict:
         words = Counter(letters((text or "").lower()))
@@ -103,7 +106,7 @@ class Identifier:
 
 
 def identify(
-    docs: DataFrame, model: list[tuple[str, int, str, int]], text: str = "text", out: str = "language", keep=None
+    docs: DataFrame, model: list[tuple[str, int, str, float]], text: str = "text", out: str = "language", keep=None
 ) -> DataFrame:
     """Column ``out`` for each row: the text's language and the share (0 to 1) that it holds of
     all languages' likelihood. ``und`` and 0 for a null text, one without letters, and when the

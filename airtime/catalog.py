@@ -22,11 +22,13 @@ from airtime.operators import viewlog as VL
 from airtime.plans import keyed as PK
 from airtime.plans import messages as PM
 from airtime.plans import rating as PR
+from airtime.plans import runs as PH
 from airtime.session import fresh_dir
 from airtime.sinks.tables import read_back, upsert, write_table
 from airtime.sinks.topics import as_records, publish_range, segment_bounds, write_topic
 from airtime.sources.tables import SCHEMAS, read_table
 from airtime.sources.topics import stream_topic
+from airtime.streaming import delivery as SD
 from airtime.streaming import keyed as SK
 from airtime.streaming import messages as SM
 from airtime.streaming import viewlog as SV
@@ -508,6 +510,59 @@ def stream_relay_archive_chain(spark: SparkSession, tables_dir: str) -> DataFram
 
     return _replay(spark, tables_dir, "relay_topic", "offset", root, run).archive(spark, base)
 
+
+
+def rating_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming rating job that folds its batches into a new base store as it goes; returns the
+    base alone, after the last batch is folded and all folded batches are dropped."""
+    root = fresh_dir(spark, "rating_store_compaction")
+    counters, store = read_table(spark, tables_dir, "counter_state"), read_table(spark, tables_dir, "rating_store")
+    jobs = []
+
+    def run(stream):
+        jobs.append(SV.stream_ratings(stream, counters, f"{root}/job", SV.fold_every(2, store)))
+
+    _replay(spark, tables_dir, "view_log", "seq", root, run)
+    ratings = jobs[-1].ratings
+    ratings.fold(spark, store)
+    for job in jobs:
+        job.ratings.drop_folded(spark)
+    return ratings.base(spark, store).select("user_ts", "channel", "album_id", "rating")
+
+
+def counter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming counters that keep every counter's value after each million numbers of the log."""
+    root = fresh_dir(spark, "counter_history")
+    opening = read_table(spark, tables_dir, "counter_state")
+    job = _replay(
+        spark, tables_dir, "view_log", "seq", root, lambda s: SV.stream_counter_history(s, opening, f"{root}/job")
+    )
+    return job.read(spark)
+
+
+def hourly_rating_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating job run once for each hour of the log; returns what each run read and changed."""
+    runs = PH.RatingRuns(fresh_dir(spark, "hourly_rating_runs"))
+    counters, store = read_table(spark, tables_dir, "counter_state"), read_table(spark, tables_dir, "rating_store")
+    for _ in runs.run_new_hours(_log(spark, tables_dir), counters, store, open_hour=True):
+        pass
+    return runs.finished(spark)
+
+
+def stream_store_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming rating job that sends each batch's changed counters and ratings to a key-value
+    store; returns the store's entries once the log is drained."""
+    root = fresh_dir(spark, "stream_store_delivery")
+    counters, ratings = read_table(spark, tables_dir, "counter_state"), read_table(spark, tables_dir, "rating_store")
+    store = SD.FolderStore(f"{root}/entries")
+    SD.send_opening(store, spark, counters, ratings)
+    send = SD.ratings_to(spark, store, counters)
+    _replay(
+        spark, tables_dir, "view_log", "seq", root, lambda s: SV.stream_ratings(s, counters, f"{root}/job", send)
+    )
+    return SD.read_entries(store.entries(spark))
+
+
 # --- reference SQL -------------------------------------------------------------
 #
 # DuckDB SQL that states what some of the queries above return, over views named
@@ -977,3 +1032,83 @@ SELECT make_timestamp(slot * 900000000) AS slot_start, channel, sum(micros) / 1e
        sum(micros) / sum(sum(micros)) OVER (PARTITION BY slot) AS share
 FROM pieces GROUP BY slot, channel"""
 )
+
+_PAIRS_SQL = (
+    _RESUMED_SQL
+    + """,
+hours AS (
+    SELECT seq, date_trunc('hour', max(published) OVER (ORDER BY seq)) AS run_hour FROM view_log
+),
+pairs AS (
+    SELECT DISTINCT run_hour, user_ts, channel FROM rated JOIN hours USING (seq) WHERE rating IS NOT NULL
+)"""
+)
+
+HOURLY_RATING_RUNS_SQL = (
+    _PAIRS_SQL
+    + """,
+firsts AS (
+    SELECT user_ts, channel, min(run_hour) AS first_hour FROM pairs GROUP BY ALL
+),
+changes AS (
+    SELECT run_hour, count(*) FILTER (NOT known) AS added, count(*) FILTER (known) AS replaced
+    FROM (
+        SELECT run_hour,
+               run_hour > first_hour OR (user_ts, channel) IN (SELECT (user_ts, channel) FROM rating_store) AS known
+        FROM pairs JOIN firsts USING (user_ts, channel)
+    ) GROUP BY run_hour
+),
+runs AS (
+    SELECT run_hour, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS lines,
+           count(a.delta) AS accepted, coalesce(sum(a.delta), 0) AS d
+    FROM hours LEFT JOIN (SELECT seq, delta FROM accepted) a USING (seq) GROUP BY run_hour
+)
+SELECT run_hour, first_seq, last_seq, lines, accepted,
+       coalesce(added, 0) AS added, coalesce(replaced, 0) AS replaced,
+       ((SELECT viewers FROM open_total) + sum(d) OVER (ORDER BY run_hour))::BIGINT AS total_viewers
+FROM runs LEFT JOIN changes USING (run_hour)"""
+)
+
+COUNTER_HISTORY_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """,
+stored AS (SELECT scope, name, max(viewers) AS viewers FROM counter_state GROUP BY scope, name),
+ends AS (
+    SELECT batch_id, max(latest) OVER (ORDER BY batch_id) AS as_of
+    FROM (SELECT seq // 1000000 AS batch_id, max(published) AS latest FROM view_log GROUP BY 1)
+),
+opened AS (
+    SELECT -1 AS batch_id, scope, name, viewers FROM stored
+    UNION ALL
+    SELECT -1, 'total', 'total', 0 WHERE NOT EXISTS (SELECT 1 FROM stored WHERE scope = 'total')
+),
+steps AS (
+    SELECT * FROM opened
+    UNION ALL
+    SELECT seq // 1000000, 'channel', channel, delta FROM accepted
+    UNION ALL
+    SELECT seq // 1000000, scope, name, delta FROM accepted, (SELECT scope, name FROM opened WHERE scope = 'total')
+)
+SELECT e.batch_id, e.as_of, scope, name, sum(viewers)::BIGINT AS viewers
+FROM ends e JOIN steps s ON s.batch_id <= e.batch_id GROUP BY ALL"""
+)
+
+RATING_STORE_COMPACTION_SQL = (
+    _RESUMED_SQL
+    + ","
+    + _LATEST_SQL
+    + ", old AS ("
+    + RATING_STORE_READ_SQL
+    + """)
+SELECT user_ts, channel, album_id, rating FROM latest
+UNION ALL
+SELECT user_ts, channel, any_value(album_id), any_value(rating) FROM old
+WHERE (user_ts, channel) NOT IN (SELECT (user_ts, channel) FROM latest) GROUP BY ALL"""
+)
+
+STREAM_STORE_DELIVERY_SQL = f"""
+SELECT 'counter' AS kind, scope AS key, name AS field, viewers, NULL AS album_id, NULL AS rating
+FROM ({VIEWER_COUNTER_JOB_SQL})
+UNION ALL
+SELECT 'rating', user_ts, channel, NULL, album_id, rating FROM ({RATING_STORE_COMPACTION_SQL})"""

@@ -9,9 +9,10 @@ scope ``channel`` or ``total``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtime.operators import ordered as O
 from airtime.operators import viewlog as VL
 
 SCOPE_CHANNEL = "channel"
@@ -103,6 +104,58 @@ def counters_from_sums(by_channel: DataFrame, counters: DataFrame | None = None)
     return channels.unionByName(totals.select("scope", "name", "viewers"))
 
 
+def opening_counters(spark: SparkSession, counters: DataFrame | None) -> DataFrame:
+    """``(scope, name, viewers)``: a stored counter table, one row per counter, with a total of 0 if
+    none was stored."""
+    total = _total_row(spark)
+    if counters is None:
+        return total
+    stored = _distinct_counters(counters)
+    return stored.unionByName(total.join(stored.select("scope"), "scope", "left_anti"))
+
+
+def counter_history(
+    log: DataFrame, opening: DataFrame, batch_span: int, as_of: Column | None = None
+) -> DataFrame:
+    """The counters after every batch of ``log``: ``batch_id, as_of, scope, name, viewers``.
+
+    A batch holds the lines with equal ``seq / batch_span``, rounded down. Each one lists every
+    counter known by then, changed or not, and the latest ``published`` so far. ``opening`` is
+    an :func:`opening_counters` table; ``as_of`` the latest ``published`` before ``log``, if any.
+
+    Lines are reduced to one row per batch and channel at once; what follows works on those.
+    """
+    span = int(batch_span)
+    batch = F.expr(f"(seq - pmod(seq, {span})) div {span}").alias("batch_id")
+    in_order = Window.orderBy("batch_id")
+    so_far = F.max("latest").over(in_order)
+    batches = log.groupBy(batch).agg(F.max("published").alias("latest")).select(
+        "batch_id",
+        (so_far if as_of is None else F.greatest(so_far, as_of)).alias("as_of"),
+        F.row_number().over(in_order).cast("bigint").alias("_n"),
+    )
+    sums = (
+        VL.accepted_events(log).groupBy(batch, F.col("channel").alias("name")).agg(F.sum("delta").alias("_d"))
+    ).join(batches.select("batch_id", "_n"), "batch_id")
+    # The opening counters come before the first batch, and the total changes with every channel.
+    before = opening.select("scope", "name", F.lit(0).cast("bigint").alias("_n"), F.col("viewers").alias("_d"))
+    totals = sums.groupBy(F.lit(SCOPE_TOTAL).alias("scope"), "_n").agg(F.sum("_d").alias("_d"))
+    steps = (
+        before.unionByName(sums.select(F.lit(SCOPE_CHANNEL).alias("scope"), "name", "_n", "_d"))
+        .unionByName(totals.join(opening.select("scope", "name"), "scope"))
+    )
+    of_counter = Window.partitionBy("scope", "name").orderBy("_n")
+    held = steps.select(
+        "scope",
+        "name",
+        F.sum("_d").over(of_counter).cast("bigint").alias("viewers"),
+        F.greatest("_n", F.lit(1)).alias("_from"),
+        F.coalesce(F.lead("_n").over(of_counter) - 1, batches.agg(F.count(F.lit(1))).scalar()).alias("_last"),
+    )
+    each = O.each_between(held, "_from", "_last", "_n")
+    return each.join(batches, "_n").select("batch_id", "as_of", "scope", "name", "viewers")
+
+
 def attach_counters(events: DataFrame, counters: DataFrame) -> DataFrame:
     """Add the stored count of each event's channel (0 if none) and the stored
     total (0 if none) as opening balances.

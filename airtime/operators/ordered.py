@@ -58,6 +58,14 @@ class Buckets:
     lo: int
     width: int
     splits: tuple[float, ...] | None = None
+    hi: int | None = None
+
+    def ranges(self) -> list[tuple[int, int]]:
+        """Each bucket of a planned input as ``(first key, key that it ends before)``."""
+        if self.hi is None:
+            return []
+        starts = [self.lo, *(self.lo + int(split) for split in self.splits or ())]
+        return [*zip(starts, [*starts[1:], self.hi + 1])]
 
     def of(self, col: str) -> F.Column:
         """Equal-width bucket of ``col`` as a column expression."""
@@ -100,7 +108,7 @@ def buckets_for(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER
     may be a cheap superset of the rows to be ordered (for example the raw table rather
     than its parsed form).
     """
-    lo, _, n = order_bounds(df, col)
+    lo, hi, n = order_bounds(df, col)
     if lo is None:
         return Buckets(0, 1)
     count = min(MAX_BUCKETS, max(4 * _parallelism(df.sparkSession), math.ceil(n / rows_per_bucket)))
@@ -109,7 +117,7 @@ def buckets_for(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER
     keys = sorted(int(row[0]) - lo for row in sampled.collect() if row[0] is not None)
     splits = {float(keys[i * len(keys) // count]) for i in range(1, count)} if keys else set()
     inner = tuple(sorted(splits - {0.0}))
-    return Buckets(lo, 1, inner) if inner else Buckets(lo, 1 << 62)  # one bucket
+    return Buckets(lo, 1, inner, hi) if inner else Buckets(lo, 1 << 62, hi=hi)  # one bucket
 
 
 def _earlier_sum(value: str, order: list[str], partition: list[str] | None = None) -> F.Column:
@@ -280,3 +288,12 @@ def with_neighbour(
     across = Window.partitionBy(key, "_group").orderBy(order)
     far = F.lead("_value", step).over(across)
     return near.withColumn("_group", group).select(*rows.columns, F.coalesce("_near", far).alias(out))
+
+
+def each_between(df: DataFrame, first: str, last: str, out: str, block: int = 1000) -> DataFrame:
+    """One row of ``df`` for every whole number ``out`` from column ``first`` to column ``last``, none
+    if ``first`` is greater. In two steps, so that no row holds a long list of numbers."""
+    some = df.where(F.col(first) <= F.col(last))
+    blocks = some.withColumn("_block", F.explode(F.sequence(first, last, F.lit(block))))
+    upto = F.least(F.col("_block") + (block - 1), last)
+    return blocks.withColumn(out, F.explode(F.sequence("_block", upto))).drop("_block")

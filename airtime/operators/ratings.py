@@ -238,9 +238,6 @@ def share_timeline(shares: DataFrame) -> DataFrame:
     placed = shares.select("*", at).join(numbered, "user_ts")
     held = O.with_neighbour(placed, buckets, F.struct("_n"), "_next", key="channel", step=1, order="_at")
     last = F.coalesce(F.col("_next._n") - 1, keys.agg(F.count(F.lit(1))).scalar())
-    # In two steps, so that no row holds a long list of numbers.
-    block = 1000
-    blocks = held.withColumn("_last", last).withColumn("_block", F.explode(F.sequence("_n", "_last", F.lit(block))))
-    each = F.explode(F.sequence("_block", F.least(F.col("_block") + (block - 1), "_last")))
-    spread = blocks.select("channel", "share", F.col("user_ts").alias("from_user_ts"), each.alias("_n"))
+    each = O.each_between(held.withColumn("_last", last).withColumnRenamed("_n", "_from"), "_from", "_last", "_n")
+    spread = each.select("channel", "share", F.col("user_ts").alias("from_user_ts"), "_n")
     return spread.join(numbered, "_n").select("channel", "user_ts", "share", "from_user_ts")

@@ -9,7 +9,8 @@ from airtime.functions import text as X
 from airtime.operators import messages as M
 from airtime.operators import ordered as O
 from airtime.session import fresh_dir
-from airtime.sinks.tables import exists, read_back, upsert, write_table
+from airtime.sinks.files import exists
+from airtime.sinks.tables import read_back, upsert, write_table
 from airtime.sinks.topics import as_records, publish_log, write_topic
 from airtime.sources.topics import committed_offsets, read_topic
 
@@ -61,9 +62,10 @@ def archive_job(archive: DataFrame, topic: DataFrame, out_path: str) -> str:
     receives the archive; an existing one only gains rows."""
     buckets = O.buckets_for(topic.select("offset"), "offset")
     numbered = M.number_messages(M.decode_messages(topic), buckets, start=M.last_archive_id(archive))
+    new = numbered.select("archive_id", "msg")
     if not exists(topic.sparkSession, out_path):
-        store_entries(archive, out_path)
-    store_entries(numbered, out_path)
+        new = archive.select("archive_id", "msg").unionByName(new)
+    store_entries(new, out_path)
     return out_path
 
 

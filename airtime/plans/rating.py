@@ -66,7 +66,7 @@ def write_partitioned_store(store: DataFrame, path: str) -> str:
     :func:`store_partition`, ready for :func:`update_rating_store`."""
     part = store_partition(F.col("user_ts")).alias(STORE_PARTITION)
     rows = store.select("user_ts", "channel", "payload", part)
-    write_table(rows, path, partition_by=(STORE_PARTITION,))
+    write_table(rows.hint("rebalance", STORE_PARTITION), path, partition_by=(STORE_PARTITION,))
     return path
 
 
@@ -97,6 +97,7 @@ def update_rating_store(log: DataFrame, counters: DataFrame, store_path: str, co
         (
             merged.withColumn(STORE_PARTITION, store_partition(F.col("user_ts")))
             .select("user_ts", "channel", "payload", STORE_PARTITION)
+            .hint("rebalance", STORE_PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(STORE_PARTITION)

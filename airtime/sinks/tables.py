@@ -9,11 +9,11 @@ by its batch, and read back merged.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.session import fresh_dir
+from airtime.sinks.files import exists, names
 
 PART = "part"
 
@@ -42,36 +42,26 @@ def read_back(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return reader.parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``, on any file system Spark reads."""
-    try:
-        spark.read.format("binaryFile").load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
 def upsert(df: DataFrame, path: str, keys: tuple[str, ...], part: Column) -> None:
     """Store ``df`` (one row per key) in the table at ``path``: rows with the same ``keys``
     are replaced, all others stay.
 
     The table is partitioned by ``part``, which must follow from the keys; partitions
-    without new rows keep their files. The new rows are written aside first, so a
-    failure while they are computed leaves the table as it was.
+    without new rows keep their files. Rows are gathered by partition before writing, so each has
+    few files, and adaptive execution splits a large one. Before an existing table is updated, the
+    new rows are written aside, so a failure while they are computed leaves it as it was.
     """
     spark = df.sparkSession
-    aside = fresh_dir(spark, "upsert")
     # The prefix keeps the value from being empty, which Spark would store as NULL.
-    write_table(df.withColumn(PART, F.concat(F.lit("p"), part.cast("string"))), aside)
-    new = spark.read.parquet(aside)
-    rows = new
+    rows = df.withColumn(PART, F.concat(F.lit("p"), part.cast("string")))
     if exists(spark, path):
+        aside = fresh_dir(spark, "upsert")
+        write_table(rows, aside)
+        new = spark.read.parquet(aside)
         old = spark.read.schema(new.schema).parquet(path)
         touched = old.join(new.select(PART).distinct(), PART, "left_semi")
         rows = touched.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
-    writer = rows.select(*new.columns).write.mode("overwrite").partitionBy(PART)
+    writer = rows.select(*df.columns, PART).hint("rebalance", PART).write.mode("overwrite").partitionBy(PART)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -87,6 +77,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     write_table(df, batch_path(root, batch_id))
 
 
+def batch_of(folder: str) -> int:
+    """The number of a batch's folder."""
+    return int(folder.rsplit("=", 1)[1])
+
+
+def newest_batch(spark: SparkSession, root: str) -> int:
+    """The last batch that is completely written under ``root``, or -1."""
+    batches = sorted((batch_of(name) for name in names(spark, root) if "=" in name), reverse=True)
+    return next((b for b in batches if exists(spark, f"{batch_path(root, b)}/_SUCCESS")), -1)
+
+
 def send_to_store(df: DataFrame, make_client, command: str = "SET") -> None:
     """Send ``(key, value)`` rows (``SET``) or ``(key, field, value)`` rows
     (``HSET``) to an external key-value store from the executors, one client per

@@ -9,9 +9,16 @@ keeps its position in the query checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Names of the record headers that say where a relayed record came from.
+SOURCE_PARTITION, SOURCE_OFFSET = "source-partition", "source-offset"
+
+EARLIEST = -2  # Kafka's number for the earliest offset
+
 TOPIC_SCHEMA = "partition INT, offset BIGINT, value BINARY, published TIMESTAMP"
 
 
@@ -21,13 +28,40 @@ def _kafka(reader, servers: str, topic: str, starting: str):
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
+        .option("includeHeaders", "true")
     )
 
 
-def _kafka_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        "partition", "offset", "value", F.col("timestamp").alias("published")
-    )
+def source_of(records: DataFrame) -> DataFrame:
+    """Kafka records under the partition and offset that their headers name as their source, if any.
+    A relayed record that was sent twice is known by them."""
+
+    def header(name: str) -> Column:
+        found = F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))
+        return found["value"].cast("string")
+
+    partition = F.coalesce(header(SOURCE_PARTITION).cast("int"), "partition")
+    offset = F.coalesce(header(SOURCE_OFFSET).cast("bigint"), "offset")
+    return records.withColumns({"partition": partition, "offset": offset})
+
+
+def _kafka_columns(df: DataFrame, by_source: bool = False) -> DataFrame:
+    records = source_of(df) if by_source else df
+    return records.select("partition", "offset", "value", F.col("timestamp").alias("published"))
+
+
+def starting_offsets(committed: DataFrame | None, topic: str, partitions: int | None = None) -> str:
+    """Where a Kafka batch read begins: after the ``committed`` ``(partition, offset)`` of each
+    partition, and at the earliest record of the others.
+
+    Kafka wants every partition named. ``partitions`` is their number, by default up to the
+    highest committed one; the read fails if there are more."""
+    if committed is None:
+        return "earliest"
+    reached = {row["partition"]: row["offset"] for row in committed_offsets(committed).collect()}
+    count = max([partitions or 0, *(p + 1 for p in reached)])
+    after = {str(p): reached[p] + 1 if p in reached else EARLIEST for p in range(count)}
+    return json.dumps({topic: after}) if after else "earliest"
 
 
 def read_topic(
@@ -38,14 +72,15 @@ def read_topic(
     topic: str | None = None,
     schema: str = TOPIC_SCHEMA,
     committed: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read a whole topic as a batch, from the earliest offset, or only the records
     after ``committed`` ``(partition, offset)`` (the last processed offset of each
-    partition; partitions without an entry are read whole)."""
+    partition; partitions without an entry are read whole). Kafka sends only those; its
+    ``partitions`` are as in :func:`starting_offsets`."""
     if servers:
-        records = _kafka_columns(_kafka(spark.read, servers, topic, "earliest").load())
-    else:
-        records = spark.read.schema(schema).parquet(path)
+        return _kafka_columns(_kafka(spark.read, servers, topic, starting_offsets(committed, topic, partitions)).load())
+    records = spark.read.schema(schema).parquet(path)
     return after_committed(records, committed) if committed is not None else records
 
 
@@ -77,14 +112,16 @@ def stream_topic(
     schema: str = TOPIC_SCHEMA,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    by_source: bool = False,
 ) -> DataFrame:
-    """Read a topic as a stream from the earliest offset. A file topic delivers its
+    """Read a topic as a stream from the earliest offset. With ``by_source``, a relayed Kafka
+    record counts under its source's partition and offset, as it does in a file topic. A file topic delivers its
     files oldest first; ``max_files_per_trigger`` bounds each micro-batch."""
     if servers:
         reader = _kafka(spark.readStream, servers, topic, "earliest")
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        return _kafka_columns(reader.load())
+        return _kafka_columns(reader.load(), by_source)
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airtime.operators import keyed as K
 from airtime.sinks.tables import write_batch, write_table
-from airtime.streaming.runner import persisted, run_to_completion
+from airtime.streaming.runner import Follow, persisted, run
 
 OPS_SCHEMA = "seq BIGINT, op STRING, key STRING, value STRING, issued TIMESTAMP"
 CHANGE_SCHEMA = "seq BIGINT, key STRING, present BOOLEAN, value STRING, batch BIGINT"
@@ -45,8 +45,8 @@ class KeyedStream:
         return out_path
 
 
-def stream_kv_apply(ops_stream: DataFrame, root: str) -> KeyedStream:
-    """Apply the command stream batch by batch under ``root`` until drained."""
+def stream_kv_apply(ops_stream: DataFrame, root: str, follow: Follow | None = None) -> KeyedStream:
+    """Apply the command stream batch by batch under ``root`` until drained, or as ``follow`` says."""
     paths = KeyedStream(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -55,5 +55,5 @@ def stream_kv_apply(ops_stream: DataFrame, root: str) -> KeyedStream:
         changes = last.select("_w.seq", "key", "_w.present", "_w.value")
         write_batch(changes, paths.changes, batch_id)
 
-    run_to_completion(ops_stream.writeStream.foreachBatch(persisted(process)), paths.checkpoint)
+    run(ops_stream.writeStream.foreachBatch(persisted(process)), paths.checkpoint, follow)
     return paths

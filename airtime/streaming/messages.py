@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ from airtime.functions import text as X
 from airtime.operators import messages as M
 from airtime.operators import ordered as O
 from airtime.sinks.tables import batch_path, write_batch
-from airtime.sinks.topics import as_records
-from airtime.streaming.runner import persisted, run_to_completion
+from airtime.sinks.topics import as_records, with_source
+from airtime.streaming.runner import Follow, persisted, run
 
 
 def relay_writer(
@@ -33,13 +35,13 @@ def relay_writer(
     out_topic_name: str | None = None,
 ):
     """The relay as a stream writer: decorated texts as UTF-8 records without a
-    key. To Kafka (``servers``), acknowledged by the partition leader only and at
-    least once; otherwise appended to a file topic through the exactly-once file
-    sink, keeping each record's source partition and offset."""
+    key, each with its source partition and offset. To Kafka (``servers``), acknowledged by
+    the partition leader only and at least once, with the source in the record's headers;
+    otherwise appended to a file topic through the exactly-once file sink."""
     records = as_records(M.relay_records(topic_stream, prefix, suffix))
     if servers:
         return (
-            records.select("value")
+            with_source(records)
             .writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", out_topic_name)
@@ -48,9 +50,9 @@ def relay_writer(
     return records.writeStream.format("parquet").outputMode("append").option("path", out_topic)
 
 
-def stream_relay(topic_stream: DataFrame, out_topic: str, checkpoint: str) -> None:
-    """Run the relay into a file topic until the input topic is drained."""
-    run_to_completion(relay_writer(topic_stream, out_topic), checkpoint)
+def stream_relay(topic_stream: DataFrame, out_topic: str, checkpoint: str, follow: Follow | None = None) -> None:
+    """Run the relay into a file topic until the input topic is drained, or as ``follow`` says."""
+    run(relay_writer(topic_stream, out_topic), checkpoint, follow)
 
 
 @dataclass(frozen=True)
@@ -89,18 +91,19 @@ def not_yet_archived(messages: DataFrame, paths: ArchiveStream, batch_id: int) -
     A topic written at least once (such as a Kafka relay after a producer retry)
     can hold a record twice. Copies within the batch collapse to one; copies of
     records archived by earlier batches are removed by an anti-join against those
-    batches' entries, read only from the batch's lowest offset on (a pushed-down
-    filter), since a republished record follows its original. Only earlier
-    batches are read, so a retried batch makes the same choice."""
+    batches' entries. A republished record follows its original, so each partition's entries
+    are read from its own lowest offset in the batch on (one filter for each topic partition,
+    pushed down to the files). Only earlier batches are read, so a retried batch makes the
+    same choice."""
     messages = messages.dropDuplicates(["partition", "offset"])
-    if batch_id == 0:
+    lows = messages.groupBy("partition").agg(F.min("offset").alias("low")).collect() if batch_id else []
+    if not lows:
         return messages
-    spark = messages.sparkSession
-    low = messages.agg(F.min("offset")).scalar()
+    reached = [(F.col("partition") == row["partition"]) & (F.col("offset") >= row["low"]) for row in lows]
     earlier = (
-        spark.read.schema(ENTRY_SCHEMA)
+        messages.sparkSession.read.schema(ENTRY_SCHEMA)
         .parquet(paths.entries)
-        .where((F.col("batch") < batch_id) & (F.col("offset") >= low))
+        .where((F.col("batch") < batch_id) & reduce(or_, reached))
         .select("partition", "offset")
     )
     return messages.join(earlier, ["partition", "offset"], "left_anti")
@@ -110,7 +113,7 @@ def archive_batch(
     paths: ArchiveStream,
     base: DataFrame,
     decode: bool = True,
-    after_batch: Callable[[int], None] | None = None,
+    after_batch: Callable[[ArchiveStream, int], None] | None = None,
     once_per_record: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the archive stream. With
@@ -137,7 +140,7 @@ def archive_batch(
         )
         write_batch(last, paths.last, batch_id)
         if after_batch is not None:
-            after_batch(batch_id)
+            after_batch(paths, batch_id)
 
     return persisted(process)
 
@@ -146,15 +149,18 @@ def stream_archive(
     topic_stream: DataFrame,
     base: DataFrame,
     root: str,
-    after_batch: Callable[[int], None] | None = None,
+    after_batch: Callable[[ArchiveStream, int], None] | None = None,
     once_per_record: bool = False,
+    follow: Follow | None = None,
 ) -> ArchiveStream:
-    """Run the archive under ``root`` until the topic is drained; restarting with
-    the same ``root`` continues the numbering from the checkpoint. Use
+    """Run the archive under ``root`` until the topic is drained, or as ``follow`` says; restarting
+    with the same ``root`` continues the numbering from the checkpoint.
+    ``after_batch(job, batch_id)`` is called once a batch is written and before Spark counts it
+    as done. Use
     ``once_per_record`` on a topic that may hold a record twice, such as the
     output of an at-least-once relay."""
     paths = ArchiveStream(root)
     process = archive_batch(paths, base, True, after_batch, once_per_record)
     writer = topic_stream.writeStream.foreachBatch(process)
-    run_to_completion(writer, paths.checkpoint)
+    run(writer, paths.checkpoint, follow)
     return paths

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +32,18 @@ from airtime.operators import ordered as O
 from airtime.operators import ratings as R
 from airtime.operators import viewlog as VL
 from airtime.plans.rating import COUNTER_SCHEMA, IngestOutputs, ingest_rows
-from airtime.sinks.tables import batch_path, write_batch, write_table
-from airtime.streaming.runner import persisted, run_to_completion
+from airtime.sinks.rating_store import RatingStore
+from airtime.sinks.tables import batch_path, newest_batch, write_batch, write_table
+from airtime.streaming.runner import Follow, persisted, run
 
 LOG_SCHEMA = "seq BIGINT, msg STRING, published TIMESTAMP"
-LATEST_SCHEMA = "user_ts STRING, channel STRING, seq BIGINT, album_id STRING, rating DOUBLE, batch BIGINT"
+HISTORY_SCHEMA = "batch_id BIGINT, as_of TIMESTAMP, scope STRING, name STRING, viewers BIGINT"
 
 
-def stream_ingest(log_stream: DataFrame, root: str) -> IngestOutputs:
+def stream_ingest(log_stream: DataFrame, root: str, follow: Follow | None = None) -> IngestOutputs:
     """Classify each arriving line and append it to ``<root>/table`` (partitioned by
-    status) through the exactly-once file sink; runs until the source is drained."""
+    status) through the exactly-once file sink; runs until the source is drained, or as
+    ``follow`` says."""
     writer = (
         ingest_rows(log_stream)
         .writeStream.format("parquet")
@@ -48,43 +51,98 @@ def stream_ingest(log_stream: DataFrame, root: str) -> IngestOutputs:
         .outputMode("append")
         .option("path", f"{root}/table")
     )
-    run_to_completion(writer, f"{root}/checkpoint")
+    run(writer, f"{root}/checkpoint", follow)
     return IngestOutputs(f"{root}/table")
 
 
 def latest_counters(spark: SparkSession, root: str) -> DataFrame:
     """The counters written by the last completed batch under ``root``."""
-    snapshots = spark.read.parquet(root)
-    last = snapshots.agg(F.max("batch")).scalar()
-    return snapshots.where(F.col("batch") == last).select("scope", "name", "viewers")
+    return spark.read.schema(COUNTER_SCHEMA).parquet(batch_path(root, newest_batch(spark, root)))
 
 
-def stream_counters(log_stream: DataFrame, opening: DataFrame | None, root: str) -> str:
+def stream_counters(
+    log_stream: DataFrame, opening: DataFrame | None, root: str, follow: Follow | None = None
+) -> str:
     """Keep total and per-channel counters as lines arrive; after each batch write
     the absolute counters (opening balances plus all deltas so far) to
-    ``<root>/counters/batch=<id>``. State never expires."""
+    ``<root>/counters/batch=<id>``. State never expires.
+
+    The opening balances are saved with the first batch, so later changes to the stored
+    counters don't alter a restarted stream."""
     sums = VL.accepted_events(log_stream).groupBy("channel").agg(
         F.sum("delta").cast("bigint").alias("viewers")
     )
-    out = f"{root}/counters"
+    out, opened = f"{root}/counters", f"{root}/opening"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(C.counters_from_sums(batch, opening), out, batch_id)
+        spark = batch.sparkSession
+        if batch_id == 0:
+            write_table(C.opening_counters(spark, opening), opened)
+        stored = spark.read.schema(COUNTER_SCHEMA).parquet(opened)
+        write_batch(C.counters_from_sums(batch, stored), out, batch_id)
 
-    writer = sums.writeStream.outputMode("complete").foreachBatch(persisted(write))
-    run_to_completion(writer, f"{root}/checkpoint")
+    run(sums.writeStream.outputMode("complete").foreachBatch(persisted(write)), f"{root}/checkpoint", follow)
     return out
 
 
+@dataclass(frozen=True)
+class CounterHistory:
+    """Paths of one stream that keeps the counters after every batch of the log."""
+
+    root: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``batch_id, as_of, scope, name, viewers``. A batch that lines arrived for in several
+        micro-batches counts as the last of them wrote it."""
+        rows = spark.read.schema(f"{HISTORY_SCHEMA}, batch BIGINT").parquet(f"{self.root}/history")
+        last = rows.groupBy("batch_id").agg(F.max("batch").alias("batch"))
+        return rows.join(last, ["batch_id", "batch"], "left_semi").drop("batch")
+
+
+def stream_counter_history(
+    log_stream: DataFrame,
+    counters: DataFrame | None,
+    root: str,
+    batch_span: int = 1_000_000,
+    after_batch: Callable[[int], None] | None = None,
+    follow: Follow | None = None,
+) -> CounterHistory:
+    """Keep the absolute counters after every ``batch_span`` numbers of ``seq``, however the lines
+    arrive (see :func:`airtime.operators.counters.counter_history`).
+
+    Each micro-batch goes on from where the one before ended, saved in ``<root>/last``, and
+    overwrites its own folders, so a repeated one writes the same rows again."""
+    history, last = f"{root}/history", f"{root}/last"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id == 0:
+            before = C.opening_counters(spark, counters).withColumn("as_of", F.lit(None).cast("timestamp"))
+        else:
+            before = spark.read.schema(f"{COUNTER_SCHEMA}, as_of TIMESTAMP").parquet(batch_path(last, batch_id - 1))
+        as_of = before.agg(F.max("as_of")).scalar()
+        write_batch(C.counter_history(batch, before, batch_span, as_of), history, batch_id)
+        written = spark.read.schema(HISTORY_SCHEMA).parquet(batch_path(history, batch_id))
+        ended = written.where(F.col("batch_id") == written.agg(F.max("batch_id")).scalar())
+        # A micro-batch without lines leaves the counters as they were.
+        kept = before if ended.isEmpty() else ended
+        write_batch(kept.select("scope", "name", "viewers", "as_of"), last, batch_id)
+        if after_batch is not None:
+            after_batch(batch_id)
+
+    run(log_stream.writeStream.foreachBatch(persisted(process)), f"{root}/checkpoint", follow)
+    return CounterHistory(root)
+
+
 @dataclass(frozen=True)
 class RatingStream:
-    """Paths of one streaming rating job."""
+    """Paths of one rating job that works batch by batch."""
 
     root: str
 
-    @property
-    def ratings(self) -> str:
-        return f"{self.root}/ratings"
+    @cached_property
+    def ratings(self) -> RatingStore:
+        return RatingStore(self.root)
 
     @property
     def counters(self) -> str:
@@ -102,10 +160,9 @@ class RatingStream:
         return spark.read.schema(COUNTER_SCHEMA).parquet(batch_path(self.counters, batch_id - 1))
 
     def store(self, spark: SparkSession, base_store: DataFrame) -> DataFrame:
-        """The rating store: ``base_store`` merged with every batch's latest ratings,
-        later batches winning. One aggregation over the store and the changes."""
-        changes = spark.read.schema(LATEST_SCHEMA).parquet(self.ratings)
-        return R.merge_into_store(base_store, changes, order=("batch", "seq"))
+        """The rating store: ``base_store``, or the base folded since, merged with the later
+        batches' latest ratings."""
+        return self.ratings.read(spark, base_store)
 
     def final_counters(self, spark: SparkSession) -> DataFrame:
         return latest_counters(spark, self.counters)
@@ -114,12 +171,6 @@ class RatingStream:
         """``(batch, scope, name, viewers)``: the absolute counters after every batch."""
         return spark.read.parquet(self.counters).select("batch", "scope", "name", "viewers")
 
-    def compact(self, spark: SparkSession, base_store: DataFrame, out_path: str) -> str:
-        """Write the store as it stands (base plus all batch changes) to
-        ``out_path``, to serve as the base of later reads."""
-        write_table(self.store(spark, base_store), out_path)
-        return out_path
-
 
 def rate_log_batch(
     log: DataFrame, batch_id: int, paths: RatingStream, first_counters: DataFrame | None
@@ -132,27 +183,12 @@ def rate_log_batch(
     summary = R.delta_summary(log, buckets).persist()
     try:
         rated = R.event_ratings(log, opening, buckets, summary=summary)
-        write_batch(R.latest_ratings(rated), paths.ratings, batch_id)
+        paths.ratings.write(R.latest_ratings(rated), batch_id)
         write_batch(C.counters_from_sums(R.channel_sums(summary), opening), paths.counters, batch_id)
     finally:
         summary.unpersist()
 
 
-def rate_batch(
-    paths: RatingStream,
-    first_counters: DataFrame | None,
-    after_batch: Callable[[int], None] | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the rating stream over log rows."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rate_log_batch(batch, batch_id, paths, first_counters)
-        if after_batch is not None:
-            after_batch(batch_id)
-
-    return persisted(process)
-
-
 def sequenced_log(records: DataFrame, last_seq: DataFrame | None) -> DataFrame:
     """Log rows ``(seq, msg, published)`` from raw topic records.
 
@@ -171,7 +207,8 @@ def stream_ratings_from_topic(
     records_stream: DataFrame,
     first_counters: DataFrame | None,
     root: str,
-    after_batch: Callable[[int], None] | None = None,
+    after_batch: Callable[[RatingStream, int], None] | None = None,
+    follow: Follow | None = None,
 ) -> RatingStream:
     """The rating job over a raw topic stream ``(partition, offset, value,
     published)``, such as Kafka: each batch's lines are numbered after the last
@@ -194,10 +231,9 @@ def stream_ratings_from_topic(
         finally:
             log.unpersist()
         if after_batch is not None:
-            after_batch(batch_id)
+            after_batch(paths, batch_id)
 
-    writer = records_stream.writeStream.foreachBatch(persisted(process))
-    run_to_completion(writer, paths.checkpoint)
+    run(records_stream.writeStream.foreachBatch(persisted(process)), paths.checkpoint, follow)
     return paths
 
 
@@ -205,14 +241,31 @@ def stream_ratings(
     log_stream: DataFrame,
     first_counters: DataFrame | None,
     root: str,
-    after_batch: Callable[[int], None] | None = None,
+    after_batch: Callable[[RatingStream, int], None] | None = None,
+    follow: Follow | None = None,
 ) -> RatingStream:
-    """Run the streaming rating job under ``root`` until the source is drained.
-    Restarting with the same ``root`` resumes from its checkpoint.
+    """Run the streaming rating job under ``root`` until the source is drained, or as ``follow``
+    says. Restarting with the same ``root`` resumes from its checkpoint.
 
-    ``after_batch(batch_id)`` is called once a batch's outputs are written and
-    before Spark commits the batch (for example to report progress)."""
+    ``after_batch(job, batch_id)`` is called once a batch's outputs are written and before Spark
+    counts the batch as done: the place to fold the store (:func:`fold_every`) or to hand the
+    changes on (:mod:`airtime.streaming.delivery`)."""
     paths = RatingStream(root)
-    writer = log_stream.writeStream.foreachBatch(rate_batch(paths, first_counters, after_batch))
-    run_to_completion(writer, paths.checkpoint)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rate_log_batch(batch, batch_id, paths, first_counters)
+        if after_batch is not None:
+            after_batch(paths, batch_id)
+
+    run(log_stream.writeStream.foreachBatch(persisted(process)), paths.checkpoint, follow)
     return paths
+
+
+def fold_every(batches: int, base_store: DataFrame) -> Callable[[RatingStream, int], None]:
+    """For ``after_batch``: fold the store's batches into a new base after every ``batches`` of them."""
+
+    def fold(job: RatingStream, batch_id: int) -> None:
+        if (batch_id + 1) % batches == 0:
+            job.ratings.fold(base_store.sparkSession, base_store, batch_id)
+
+    return fold

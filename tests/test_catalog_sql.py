@@ -52,6 +52,10 @@ WITH_SQL = [
     "replay_drift_report",
     "viewing_sessions",
     "quarter_hour_audience",
+    "hourly_rating_runs",
+    "counter_history",
+    "rating_store_compaction",
+    "stream_store_delivery",
 ]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airtime.llm.rows import quoted
 
 BLOCK_ROWS = 1 << 14
+MOST_TASKS = 1 << 15
 
 
 def finite(vector: Column) -> Column:
@@ -53,13 +54,17 @@ def against_all(
 
     Both have a column ``id``, by whose hash they are dealt into blocks of about ``block_rows``, so a
     task holds two blocks, however large the tables are, and nothing passes through the driver.
+    Blocks are small for what is done with them, so the number of partitions is set: adaptive
+    execution would judge them by their size and gather them in few tasks.
     """
+    blocks, others = (1 + df.count() // block_rows for df in (asked, held))
+    tasks = min(MOST_TASKS, 4 * blocks * others)
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         placed = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("_asked", "_held")
+        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        return placed.repartition(tasks, "_asked", "_held").groupBy("_asked", "_held")
 
-    blocks, others = (1 + df.count() // block_rows for df in (asked, held))
     left = dealt(asked, "_asked", blocks, "_held", others)
     right = dealt(held, "_held", others, "_asked", blocks)
     return left.cogroup(right).applyInArrow(search, schema)

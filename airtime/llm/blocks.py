@@ -61,7 +61,8 @@ def against_all(
     tasks = min(MOST_TASKS, 4 * blocks * others)
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        placed = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        # Blocks are ints on both sides; with unlike types, equal numbers would be dealt apart.
+        placed = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
         return placed.repartition(tasks, "_asked", "_held").groupBy("_asked", "_held")
 

@@ -1,14 +1,17 @@
 """The highest inner products of each query, from sorted lists that are only read in order.
 
 Every component has a list of the vectors, sorted by it. What a vector adds to a query's score
-through one component falls along that component's list, so after some depth, every vector has a
-lower and an upper bound for its score: what was read of it, plus for each list where it hasn't
-come up yet the list's worst or next value. Reading stops once few enough vectors can still be
-among the best; only their scores are then worked out.
+through one component falls along that component's list, read from one end or the other by the
+query's sign. So after some depth, every vector has a lower and an upper bound for its score: what
+was read of it, plus for each list where it hasn't come up yet the list's worst or last read value.
+Reading stops once few enough vectors can still be among the best; only their scores are then
+worked out. Queries read together, so that the bounds of all are products of matrices.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,9 +21,9 @@ from airtime.llm.blocks import against_all, by_length, whole_vectors
 from airtime.llm.rows import read
 
 SCALE = 1024
-FIRST_DEPTH = 64  # of each list, doubled in every round
+FIRST_SHARE = 4  # the first round reads one entry in so many of each list; every round doubles that
 RESOLVED = 512  # vectors whose scores are worked out instead of reading on
-SLACK = 1e-12  # rounding of bounds, as a share of the greatest score possible
+QUERIES = 256  # that read together
 
 FOUND = "query_id bigint, vec_id bigint, score bigint"
 
@@ -28,38 +31,40 @@ FOUND = "query_id bigint, vec_id bigint, score bigint"
 class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        order = vectors.argsort(0, kind="stable")
-        self.values = np.take_along_axis(vectors, order, 0).T.copy()
-        self.order = order.T.copy()
-
-    def qualifying(self, query: np.ndarray, own: int, k: int) -> np.ndarray:
-        """Rows that hold the ``k`` highest scores, ties included, apart from those with id ``own``."""
-        alive = np.flatnonzero(self.ids != own)
-        lists = np.flatnonzero(query)
-        rising = query[lists] < 0
-        # Each list is read from the end that adds most to the score.
-        order = [self.order[i] if up else self.order[i][::-1] for i, up in zip(lists, rising)]
-        gains = [(self.values[i] if up else self.values[i][::-1]) * query[i] for i, up in zip(lists, rising)]
-        worst = np.array([gain[-1] for gain in gains])
-        slack = SLACK * sum(max(abs(gain[0]), abs(gain[-1])) for gain in gains)
-        score, unseen = np.zeros(len(self.ids)), np.ones((len(self.ids), len(lists)))
-        start, depth = 0, FIRST_DEPTH
-        while start < len(self.ids) and len(alive) > max(k, RESOLVED):
-            for column, (rows, gain) in enumerate(zip(order, gains)):
-                score[rows[start:depth]] += gain[start:depth]
-                unseen[rows[start:depth], column] = 0
-            coming = np.array([gain[min(depth, len(gain) - 1)] for gain in gains])
-            lower, upper = score[alive] + unseen[alive] @ worst, score[alive] + unseen[alive] @ coming
-            alive = alive[upper >= np.partition(lower, -k)[-k] - slack]
-            start, depth = depth, 2 * depth
-        return alive
-
-    def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` highest inner products, ties to smaller ids."""
-        rows = self.qualifying(query, own, k)
-        scores = self.vectors[rows] @ query
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
+        self.lists = np.sort(vectors, 0)
+
+    def bounds(self, depth: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds of all scores (queries x vectors) after ``depth`` entries of each list.
+
+        Equal entries are read together."""
+        least, greatest = self.lists[0], self.lists[-1]
+        from_top, from_bottom = self.lists[-depth], self.lists[depth - 1]  # the last values read
+        top, bottom = self.vectors >= from_top, self.vectors <= from_bottom
+        signs = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], 1)
+
+        def scores(top_unread: np.ndarray, bottom_unread: np.ndarray) -> np.ndarray:
+            known = [np.where(top, self.vectors, top_unread), np.where(bottom, self.vectors, bottom_unread)]
+            return signs @ np.concatenate(known, 1).T
+
+        return scores(least, greatest), scores(from_top, from_bottom)
+
+    def top(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query, its id and the ids and scores of the ``k`` highest inner products with vectors
+        of other ids, ties to smaller ids."""
+        going, depth = np.arange(len(queries)), 1 + len(self.ids) // FIRST_SHARE
+        while len(going):
+            depth = min(depth, len(self.ids))
+            lower, upper = self.bounds(depth, queries[going])
+            lower[own[going][:, None] == self.ids] = -np.inf
+            kth = np.partition(lower, -k, 1)[:, -k] if len(self.ids) > k else np.full(len(going), -np.inf)
+            qualify = (upper >= kth[:, None]) & (own[going][:, None] != self.ids)
+            done = (qualify.sum(1) <= max(k, RESOLVED)) | (depth == len(self.ids))
+            for i in np.flatnonzero(done):
+                rows = np.flatnonzero(qualify[i])
+                scores = self.vectors[rows] @ queries[going[i]]
+                best = np.lexsort((self.ids[rows], -scores))[:k]
+                yield int(own[going[i]]), self.ids[rows[best]], scores[best]
+            going, depth = going[~done], 2 * depth
 
 
 def top_scores(
@@ -81,9 +86,11 @@ def top_scores(
         }
         found = [np.empty((3, 0), np.int64)]
         for size, rows, matrix in by_length(asked["v"]):
-            for own, query in zip(np.asarray(asked["id"])[rows], matrix if size in lists else ()):
-                ids, scores = lists[size].top(query, own, k)
-                found.append(np.stack([np.full(len(ids), own), ids, scores.astype(np.int64)]))
+            own = np.asarray(asked["id"])[rows]
+            for start in range(0, len(own) if size in lists else 0, QUERIES):
+                some = slice(start, start + QUERIES)
+                for query, ids, scores in lists[size].top(matrix[some], own[some], k):
+                    found.append(np.stack([np.full(len(ids), query), ids, scores.astype(np.int64)]))
         return pa.table([*np.concatenate(found, 1)], names=["query_id", "vec_id", "score"])
 
     asked, held = (whole_vectors(df, vec_id, vector, scale) for df in (queries, vectors))

@@ -42,7 +42,7 @@ def small_blocks(monkeypatch):
     """Several blocks and rounds, even for a few rows."""
     monkeypatch.setattr(blocks.against_all, "__defaults__", (70,))
     monkeypatch.setattr(top_scores, "RESOLVED", 12)
-    monkeypatch.setattr(top_scores, "FIRST_DEPTH", 4)
+    monkeypatch.setattr(top_scores, "QUERIES", 7)
     monkeypatch.setattr(hard_negatives, "FIRST_STEP", 8)
     monkeypatch.setattr(hard_negatives, "CLUSTER_ROWS", 4)
 
@@ -79,13 +79,16 @@ def test_hard_negatives_equal_all_pairs(spark, small_blocks, rows):
     assert expected and len(found) == len({*found}) and {*found} == expected
 
 
-def test_reading_stops_before_the_lists_end():
+def test_bounds_hold_the_scores_and_rule_out_most_vectors_early():
     centres = RNG.standard_normal((40, 16)) * 500
     vectors = np.floor(np.repeat(centres, 50, 0) + RNG.standard_normal((2000, 16)) * 20)
-    lists = top_scores.SortedLists(np.arange(2000), vectors)
-    rows = lists.qualifying(vectors[7], 7, 10)
-    assert len(rows) < 2000
-    assert {*np.argsort(-(vectors @ vectors[7]), kind="stable")[:11]} - {7} <= {*rows}
+    lists, scores = top_scores.SortedLists(np.arange(2000), vectors), vectors[:9] @ vectors.T
+    for depth in (1, 250, 1000, 2000):
+        lower, upper = lists.bounds(depth, vectors[:9])
+        assert (lower <= scores).all() and (scores <= upper).all()
+        if depth == 1000:
+            assert ((upper >= np.partition(lower, -10, 1)[:, -10:-9]).mean(1) < 0.5).all()
+    assert (lower == upper).all()
 
 
 def test_empty_tables_give_no_rows(spark):

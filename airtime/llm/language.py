@@ -5,32 +5,54 @@ back to its character n-grams: the longest ones (with the word's ends marked) of
 model knows any, averaged. The text's language has the best mean over all words.
 
 The model is fitted on a sample of labelled rows, stratified by language and bounded by
-``SAMPLE_ROWS``, and keeps each language's ``MAX_GRAMS`` most frequent words and n-grams, so it is
-small enough to be held by every task, and no language crowds out another. Prediction reads whole texts.
+``SAMPLE_ROWS``, and keeps all words and n-grams of the sample. So it grows with the number of
+languages, not with the table, and every task can hold it. Prediction reads whole texts.
 """
 
 from __future__ import annotations
 
-import math
 import re
+import sys
+import unicodedata
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.llm.rows import quoted, read, with_result
 
 SAMPLE_ROWS = 2_000  # labelled rows per language, about
-MAX_LANGUAGES = 1_000  # the most frequent ones
-MAX_GRAMS = 50_000  # per language
 LONGEST = 4
 UNSEEN = 7.0  # -log10 of the frequency given to what a language lacks
 UNDETERMINED = "und"
 REMEMBERED = 1 << 16  # words remembered between texts of a task: speed only
 
-letters = re.compile(r"[^\W\d_]+").findall
+
+def _letters() -> Callable[[str], list[str]]:
+    """Finds words: letters, and the marks that belong to them, such as vowel signs."""
+
+    every = [(c, unicodedata.category(c)) for c in map(chr, range(sys.maxunicode + 1))]
+
+    def of(*kinds: str) -> list[str]:
+        return [c for c, kind in every if kind.startswith(kinds)]
+
+    def any_of(characters: list[str]) -> str:
+        new = [i for i, c in enumerate(characters) if not i or ord(c) - 1 != ord(characters[i - 1])]
+        runs = zip(new, [*new[1:], len(characters)])
+        return "".join(f"{re.escape(characters[a])}-{re.escape(characters[b - 1])}" for a, b in runs)
+
+    exact = re.compile(f"[{any_of(of('L'))}][{any_of(of('L', 'M'))}]*").findall
+    # Python's own letters are several times faster to find. They split words at marks and take
+    # fractions and the like for letters, so they serve texts without either.
+    plain, unlike = re.compile(r"[^\W\d_]+").findall, frozenset(of("M", "Nl", "No"))
+    return lambda text: (plain if text.isascii() or unlike.isdisjoint(text) else exact)(text)
+
+
+letters = _letters()
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -38,11 +60,11 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> list[tuple[str, int, str, float]]:
-    """The model: (language, n, gram, frequency), where n = 0 stands for whole words. Frequencies
-    are shares of all that the language's sample holds, kept or not."""
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> pa.Table:
+    """The model: ``n, gram, lang, share``, sorted by gram, where n = 0 stands for whole words and the
+    share is that of all words or n-grams in the language's sample."""
     rows = labelled.select(F.col(quoted(text)).alias("text"), F.col(quoted(lang)).alias("lang")).dropna()
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = rows.groupBy("lang").count().collect()
     sample = rows.sampleBy("lang", {r["lang"]: min(1.0, SAMPLE_ROWS / r["count"]) for r in sizes}, seed=7)
 
     def count(batches):
@@ -65,18 +87,23 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> list[tup
     counted = sample.mapInArrow(count, "lang string, n int, gram string, count bigint")
     total = counted.groupBy("lang", "n", "gram").agg(F.sum("count").alias("count"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("lang", "n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "n", "gram"))
-    kept = total.withColumn("share", share).withColumn("rank", rank).where(F.col("rank") <= MAX_GRAMS)
-    return [tuple(r) for r in kept.select("lang", "n", "gram", "share").collect()]
+    return total.withColumn("share", share).orderBy("n", "gram", "lang").select("n", "gram", "lang", "share").toArrow()
 
 
 class Identifier:
-    def __init__(self, model: list[tuple[str, int, str, float]]):
-        self.languages = sorted({language for language, *_ in model})
-        column = {language: i for i, language in enumerate(self.languages)}
-        self.grams: list[dict[str, list]] = [{} for _ in range(LONGEST + 1)]
-        for language, n, gram, share in model:
-            self.grams[n].setdefault(gram, []).append((column[language], min(UNSEEN, -math.log10(share))))
+    def __init__(self, model: pa.Table):
+        names = pc.unique(model["lang"]).sort()
+        self.languages = names.to_pylist()
+        self.language = np.asarray(pc.index_in(model["lang"], value_set=names).combine_chunks())
+        self.cost = np.minimum(UNSEEN, -np.log10(model["share"].to_numpy()))
+        # Where each gram's rows begin; they end at the next gram's.
+        n, gram = model["n"].to_numpy(), model["gram"].combine_chunks()
+        new = np.ones(len(gram), bool)
+        new[1:] = (n[1:] != n[:-1]) | np.asarray(pc.not_equal(gram[1:], gram[:-1]))
+        self.starts = np.append(np.flatnonzero(new), len(gram))
+        self.grams: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+        for i, (size, text) in enumerate(zip(n[new].tolist(), gram.filter(pa.array(new)).to_pylist())):
+            self.grams[size][text] = i
         self.known: dict[str, np.ndarray] = {}
 
     def costs(self, word: str) -> np.ndarray:
@@ -85,9 +112,9 @@ class Identifier:
         found = [self.grams[0][word]] if word in self.grams[0] else []
         for n in range(LONGEST, 0, -1):
             found = found or [self.grams[n][g] for g in grams(word, n) if g in self.grams[n]]
-        for known in found:
-            for i, cost in known:
-                costs[i] -= (UNSEEN - cost) / len(found)
+        for i in found:
+            rows = slice(self.starts[i], self.starts[i + 1])
+            costs[self.language[rows]] -= (UNSEEN - self.cost[rows]) / len(found)
         return costs
 
     def identify(self, text: str | None) -> dict:
@@ -106,7 +133,7 @@ class Identifier:
 
 
 def identify(
-    docs: DataFrame, model: list[tuple[str, int, str, float]], text: str = "text", out: str = "language", keep=None
+    docs: DataFrame, model: pa.Table, text: str = "text", out: str = "language", keep=None
 ) -> DataFrame:
     """Column ``out`` for each row: the text's language and the share (0 to 1) that it holds of
     all languages' likelihood. ``und`` and 0 for a null text, one without letters, and when the

@@ -29,7 +29,7 @@ SAMPLE_ROWS = 2_000  # labelled rows per language, about
 LONGEST = 4
 UNSEEN = 7.0  # -log10 of the frequency given to what a language lacks
 UNDETERMINED = "und"
-REMEMBERED = 1 << 16  # words remembered between texts of a task: speed only
+REMEMBERED = 1 << 17  # unknown words remembered between texts of a task: speed only
 
 
 def _letters() -> Callable[[str], list[str]]:
@@ -94,8 +94,9 @@ class Identifier:
     def __init__(self, model: pa.Table):
         names = pc.unique(model["lang"]).sort()
         self.languages = names.to_pylist()
-        self.language = np.asarray(pc.index_in(model["lang"], value_set=names).combine_chunks())
-        self.cost = np.minimum(UNSEEN, -np.log10(model["share"].to_numpy()))
+        # A gram has a row for each language that knows it: what it takes off the language's cost.
+        self.language = np.array(pc.index_in(model["lang"], value_set=names), int)
+        self.gain = UNSEEN - np.minimum(UNSEEN, -np.log10(model["share"].to_numpy()))
         # Where each gram's rows begin; they end at the next gram's.
         n, gram = model["n"].to_numpy(), model["gram"].combine_chunks()
         new = np.ones(len(gram), bool)
@@ -104,30 +105,35 @@ class Identifier:
         self.grams: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
         for i, (size, text) in enumerate(zip(n[new].tolist(), gram.filter(pa.array(new)).to_pylist())):
             self.grams[size][text] = i
-        self.known: dict[str, np.ndarray] = {}
-
-    def costs(self, word: str) -> np.ndarray:
-        """-log10 of the word's frequency in each language, or that of its n-grams."""
-        costs = np.full(len(self.languages), UNSEEN)
-        found = [self.grams[0][word]] if word in self.grams[0] else []
-        for n in range(LONGEST, 0, -1):
-            found = found or [self.grams[n][g] for g in grams(word, n) if g in self.grams[n]]
-        for i in found:
-            rows = slice(self.starts[i], self.starts[i + 1])
-            costs[self.language[rows]] -= (UNSEEN - self.cost[rows]) / len(found)
-        return costs
+        self.unknown: dict[str, list[int]] = {}
+
+    def found(self, word: str) -> list[int]:
+        """The longest n-grams of an unknown word that the model knows."""
+        if word not in self.unknown:
+            if len(self.unknown) > REMEMBERED:
+                self.unknown.clear()
+            by_length = ([self.grams[n][g] for g in grams(word, n) if g in self.grams[n]] for n in range(LONGEST, 0, -1))
+            self.unknown[word] = next(filter(None, by_length), [])
+        return self.unknown[word]
 
     def identify(self, text: str | None) -> dict:
         words = Counter(letters((text or "").lower()))
         if not words or not self.languages:
             return {"lang": UNDETERMINED, "score": 0.0}
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self.costs(word)
-        costs = np.array([self.known[w] for w in words])
-        total = np.fromiter(words.values(), float, len(words)) @ costs
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        at, weight, known = [], [], self.grams[0]
+        for word, times in words.items():
+            if word in known:
+                at.append(known[word])
+                weight.append(times)
+            elif found := self.found(word):
+                at += found
+                weight += [times / len(found)] * len(found)
+        # -log10 of the text's likelihood in each language, all rows of all its grams at once.
+        first, end = self.starts[np.array(at, int)], self.starts[np.array(at, int) + 1]
+        count = end - first
+        rows = np.repeat(end - count.cumsum(), count) + np.arange(count.sum())
+        gains = self.gain[rows] * np.repeat(weight, count)
+        total = UNSEEN * words.total() - np.bincount(self.language[rows], gains, len(self.languages))
         best = int(total.argmin())
         return {"lang": self.languages[best], "score": float(1 / (10.0 ** (total[best] - total)).sum())}
 

@@ -423,6 +423,21 @@ def bulk_publish_view_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def rating_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings corrected for late and repeated lines, written over those of the rating job; returns
+    them beside the old ones."""
+    out = fresh_dir(spark, "rating_restatement")
+    counters = read_table(spark, tables_dir, "counter_state")
+    old = audience_rating_job(spark, tables_dir)
+    write_table(R.restated_ratings(_log(spark, tables_dir), counters), f"{out}/restated")
+    restated = read_back(spark, f"{out}/restated")
+    part, keys = PR.store_partition(F.col("user_ts")), ("user_ts", "channel")
+    upsert(old, f"{out}/store", keys, part)
+    upsert(R.with_payload(restated).select(*old.columns), f"{out}/store", keys, part)
+    before = old.select(*keys, F.col("rating").alias("old_rating"))
+    return restated.join(before, list(keys), "left").select(*restated.columns, "old_rating")
+
+
 # --- streams ---------------------------------------------------------------------
 
 
@@ -1112,3 +1127,34 @@ SELECT 'counter' AS kind, scope AS key, name AS field, viewers, NULL AS album_id
 FROM ({VIEWER_COUNTER_JOB_SQL})
 UNION ALL
 SELECT 'rating', user_ts, channel, NULL, album_id, rating FROM ({RATING_STORE_COMPACTION_SQL})"""
+
+
+RATING_RESTATEMENT_SQL = (
+    "WITH store AS ("
+    + RATING_STORE_COMPACTION_SQL
+    + "), "
+    + _PARSED_SQL
+    + """,
+counted AS (
+    SELECT * FROM accepted WHERE regexp_full_match(user_ts, '[0-9]{14}')
+    QUALIFY row_number() OVER (PARTITION BY msg ORDER BY seq) = 1
+),
+opened AS (SELECT scope, name, max(viewers) AS viewers FROM counter_state GROUP BY ALL),
+changes AS (
+    SELECT user_ts, channel, sum(delta) AS delta, arg_max(album_id, seq) AS album_id FROM counted GROUP BY ALL
+),
+running AS (
+    SELECT user_ts, channel, album_id,
+           (coalesce((SELECT viewers FROM opened WHERE scope = 'channel' AND name = channel), 0)
+            + sum(delta) OVER (PARTITION BY channel ORDER BY user_ts))::BIGINT AS channel_viewers,
+           (coalesce((SELECT sum(viewers) FROM opened WHERE scope = 'total'), 0)
+            + sum(delta) OVER (ORDER BY user_ts))::BIGINT AS total_viewers
+    FROM changes
+),
+shared AS (SELECT *, channel_viewers::DOUBLE / total_viewers::DOUBLE AS share FROM running WHERE total_viewers <> 0),
+restated AS (SELECT *, """
+    + _ROUND_SQL
+    + """ AS rating FROM shared)
+SELECT r.user_ts, r.channel, r.album_id, channel_viewers, total_viewers, r.rating, s.rating AS old_rating
+FROM restated r LEFT JOIN store s USING (user_ts, channel)"""
+)

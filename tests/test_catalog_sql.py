@@ -56,6 +56,7 @@ WITH_SQL = [
     "counter_history",
     "rating_store_compaction",
     "stream_store_delivery",
+    "rating_restatement",
 ]
 
 

@@ -105,7 +105,9 @@ def find_leaks(
     (chars,) = items.agg(F.sum(F.length(quoted(item_text)))).first()
     blocks = 1 + (chars or 0) // block_chars
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() != out.lower()]
-    source = docs.select(F.col(quoted(text)).alias("_text"), *(F.col(quoted(c)) for c in keep))
+    # Names of its own for all columns, which therefore can't clash with the results.
+    named = {f"_{i}": c for i, c in enumerate(keep)}
+    source = docs.select(F.col(quoted(text)).alias("_text"), *(F.col(quoted(c)).alias(n) for n, c in named.items()))
     parts = []
     for i in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == i).collect()
@@ -117,7 +119,7 @@ def find_leaks(
             f"_leak{i}",
             LEAK,
             lambda block=block: Scanner(block.value, window).scan,
-            [*keep, *parts] if last else ["_text", *keep, *parts],
+            [*named, *parts] if last else ["_text", *named, *parts],
         )
         parts.append(f"_leak{i}")
         if not last:
@@ -127,7 +129,7 @@ def find_leaks(
         return F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(f"{p}.{field}") for p in parts)))))
 
     leak = F.struct(F.col("_leak0.n_words"), union("hit").alias("hit"), union("items").alias("items"))
-    return source.select(*(F.col(quoted(c)) for c in keep), leak.alias(out))
+    return source.select(*(F.col(n).alias(c) for n, c in named.items()), leak.alias(out))
 
 
 def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm.rows import read, with_result
+from airtime.llm.rows import quoted, read, with_result
 
 FOUND = "array<struct<kind: string, start: int, end: int>>"
 
@@ -110,7 +110,7 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]")
         finder = Finder()
         return lambda value: finder.redact(value, mark)
 
-    return with_result(docs, text, text, "string", make).select(docs.columns)
+    return with_result(docs, text, text, "string", make).select(*map(quoted, docs.columns))
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

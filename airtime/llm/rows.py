@@ -26,6 +26,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` doesn't have yet: ``name``, with underscores before it if need be."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_result(
     df: DataFrame, column: str, out: str, kind: str, make: Callable[[], Callable], keep: list[str] | None = None
 ) -> DataFrame:
@@ -49,8 +57,9 @@ def with_result(
                 yield pa.RecordBatch.from_arrays([*batch.columns[1:], results], names=schema.names)
         pa.default_memory_pool().release_unused()
 
-    # The value comes first under a name of its own, so that it may also be a kept column.
-    source = df.select(F.col(quoted(column)).alias("_value"), *(F.col(quoted(c)) for c in kept))
+    # The value comes first, so that it may also be a kept column. Plain names, since Spark can't hand
+    # every name to Python.
+    source = df.select(F.col(quoted(column)).alias("_value"), *(F.col(quoted(c)).alias(f"_{i}") for i, c in enumerate(kept)))
     return source.mapInArrow(run, schema)
 
 

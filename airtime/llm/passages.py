@@ -1,8 +1,8 @@
-"""Passages that repeat across texts, found from sorted samples of their suffixes.
+"""Passages that repeat across texts, found from hashes of short stretches of them.
 
 Every ``LENGTH``-byte string belongs to the ``GRAM``-byte string with the least hash inside it,
 so equal strings belong to equal grams wherever they stand. Neighbouring strings of one gram
-form a stretch, and only one number per stretch is sorted, through Spark's disk-backed sort:
+form a stretch, and only 128 bits per stretch are sorted, through Spark's disk-backed sort:
 
 1. A stretch that occurs in several texts is repeated in all but the first of them.
 2. Where different stretches of one gram occur, the first text of each is compared string by
@@ -10,7 +10,9 @@ form a stretch, and only one number per stretch is sorted, through Spark's disk-
    are sorted one by one instead, so that no task holds many.
 3. What holds for a stretch is carried over to the strings it was sampled from.
 
-A classic suffix array holds eight bytes and more per byte of text; the samples take about one.
+Of the 128 bits, 48 tell the gram and 80 the stretch's bytes. Stretches of unlike grams are never
+taken for one another on fewer than 128 bits, and those of one gram on fewer than 80: in 100 TB of
+text with a thousand million surroundings of each common phrase, none is to be expected.
 """
 
 from __future__ import annotations
@@ -28,11 +30,25 @@ STRINGS = LENGTH - GRAM + 1  # most strings in a stretch; fewer than the bits of
 CROWDED = 4096  # stretches of one gram in all texts
 PIECE = 1 << 20  # bytes of a text looked at together
 
-BASE = 0x9E3779B97F4A7C15
-POWERS, INVERSES = (
-    np.cumprod(np.r_[np.uint64(1), np.full(PIECE + LENGTH, base, np.uint64)]) for base in (BASE, pow(BASE, -1, 1 << 64))
-)
-BYTES = np.random.default_rng(5).integers(0, 1 << 63, 256).astype(np.uint64)
+TAG = 16  # bits of a stretch's tag that tell its bytes; the others tell its gram
+
+
+class Rolling:
+    """Hashes of any part of a piece, as differences of running sums modulo 2^64."""
+
+    def __init__(self, base: int, seed: int):
+        self.powers, self.inverses = (
+            np.cumprod(np.r_[np.uint64(1), np.full(PIECE + LENGTH, b, np.uint64)]) for b in (base, pow(base, -1, 1 << 64))
+        )
+        self.bytes = np.random.default_rng(seed).integers(0, 1 << 63, 256).astype(np.uint64)
+
+    def sums(self, piece: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(self.bytes[piece] * self.powers[: len(piece)], out=sums[1:])
+        return sums
+
+    def parts(self, sums: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return mix((sums[starts + lengths] - sums[starts]) * self.inverses[starts] + lengths.astype(np.uint64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,15 +56,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, start, strings) of each stretch. The key's upper half tells the gram, all of it the
-    stretch's bytes."""
+FIRST, SECOND = Rolling(0x9E3779B97F4A7C15, 5), Rolling(0xD1342543DE82EF95, 6)
+
+
+def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(tag, key, start, strings) of each stretch. The tag's upper 48 bits tell the gram; its other
+    bits and the key tell the stretch's bytes."""
     found = []
     for at in range(0, len(text) - LENGTH + 1, PIECE):
         piece = np.frombuffer(text, np.uint8, min(len(text) - at, PIECE + LENGTH - 1), at)
-        sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(BYTES[piece] * POWERS[: len(piece)], out=sums[1:])
-        grams = mix((sums[GRAM:] - sums[:-GRAM]) * INVERSES[: len(piece) - GRAM + 1])
+        sums = FIRST.sums(piece)
+        grams = mix((sums[GRAM:] - sums[:-GRAM]) * FIRST.inverses[: len(piece) - GRAM + 1])
         least, width = grams, 1  # the least hash of `width` grams, doubled up to STRINGS
         while 2 * width <= STRINGS:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
@@ -59,23 +77,24 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         begun = np.maximum.accumulate(np.where(change, position, 0))
         starts = np.flatnonzero((position - begun) % STRINGS == 0)
         counts = np.diff(starts, append=len(least))
-        content = (sums[starts + counts + LENGTH - 1] - sums[starts]) * INVERSES[starts]
-        content = mix(content + counts.astype(np.uint64)) >> np.uint64(32)
-        keys = (mix(least[starts]) >> np.uint64(32) << np.uint64(32) | content).view(np.int64)
-        found.append((keys, starts + at, counts))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
+        lengths, bits = counts + LENGTH - 1, np.uint64(TAG)
+        keys = FIRST.parts(sums, starts, lengths)
+        more = SECOND.parts(SECOND.sums(piece), starts, lengths) >> np.uint64(64 - TAG)
+        tags = mix(least[starts]) >> bits << bits | more
+        found.append((tags.view(np.int64), keys.view(np.int64), starts + at, counts))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
 
 
-def without(text: bytes, marked: np.ndarray, masks: np.ndarray) -> dict:
+def without(text: bytes, marked_tags: np.ndarray, marked: np.ndarray, masks: np.ndarray) -> dict:
     """The text without the strings whose bits are set in their stretch's mask (-1: all)."""
     cover = np.zeros(len(text) + 1, np.int32)
     if len(marked):
-        keys, starts, counts = stretches(text)
-        marked, same = np.unique(marked, return_inverse=True)
-        joined = np.zeros(len(marked), np.int64)
-        np.bitwise_or.at(joined, same, masks)
+        tags, keys, starts, counts = stretches(text)
+        marked, first, same = np.unique(marked, return_index=True, return_inverse=True)
+        tag_of, joined = marked_tags[first], np.zeros(len(marked), np.int64)
+        np.bitwise_or.at(joined, same, np.where(tag_of[same] == marked_tags, masks, 0))
         at = np.searchsorted(marked, keys).clip(max=len(marked) - 1)
-        masks = np.where(marked[at] == keys, joined[at], 0)
+        masks = np.where((marked[at] == keys) & (tag_of[at] == tags), joined[at], 0)
         whole = masks == -1
         np.add.at(cover, starts[whole], 1)
         np.add.at(cover, starts[whole] + counts[whole] + LENGTH - 1, -1)
@@ -105,33 +124,36 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     def sample(batches):
         for batch in batches:
             for i, value in zip(*batch.columns):
-                keys = np.unique(stretches(value.as_py().encode())[0])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), i.as_py())), pa.array(keys)], ["id", "key"])
-
-    samples = source.dropna().where(F.octet_length("text") >= LENGTH).mapInArrow(sample, "id bigint, key bigint")
-    gram, stretch = Window.partitionBy("gram"), Window.partitionBy("gram", "key")
+                tags, keys, *_ = stretches(value.as_py().encode())
+                keys, first = np.unique(keys, return_index=True)
+                columns = np.full(len(keys), i.as_py()), tags[first], keys
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "tag", "key"])
+
+    samples = source.dropna().where(F.octet_length("text") >= LENGTH).mapInArrow(sample, "id bigint, tag bigint, key bigint")
+    gram, stretch = Window.partitionBy("gram"), Window.partitionBy("gram", "tag", "key")
+    one_tag, one_key = (F.min(c).over(gram) == F.max(c).over(gram) for c in ("tag", "key"))
     sorted_samples = (
-        samples.withColumn("gram", F.shiftright("key", 32))
+        samples.withColumn("gram", F.shiftright("tag", TAG))
         .withColumn("first", F.min("id").over(stretch))
-        .withColumn("alone", F.min("key").over(gram) == F.max("key").over(gram))
+        .withColumn("alone", one_tag & one_key)
         .withColumn("crowded", F.count("*").over(gram) > CROWDED)
         .withColumn("repeated", F.col("id") != F.col("first"))
     )
-    shared = stored(sorted_samples.where("repeated or not alone").select("id", "key", "repeated", "crowded"), "stretches")
+    shared = stored(sorted_samples.where("repeated or not alone").select("id", "tag", "key", "repeated", "crowded"), "stretches")
 
     # The bytes of stretches that must be compared string by string.
     def excerpts():
         def of(value):
             text, wanted = zstandard.decompress(value["packed"]), {k["key"]: k["crowded"] for k in value["keys"]}
-            keys, starts, counts = stretches(text)
-            keys, first = np.unique(keys, return_index=True)
-            among = np.isin(keys, [*wanted])
-            rows, found = first[among], []
-            for key, start, count in zip(keys[among].tolist(), starts[rows].tolist(), counts[rows].tolist()):
+            tags, keys, starts, counts = stretches(text)
+            distinct, first = np.unique(keys, return_index=True)
+            rows, found = first[np.isin(distinct, [*wanted])], []
+            for tag, key, start, count in zip(*(column[rows].tolist() for column in (tags, keys, starts, counts))):
                 if wanted[key]:
-                    found += [{"key": key, "string": k, "bytes": text[start + k : start + k + LENGTH]} for k in range(count)]
+                    strings = [(k, text[start + k : start + k + LENGTH]) for k in range(count)]
                 else:
-                    found.append({"key": key, "string": None, "bytes": text[start : start + count + LENGTH - 1]})
+                    strings = [(None, text[start : start + count + LENGTH - 1])]
+                found += [{"tag": tag, "key": key, "string": k, "bytes": part} for k, part in strings]
             return found
 
         return of
@@ -141,7 +163,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         last, seen = None, {}
         for batch in batches:
             found = []
-            for group, i, key, string, content in zip(*(column.to_pylist() for column in batch.columns)):
+            for group, i, tag, key, string, content in zip(*(column.to_pylist() for column in batch.columns)):
                 if group != last:
                     last, seen = group, {}
                 mask = 0
@@ -149,33 +171,33 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     if seen.setdefault(content[k : k + LENGTH], i) < i:
                         mask |= 1 << k + (string or 0)
                 if mask:
-                    found.append((i, key, mask))
+                    found.append((i, tag, key, mask))
             if found:
-                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found))], ["id", "key", "mask"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found))], ["id", "tag", "key", "mask"])
 
     wanted = shared.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("key", "crowded")).alias("keys"))
     texts = packed.join(wanted.hint("shuffle_hash"), "id").select("id", F.struct("packed", "keys").alias("_of"))
-    kind = "array<struct<key: bigint, string: int, bytes: binary>>"
-    group = F.when(F.col("e.string").isNull(), F.shiftright("e.key", 32)).otherwise(F.xxhash64("e.bytes"))
+    kind = "array<struct<tag: bigint, key: bigint, string: int, bytes: binary>>"
+    group = F.when(F.col("e.string").isNull(), F.shiftright("e.tag", TAG)).otherwise(F.xxhash64("e.bytes"))
     compared = (
         with_result(texts, "_of", "e", kind, excerpts, ["id"])
         .select("id", F.explode("e").alias("e"))
-        .select(group.alias("group"), "id", "e.key", "e.string", "e.bytes")
+        .select(group.alias("group"), "id", "e.tag", "e.key", "e.string", "e.bytes")
         .repartition("group")
         .sortWithinPartitions("group", "id")
-        .mapInArrow(compare, "id bigint, key bigint, mask bigint")
+        .mapInArrow(compare, "id bigint, tag bigint, key bigint, mask bigint")
     )
-    every = shared.where("repeated").select("id", "key", F.lit(-1).cast("bigint").alias("mask")).union(compared)
-    marks = every.groupBy("id").agg(F.collect_list(F.struct("key", "mask")).alias("marks"))
+    every = shared.where("repeated").select("id", "tag", "key", F.lit(-1).cast("bigint").alias("mask")).union(compared)
+    marks = every.groupBy("id").agg(F.collect_list(F.struct("tag", "key", "mask")).alias("marks"))
 
     def shorten():
         def of(value):
-            marks = (np.array(value[name] or [], np.int64) for name in ("keys", "masks"))
+            marks = (np.array(value[name] or [], np.int64) for name in ("tags", "keys", "masks"))
             return without(zstandard.decompress(value["packed"]), *marks)
 
         return of
 
-    given = F.struct("packed", F.col("marks.key").alias("keys"), F.col("marks.mask").alias("masks"))
+    given = F.struct("packed", *(F.col(f"marks.{c}").alias(f"{c}s") for c in ("tag", "key", "mask")))
     joined = packed.join(marks.hint("shuffle_hash"), "id", "left").select("id", given.alias("_of"))
     kind = "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>"
     return with_result(joined, "_of", "r", kind, shorten, ["id"]).select("id", "r.*")

@@ -15,6 +15,7 @@ from airtime.operators import counters as C
 from airtime.operators import keyed as K
 from airtime.operators import messages as M
 from airtime.operators import ordered as O
+from airtime.operators import programmes as PG
 from airtime.operators import ratings as R
 from airtime.operators import sessions as SE
 from airtime.operators import times as TM
@@ -244,6 +245,21 @@ def quarter_hour_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.slot_audience(viewing_sessions(spark, tables_dir), latest)
 
 
+def programme_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every broadcast's viewing time, average audience, reach and share of all viewing."""
+    log = read_table(spark, tables_dir, "device_log")
+    latest, times = log.agg(F.max("published")).scalar(), O.buckets_for(PG.report_times(log), "_at")
+    shows = PG.broadcasts(log, latest, times)
+    return PG.programme_ratings(shows, viewing_sessions(spark, tables_dir), latest, times)
+
+
+def audience_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many viewers left each broadcast for which other one, or for none."""
+    log, numbers = read_table(spark, tables_dir, "device_log"), _buckets(spark, tables_dir, "device_log")
+    shows = PG.broadcasts(log, log.agg(F.max("published")).scalar())
+    return PG.audience_flow(shows, SE.viewing_sessions(log, numbers), numbers)
+
+
 # --- time columns ----------------------------------------------------------------
 
 
@@ -1048,6 +1064,66 @@ SELECT make_timestamp(slot * 900000000) AS slot_start, channel, sum(micros) / 1e
 FROM pieces GROUP BY slot, channel"""
 )
 
+_BROADCASTS_SQL = (
+    _SESSIONS_SQL
+    + """,
+runs AS (
+    SELECT * FROM device_log WHERE album_id IS NOT NULL
+    QUALIFY album_id IS DISTINCT FROM lag(album_id) OVER (PARTITION BY channel ORDER BY published, seq)
+),
+broadcasts AS (
+    SELECT channel, album_id, published AS started,
+           coalesce(lead(published) OVER (PARTITION BY channel ORDER BY published, seq),
+                    (SELECT max(published) FROM device_log)) AS ended
+    FROM runs QUALIFY started < ended
+)"""
+)
+
+PROGRAMME_RATINGS_SQL = (
+    "WITH"
+    + _BROADCASTS_SQL
+    + """,
+spans AS (
+    SELECT channel, device_id, started AS a, coalesce(ended, (SELECT max(published) FROM device_log)) AS b
+    FROM sessions WHERE a < b
+),
+seen AS (
+    SELECT p.channel, p.started, s.device_id, s.channel = p.channel AS own,
+           epoch_us(least(b, ended)) - epoch_us(greatest(a, started)) AS micros
+    FROM broadcasts p JOIN spans s ON a < ended AND b > started
+),
+viewed AS (
+    SELECT channel, started, coalesce(sum(micros) FILTER (own), 0) AS micros,
+           count(DISTINCT device_id) FILTER (own) AS reach, sum(micros) AS everyone
+    FROM seen GROUP BY ALL
+)
+SELECT channel, started, ended, album_id, coalesce(micros, 0) / 1e6 AS viewing_seconds,
+       coalesce(micros, 0) / (epoch_us(ended) - epoch_us(started)) AS average_audience,
+       coalesce(reach, 0) AS reach, micros / everyone AS share
+FROM broadcasts LEFT JOIN viewed USING (channel, started)"""
+)
+
+AUDIENCE_FLOW_SQL = (
+    "WITH"
+    + _BROADCASTS_SQL
+    + """,
+followed AS (
+    SELECT *, lead(started) OVER later AS next_started, lead(channel) OVER later AS next_channel
+    FROM sessions WINDOW later AS (PARTITION BY device_id ORDER BY start_seq)
+),
+moves AS (
+    SELECT channel, ended, next_started,
+           CASE WHEN next_started <= ended + INTERVAL 60 SECOND THEN next_channel END AS to_channel
+    FROM followed WHERE ended IS NOT NULL
+)
+SELECT b.channel, b.started, b.album_id, m.to_channel, t.started AS to_started, t.album_id AS to_album_id,
+       count(*) AS departures
+FROM moves m
+JOIN broadcasts b ON b.channel = m.channel AND b.started < m.ended AND m.ended <= b.ended
+LEFT JOIN broadcasts t ON t.channel = m.to_channel AND t.started <= m.next_started AND m.next_started < t.ended
+GROUP BY ALL"""
+)
+
 _PAIRS_SQL = (
     _RESUMED_SQL
     + """,

@@ -268,16 +268,33 @@ def number_rows(
     return numbered.where(F.col(_IS_ROW) == 1).select(*cols, out)
 
 
+def running_sums(rows: DataFrame, buckets: Buckets, sums: list[str], *, order: str) -> DataFrame:
+    """``rows`` with each column of ``sums`` added up to and including the row, in ``order`` (unique)."""
+    real = buckets.assign(rows, order).withColumn(_IS_ROW, F.lit(1))
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket opens it with the sums of those before.
+    opening = real.groupBy(_BUCKET).agg(*(F.sum(c).alias(c) for c in sums)).select(
+        _BUCKET, F.lit(0).alias(_IS_ROW), *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in sums)
+    )
+    upto = Window.partitionBy(_BUCKET).orderBy(_IS_ROW, order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = {c: F.sum(c).over(upto) for c in sums}
+    every = real.unionByName(opening, allowMissingColumns=True).withColumns(summed)
+    return every.where(F.col(_IS_ROW) == 1).select(*rows.columns)
+
+
 def with_neighbour(
-    rows: DataFrame, buckets: Buckets, value: F.Column, out: str, *, key: str, step: int, order: str = "seq"
+    rows: DataFrame, buckets: Buckets, value: F.Column, out: str, *, key: str, step: int, order: str = "seq",
+    ties: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``value`` of the next (``step`` 1) or previous (-1) row of the same ``key`` as ``out``.
 
+    Rows with equal ``order`` follow one another by ``ties``.
+
     ``value`` must not be NULL (wrap it in a struct), since NULL means that there is no such
     row. Most rows find their neighbour in their own bucket. Only the first and last row of
     each bucket look further, among their like, so a hot key never meets in one task.
     """
-    inside = Window.partitionBy(key, _BUCKET).orderBy(order)
+    inside = Window.partitionBy(key, _BUCKET).orderBy(order, *ties)
     near = buckets.assign(rows, order).select(
         "*",
         value.alias("_value"),
@@ -285,7 +302,7 @@ def with_neighbour(
         F.lead(value, -step).over(inside).isNull().alias("_edge"),
     )
     group = F.when(F.col("_edge") | F.col("_near").isNull(), F.lit(-1)).otherwise(F.col(_BUCKET))
-    across = Window.partitionBy(key, "_group").orderBy(order)
+    across = Window.partitionBy(key, "_group").orderBy(order, *ties)
     far = F.lead("_value", step).over(across)
     return near.withColumn("_group", group).select(*rows.columns, F.coalesce("_near", far).alias(out))
 

@@ -52,6 +52,8 @@ WITH_SQL = [
     "replay_drift_report",
     "viewing_sessions",
     "quarter_hour_audience",
+    "programme_ratings",
+    "audience_flow",
     "hourly_rating_runs",
     "counter_history",
     "rating_store_compaction",

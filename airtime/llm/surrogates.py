@@ -34,8 +34,9 @@ PHONE = re.compile(
 ADDRESS = re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)")
 # A United States social security number; the excluded ones are never given out.
 IDENTITY = re.compile(r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])")
-IBAN = re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IBAN = re.compile(r"[A-Z](?<!\w[A-Z])[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 LONG_ADDRESS = re.compile(r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){3,7}[0-9a-fA-F]{0,4}(?![\w:])")
+COLONS = re.compile(r":[0-9a-fA-F]{0,4}:[0-9a-fA-F]{0,4}:")  # quickly found, and in every long address
 TITLES = {
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "г-жа"),
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "г-н"),
@@ -132,7 +133,10 @@ def cards(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
 
 def named(text: str) -> Iterator[tuple[int, str, str]]:
     """(start, gender, name) where a title or a common given name shows that a name follows."""
-    for match in [*UNTITLED.finditer(text), *NAME.finditer(text)]:
+    # Patterns are slow beside plain searches, and most texts name nobody.
+    untitled = UNTITLED.finditer(text) if any(name in text for name in GENDERS) else ()
+    titled = NAME.finditer(text) if any(title in text for titles in TITLES.values() for title in titles) else ()
+    for match in [*untitled, *titled]:
         words = match["name"].split(" ")
         if words[0] not in ROLES:
             name = words[0] if words[-1] in ROLES else match["name"]
@@ -154,7 +158,7 @@ def people(text: str) -> Iterator[tuple[int, int, str]]:
             if given or key not in latest:
                 latest[key] = f"{gender} {name}"
     before = None
-    for match in CAPITALISED.finditer(text):
+    for match in CAPITALISED.finditer(text) if latest else ():
         start, end, family = *match.span(), match[0].casefold()
         if family in latest:
             if start in titled:
@@ -192,7 +196,7 @@ def candidates(text: str) -> Iterator[tuple[str, re.Match]]:
             match = IBAN.match(text, start, start + max(match[0].rfind(" "), 0))
         if match:
             yield "iban", match
-    for match in LONG_ADDRESS.finditer(text) if text.count(":") > 2 else ():
+    for match in LONG_ADDRESS.finditer(text) if COLONS.search(text) else ():
         if sum(map(bool, match[0].split(":"))) > 2 and is_address(match[0]):
             yield "ipv6", match
     for run in NUMBER_LIKE.finditer(text):

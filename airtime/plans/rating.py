@@ -12,9 +12,10 @@ from airtime.operators import counters as C
 from airtime.operators import ordered as O
 from airtime.operators import ratings as R
 from airtime.operators import viewlog as VL
-from airtime.sinks.tables import read_back, write_table
+from airtime.sinks.tables import few_parts, read_back, write_table
 
 COUNTER_SCHEMA = "scope STRING, name STRING, viewers BIGINT"
+INGEST_STATUSES = ("accepted", "rejected")
 
 
 @dataclass(frozen=True)
@@ -159,5 +160,6 @@ def ingest_rows(log: DataFrame) -> DataFrame:
 def view_log_ingest(log: DataFrame, out_path: str) -> IngestOutputs:
     """Parse and validate the log in one pass and write accepted events and the
     quarantine as one table partitioned by ``status``; readers prune to one side."""
-    write_table(ingest_rows(log), out_path, partition_by=("status",))
+    with few_parts(log.sparkSession, len(INGEST_STATUSES)):
+        write_table(ingest_rows(log), out_path, partition_by=("status",))
     return IngestOutputs(out_path)

@@ -31,9 +31,9 @@ from airtime.operators import counters as C
 from airtime.operators import ordered as O
 from airtime.operators import ratings as R
 from airtime.operators import viewlog as VL
-from airtime.plans.rating import COUNTER_SCHEMA, IngestOutputs, ingest_rows
+from airtime.plans.rating import COUNTER_SCHEMA, INGEST_STATUSES, IngestOutputs, ingest_rows
 from airtime.sinks.rating_store import RatingStore
-from airtime.sinks.tables import batch_path, newest_batch, write_batch, write_table
+from airtime.sinks.tables import batch_path, few_parts, newest_batch, write_batch, write_table
 from airtime.streaming.runner import Follow, persisted, run
 
 LOG_SCHEMA = "seq BIGINT, msg STRING, published TIMESTAMP"
@@ -51,7 +51,8 @@ def stream_ingest(log_stream: DataFrame, root: str, follow: Follow | None = None
         .outputMode("append")
         .option("path", f"{root}/table")
     )
-    run(writer, f"{root}/checkpoint", follow)
+    with few_parts(log_stream.sparkSession, len(INGEST_STATUSES)):
+        run(writer, f"{root}/checkpoint", follow)
     return IngestOutputs(f"{root}/table")
 
 

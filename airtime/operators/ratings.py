@@ -243,22 +243,31 @@ def share_timeline(shares: DataFrame) -> DataFrame:
     return spread.join(numbered, "_n").select("channel", "user_ts", "share", "from_user_ts")
 
 
-def restated_ratings(log: DataFrame, counters: DataFrame | None = None) -> DataFrame:
-    """Ratings by when things happened, not by when their lines arrived: ``user_ts, channel, album_id,
-    channel_viewers, total_viewers, rating``.
-
-    Late events count at their own time key and repeated lines once (the first). Counters open at
-    ``counters`` and add up all changes with the same or a smaller time key, so they depend neither on
-    the order of arrival nor on repeats. Keys that aren't 14 digits can't be placed and don't count;
-    neither do times without any viewer in total.
+def timed_changes(log: DataFrame) -> DataFrame:
+    """Viewer changes by when things happened, not by when their lines arrived: ``user_ts, channel,
+    delta, album_id``, one row per time key and channel.
+
+    Late events count at their own time key and repeated lines once (the first). Keys that aren't 14
+    digits can't be placed and don't count.
     """
     usable = (F.length("user_ts") == 14) & F.col("user_ts").rlike("^[0-9]{14}")
     lines = VL.accepted_events(log, keep=("seq", "msg")).where(usable)
     once = lines.groupBy("msg", "user_ts", "channel", "album_id", "delta").agg(F.min("seq").alias("seq"))
-    # One row per time key and channel is enough for the running counts.
-    changes = once.groupBy("user_ts", "channel").agg(
+    return once.groupBy("user_ts", "channel").agg(
         F.sum("delta").alias("delta"), F.max_by("album_id", "seq").alias("album_id")
-    ).withColumn("_at", F.col("user_ts").cast("bigint"))
+    )
+
+
+def restated_ratings(changes: DataFrame, counters: DataFrame | None = None) -> DataFrame:
+    """The rating of each of ``changes``: ``user_ts, channel, album_id, channel_viewers, total_viewers,
+    rating``.
+
+    ``changes`` (see :func:`timed_changes`) is read several times, so it should be a stored table.
+    Counters open at ``counters`` and add up all changes with the same or a smaller time key, so they
+    depend neither on the order of arrival nor on repeats. Times without any viewer in total have no
+    rating and are left out.
+    """
+    changes = changes.withColumn("_at", F.col("user_ts").cast("bigint"))
     buckets = O.buckets_for(changes.select("_at"), "_at")
     opening = {} if counters is None else {
         "opening_keys": C.opening_channels(counters), "opening_total": C.opening_total(counters)
